@@ -5,6 +5,12 @@ task. ``number_rows`` instead range-partitions the rows on the sort key (Spark
 samples the key to balance the ranges, so a hot date or a hot file is split
 over many tasks), counts each range, and adds to every row the count of all
 earlier ranges. Only one small row per range travels to the other tasks.
+
+The ranges come from a random sample, so two evaluations of the same plan can
+draw different boundaries. The ranged rows, with their range id and position,
+are therefore written once to the job's folder and both the counts and the
+numbers are computed from that stored copy. The write also cuts the lineage,
+so a lost executor never forces a re-sample.
 """
 
 from __future__ import annotations
@@ -14,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.workspace import new_folder
+
 _PID = "_range_id"
 _POS = "_range_pos"
 _RANK = "_global_rank"
@@ -29,6 +37,7 @@ def number_rows(
     name: str = "voucher_no",
     partition_by: Sequence[str] = (),
     partitions: int | None = None,
+    work_root: str | None = None,
 ) -> DataFrame:
     """Add a 1..N gap-free number in ``order_by`` order, restarting per ``partition_by`` group.
 
@@ -47,6 +56,9 @@ def number_rows(
         # Within one partition the id grows with the sorted position.
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )
+    path = new_folder(spark, "numbering", work_root)
+    ranged.write.mode("overwrite").parquet(path)
+    ranged = spark.read.parquet(path)
     per_range = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = per_range.select(
         _PID,

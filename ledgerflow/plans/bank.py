@@ -176,3 +176,171 @@ def append_bank_lines(spark: SparkSession, tables_dir: str, history_root: str |
     root = history_root or new_folder(spark, "bank_appended")
     publish(flagged.where("_kept").drop("_kept", inc.BATCH, inc.ORDER), root)
     return flagged.select("statement_file", "rownum", "date", "amount", "ref", F.col("_kept").alias("loaded"))
+
+
+# --- reference SQL (DuckDB; input tables registered as views under their names) ---
+
+# Shared definitions: typed lines, rule matches, overrides, best matches and allocations.
+BANK_LINES_SQL = """
+WITH bank AS (
+    SELECT statement_file, rownum, booking_date AS date, value_date AS date2, amount,
+           replace(ref, chr(10), ' ') AS ref, status
+    FROM bank_lines
+),
+lines AS (SELECT DISTINCT * FROM bank),
+matches AS (
+    SELECT l.statement_file, l.rownum, l.date, l.amount, l.ref, r.id AS rule_id, r.kdi,
+           coalesce(r.similar_vs_like, false) AS is_regex, r.dim1
+    FROM lines l JOIN match_rules r
+      ON l.ref IS NOT NULL AND r.template IS NOT NULL
+     AND CASE WHEN coalesce(r.similar_vs_like, false) THEN regexp_matches(l.ref, r.template)
+              ELSE l.ref LIKE r.template END
+),
+claimed AS (
+    SELECT DISTINCT statement_file, rownum FROM bank_overrides
+    WHERE statement_file IS NOT NULL AND rownum IS NOT NULL
+),
+best AS (
+    SELECT statement_file, rownum, date, amount, ref, rule_id, kdi, is_regex, dim1 FROM (
+        SELECT m.*, row_number() OVER (PARTITION BY statement_file, rownum, kdi ORDER BY is_regex DESC, rule_id) AS rk
+        FROM matches m
+        WHERE NOT EXISTS (SELECT 1 FROM claimed c WHERE c.statement_file = m.statement_file AND c.rownum = m.rownum)
+    ) WHERE rk = 1
+),
+alloc_rules AS (
+    SELECT b.statement_file, b.rownum, b.date, b.amount, b.ref, b.rule_id, d.account, d.dimension
+    FROM best b JOIN match_details d ON d.kdi = b.kdi
+    UNION
+    SELECT b.statement_file, b.rownum, b.date, b.amount, b.ref, b.rule_id, b.kdi AS account, b.dim1 AS dimension
+    FROM best b WHERE NOT EXISTS (SELECT 1 FROM match_details d WHERE d.kdi = b.kdi)
+),
+alloc_over AS (
+    SELECT DISTINCT l.statement_file, l.rownum, l.date, l.amount, l.ref, o.account, o.dimension
+    FROM lines l JOIN bank_overrides o
+      ON o.statement_file = l.statement_file AND o.rownum = l.rownum AND o.date = l.date
+     AND o.ref = l.ref AND o.amount = l.amount
+),
+allocations AS (
+    SELECT statement_file, rownum, date, amount, ref, rule_id, account, dimension FROM alloc_rules
+    UNION
+    SELECT statement_file, rownum, date, amount, ref, CAST(NULL AS INTEGER), account, dimension FROM alloc_over
+)
+"""
+
+NORMALIZE_BANK_SQL = BANK_LINES_SQL + "SELECT * FROM bank"
+
+MATCH_BANK_RULES_SQL = BANK_LINES_SQL + "SELECT * FROM matches"
+
+BEST_BANK_MATCH_SQL = BANK_LINES_SQL + "SELECT * FROM best"
+
+EXCLUDE_OVERRIDDEN_LINES_SQL = BANK_LINES_SQL + """
+SELECT l.* FROM lines l
+WHERE NOT EXISTS (SELECT 1 FROM claimed c WHERE c.statement_file = l.statement_file AND c.rownum = l.rownum)
+"""
+
+ALLOCATE_MATCHES_SQL = BANK_LINES_SQL + "SELECT * FROM alloc_rules"
+
+APPLY_BANK_OVERRIDES_SQL = BANK_LINES_SQL + "SELECT * FROM alloc_over"
+
+POST_BANK_STATEMENT_SQL = BANK_LINES_SQL + """,
+numbered AS (
+    SELECT *, row_number() OVER (ORDER BY date, rownum DESC, statement_file, account NULLS FIRST,
+                                          dimension NULLS FIRST, rule_id NULLS LAST) AS voucher_no
+    FROM allocations
+)
+SELECT voucher_no, 1 AS leg_no, date, account, dimension, -amount AS amount, ref AS memo, statement_file, rownum, rule_id
+FROM numbered
+UNION ALL
+SELECT voucher_no, 2 AS leg_no, date, '1910', NULL, amount, ref, statement_file, rownum, rule_id FROM numbered
+"""
+
+BANK_REVIEW_QUEUE_SQL = BANK_LINES_SQL + """
+SELECT l.* FROM lines l
+WHERE NOT EXISTS (SELECT 1 FROM matches m WHERE m.statement_file = l.statement_file AND m.rownum = l.rownum)
+  AND NOT EXISTS (SELECT 1 FROM claimed c WHERE c.statement_file = l.statement_file AND c.rownum = l.rownum)
+"""
+
+STALE_OVERRIDES_SQL = BANK_LINES_SQL + """
+SELECT o.statement_file, o.rownum, o.date, o.ref, o.amount, o.account, o.dimension,
+       CASE WHEN EXISTS (SELECT 1 FROM lines l WHERE l.statement_file = o.statement_file AND l.rownum = o.rownum)
+            THEN 'mismatch' ELSE 'no line' END AS reason
+FROM (SELECT DISTINCT * FROM bank_overrides WHERE statement_file IS NOT NULL AND rownum IS NOT NULL) o
+WHERE NOT EXISTS (
+    SELECT 1 FROM lines l WHERE l.statement_file = o.statement_file AND l.rownum = o.rownum
+       AND l.date = o.date AND l.ref = o.ref AND l.amount = o.amount)
+"""
+
+RULE_HIT_COUNTS_SQL = BANK_LINES_SQL + """
+SELECT r.id AS rule_id, r.kdi,
+       (SELECT count(*) FROM matches m WHERE m.rule_id = r.id) AS matched,
+       (SELECT count(*) FROM best b WHERE b.rule_id = r.id) AS won,
+       CAST(coalesce((SELECT sum(b.amount) FROM best b WHERE b.rule_id = r.id), 0) AS DECIMAL(28,2)) AS amount
+FROM match_rules r
+"""
+
+BANK_MATCH_COVERAGE_SQL = BANK_LINES_SQL + """,
+states AS (
+    SELECT l.*, CASE
+        WHEN EXISTS (SELECT 1 FROM alloc_over a WHERE a.statement_file = l.statement_file AND a.rownum = l.rownum) THEN 'overridden'
+        WHEN EXISTS (SELECT 1 FROM claimed c WHERE c.statement_file = l.statement_file AND c.rownum = l.rownum) THEN 'stale'
+        WHEN EXISTS (SELECT 1 FROM best b WHERE b.statement_file = l.statement_file AND b.rownum = l.rownum) THEN 'matched'
+        ELSE 'unmatched' END AS state
+    FROM lines l WHERE l.date IS NOT NULL
+)
+SELECT date_trunc('month', date)::DATE AS month, state, count(*) AS lines, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM states GROUP BY ALL
+"""
+
+DUPLICATE_BANK_LINES_SQL = """
+SELECT archive_id, count(*) AS copies, count(DISTINCT statement_file) AS files,
+       min(statement_file) AS first_file, max(statement_file) AS last_file
+FROM bank_lines WHERE archive_id IS NOT NULL GROUP BY archive_id HAVING count(*) > 1
+"""
+
+BANK_ROW_IDS_SQL = """
+SELECT statement_file, rownum, booking_date, md5(strftime(booking_date, '%Y-%m-%d') || '-' || CAST(rownum AS VARCHAR)) AS row_id
+FROM bank_lines
+"""
+
+LATEST_BANK_EXPORT_SQL = """
+SELECT * FROM bank_lines WHERE statement_file = (SELECT max(statement_file) FROM bank_lines)
+"""
+
+# Replay of the exports in file-name order: the cursor of a file is the greatest
+# date of all earlier files; a kept row survives unless a later file keeps its ref.
+LOAD_BANK_HISTORY_SQL = """
+WITH bank AS (
+    SELECT statement_file, rownum, booking_date AS date, value_date AS date2, amount,
+           replace(ref, chr(10), ' ') AS ref, status
+    FROM bank_lines
+),
+per_file AS (SELECT statement_file, max(date) AS file_max FROM bank GROUP BY statement_file),
+cursors AS (
+    SELECT statement_file,
+           max(file_max) OVER (ORDER BY statement_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS cursor
+    FROM per_file
+),
+kept AS (
+    SELECT b.* FROM bank b JOIN cursors c USING (statement_file)
+    WHERE b.date IS NOT NULL AND (c.cursor IS NULL OR b.date > c.cursor)
+),
+latest AS (SELECT ref, max(statement_file) AS last_file FROM kept WHERE ref IS NOT NULL GROUP BY ref)
+SELECT k.*, md5(strftime(k.date, '%Y-%m-%d') || '-' || CAST(k.rownum AS VARCHAR)) AS row_id
+FROM kept k LEFT JOIN latest t ON t.ref = k.ref
+WHERE k.ref IS NULL OR k.statement_file = t.last_file
+"""
+
+APPEND_BANK_LINES_SQL = """
+WITH bank AS (
+    SELECT statement_file, rownum, booking_date AS date, amount, replace(ref, chr(10), ' ') AS ref FROM bank_lines
+),
+per_file AS (SELECT statement_file, max(date) AS file_max FROM bank GROUP BY statement_file),
+cursors AS (
+    SELECT statement_file,
+           max(file_max) OVER (ORDER BY statement_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS cursor
+    FROM per_file
+)
+SELECT b.statement_file, b.rownum, b.date, b.amount, b.ref,
+       coalesce(b.date IS NOT NULL AND (c.cursor IS NULL OR b.date > c.cursor), false) AS loaded
+FROM bank b JOIN cursors c USING (statement_file)
+"""
