@@ -83,3 +83,78 @@ def load_card_history(spark: SparkSession, tables_dir: str, history_root: str |
     table = inc.HistoryTable(spark, root, key="ref", cursor="charge_date")
     table.load(history_rows(read_table(spark, tables_dir, "card_charges")))
     return _card_history_columns(table.read())
+
+
+# --- reference SQL (DuckDB; input tables registered as views under their names) ---
+
+CARD_CHARGES_SQL = """
+WITH charges AS (
+    SELECT DISTINCT charge_date, ref, amount, description FROM card_charges
+    WHERE cardholder = 'AINO KESTILÄ' AND charge_date IS NOT NULL
+),
+keywords(keyword) AS (VALUES ('CLOUDNEST EU'), ('CODEHARBOR, INC.'), ('TEAMCHAT T0X9QQ'), ('SKYFILE *SKYFILE STORAGE'),
+    ('APPGRID *APPGRID'), ('DOMAINSPOT.TEST*'), ('STREAMLOG CLOUD'), ('MAILKITE'), ('CERTWORKS SSL'), ('VPNGATE*VPN'), ('CLOUD')),
+cash AS (
+    SELECT file_name, row_no, receipt_date AS date, gross AS amount, vat, net AS amount_net, account, memo
+    FROM cash_receipts WHERE receipt_date IS NOT NULL AND gross IS NOT NULL AND gross <> 0
+),
+cash_legs AS (
+    SELECT date, memo, amount_net AS amount FROM cash
+    UNION ALL SELECT date, memo, vat FROM cash WHERE vat IS NOT NULL AND vat <> 0
+    UNION ALL SELECT date, memo, -amount FROM cash
+),
+booked AS (SELECT DISTINCT date, amount FROM cash_legs WHERE starts_with(upper(memo), 'AMEX:')),
+remaining AS (
+    SELECT c.* FROM charges c
+    WHERE NOT EXISTS (SELECT 1 FROM booked b WHERE b.date = c.charge_date AND b.amount = c.amount)
+),
+tagged AS (
+    SELECT DISTINCT c.*, k.keyword FROM charges c LEFT JOIN keywords k ON contains(c.description, k.keyword)
+),
+posted AS (
+    SELECT r.*, k.keyword,
+           row_number() OVER (ORDER BY r.charge_date, r.amount DESC, r.ref, k.keyword, r.description) AS voucher_no
+    FROM remaining r JOIN keywords k ON contains(r.description, k.keyword)
+)
+"""
+
+CHARGES_FOR_CARDHOLDER_SQL = CARD_CHARGES_SQL + "SELECT * FROM charges"
+
+TAG_CARD_KEYWORDS_SQL = CARD_CHARGES_SQL + "SELECT * FROM tagged"
+
+EXCLUDE_BOOKED_CARD_CHARGES_SQL = CARD_CHARGES_SQL + "SELECT * FROM remaining"
+
+POST_CARD_CHARGES_SQL = CARD_CHARGES_SQL + """
+SELECT voucher_no, 1 AS leg_no, charge_date AS date, '7700' AS account, NULL AS dimension, amount,
+       description AS memo, ref, keyword FROM posted
+UNION ALL
+SELECT voucher_no, 2, charge_date, '2940', NULL, -amount, description, ref, keyword FROM posted
+"""
+
+LATEST_CARD_EXPORT_SQL = """
+SELECT * FROM card_charges
+WHERE export_file = (SELECT arg_max(export_file, (exported_at, export_file)) FROM card_charges)
+"""
+
+# Exports load oldest first; the cursor of an export is the greatest charge date
+# of all earlier exports; a kept row survives unless a later export keeps its ref.
+LOAD_CARD_HISTORY_SQL = """
+WITH c AS (
+    SELECT *, strftime(min(exported_at) OVER (PARTITION BY export_file), '%Y%m%d%H%M%S.%f') || '|' || export_file AS load_order
+    FROM card_charges
+),
+per AS (SELECT export_file, load_order, max(charge_date) AS m FROM c GROUP BY ALL),
+cur AS (
+    SELECT export_file, max(m) OVER (ORDER BY load_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS cursor
+    FROM per
+),
+kept AS (
+    SELECT c.* FROM c JOIN cur USING (export_file)
+    WHERE c.charge_date IS NOT NULL AND (cur.cursor IS NULL OR c.charge_date > cur.cursor)
+),
+latest AS (SELECT ref, max(load_order) AS last_order FROM kept WHERE ref IS NOT NULL GROUP BY ref)
+SELECT k.charge_date AS date, k.description AS memo1, k.cardholder, k.account, k.amount,
+       k.extended_details AS memo2, k.statement_text AS memo3, k.address, k.zip, k.country, k.ref
+FROM kept k LEFT JOIN latest t ON t.ref = k.ref
+WHERE k.ref IS NULL OR k.load_order = t.last_order
+"""

@@ -57,3 +57,26 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = Q.missing_parents(read_table(spark, tables_dir, "match_details"), read_table(spark, tables_dir, "match_rules"),
                           ["kdi"], ["kdi"], "detail key", F.col("kdi"))
     return o.unionByName(d)
+
+
+# --- reference SQL (DuckDB; input tables registered as views under their names) ---
+
+CHECK_UNIQUE_KEYS_SQL = """
+SELECT 'card ref' AS "check", ref AS value, count(*) AS copies
+FROM card_charges WHERE ref IS NOT NULL GROUP BY ref HAVING count(*) > 1
+UNION ALL
+SELECT 'bank row_id', md5(strftime(booking_date, '%Y-%m-%d') || '-' || CAST(rownum AS VARCHAR)) AS row_id, count(*)
+FROM bank_lines GROUP BY row_id HAVING count(*) > 1
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'override line' AS "check", o.statement_file || '#' || CAST(o.rownum AS VARCHAR) AS key, count(*) AS rows
+FROM bank_overrides o
+WHERE o.statement_file IS NOT NULL AND o.rownum IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM bank_lines b WHERE b.statement_file = o.statement_file AND b.rownum = o.rownum)
+GROUP BY o.statement_file, o.rownum
+UNION ALL
+SELECT 'detail key', d.kdi, count(*) FROM match_details d
+WHERE d.kdi IS NOT NULL AND NOT EXISTS (SELECT 1 FROM match_rules r WHERE r.kdi = d.kdi)
+GROUP BY d.kdi
+"""

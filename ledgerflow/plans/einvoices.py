@@ -83,3 +83,69 @@ def load_einvoice_history(spark: SparkSession, tables_dir: str, history_root: st
     table.load(rows.withColumn(inc.BATCH, month).withColumn(inc.ORDER, month))
     hist = table.read()
     return hist.withColumn("row_id", md5_key(F.col("sender"), F.col("invoice_number"))).select(*HISTORY_COLUMNS)
+
+
+# --- reference SQL (DuckDB; input tables registered as views under their names) ---
+
+EINVOICE_SQL = """
+WITH suppliers(sender, dimension, account) AS (
+    VALUES ('Northline Transit', 'transit', '7800'), ('Ledgerly Invoicing Oy', 'ledgerly', '8680')
+),
+fiscal AS (SELECT DISTINCT * FROM einvoices WHERE invoice_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'),
+numbered AS (
+    SELECT f.*, s.dimension AS supplier_dimension, s.account AS supplier_account,
+           row_number() OVER (ORDER BY f.invoice_date NULLS FIRST, f.received_at NULLS FIRST, f.sender NULLS FIRST,
+                                       f.invoice_number NULLS FIRST, f.status NULLS FIRST, f.channel NULLS FIRST,
+                                       f.due_date NULLS FIRST, f.gross NULLS FIRST, f.net NULLS FIRST, f.ref NULLS FIRST) AS voucher_no
+    FROM fiscal f LEFT JOIN suppliers s ON s.sender = f.sender
+)
+"""
+
+EINVOICES_IN_FISCAL_YEAR_SQL = EINVOICE_SQL + "SELECT * FROM fiscal"
+
+LOOKUP_EINVOICE_SUPPLIER_SQL = EINVOICE_SQL + """
+SELECT e.sender, e.invoice_number, e.status, s.dimension, s.account
+FROM (SELECT DISTINCT * FROM einvoices) e LEFT JOIN suppliers s ON s.sender = e.sender
+"""
+
+POST_EINVOICES_SQL = EINVOICE_SQL + """
+SELECT voucher_no, 1 AS leg_no, invoice_date AS date, '2871' AS account, supplier_dimension AS dimension,
+       -gross AS amount, sender || ' ' || ref AS memo, sender, invoice_number FROM numbered
+UNION ALL
+SELECT voucher_no, 2, invoice_date, supplier_account, NULL, net, sender || ' ' || ref, sender, invoice_number FROM numbered
+UNION ALL
+SELECT voucher_no, 3, invoice_date, '1763', NULL, gross - net, sender || ' ' || ref, sender, invoice_number FROM numbered
+"""
+
+EINVOICE_ROW_IDS_SQL = """
+SELECT sender, invoice_number, md5(sender || '-' || invoice_number) AS row_id, count(*) AS copies
+FROM einvoices GROUP BY sender, invoice_number
+"""
+
+UNKNOWN_EINVOICE_SENDERS_SQL = """
+SELECT sender, count(DISTINCT invoice_number) AS invoices, count(*) AS rows, CAST(sum(gross) AS DECIMAL(28,2)) AS gross
+FROM (SELECT DISTINCT * FROM einvoices)
+WHERE sender NOT IN ('Northline Transit', 'Ledgerly Invoicing Oy')
+GROUP BY sender
+"""
+
+# Months of arrival load in order; the cursor of a month is the latest arrival
+# of all earlier months; a kept row survives unless a later month keeps its ref.
+LOAD_EINVOICE_HISTORY_SQL = """
+WITH e AS (
+    SELECT invoice_number, status, channel, invoice_date AS date, due_date, received_at, gross AS amount,
+           net AS amount_net, sender, ref, strftime(received_at, '%Y-%m') AS batch
+    FROM einvoices
+),
+per AS (SELECT batch, max(received_at) AS m FROM e GROUP BY batch),
+cur AS (SELECT batch, max(m) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS cursor FROM per),
+kept AS (
+    SELECT e.* FROM e JOIN cur USING (batch)
+    WHERE e.received_at IS NOT NULL AND (cur.cursor IS NULL OR e.received_at > cur.cursor)
+),
+latest AS (SELECT ref, max(batch) AS last_batch FROM kept WHERE ref IS NOT NULL GROUP BY ref)
+SELECT k.invoice_number, k.status, k.channel, k.date, k.due_date, k.received_at, k.amount, k.amount_net,
+       k.sender, k.ref, md5(k.sender || '-' || k.invoice_number) AS row_id
+FROM kept k LEFT JOIN latest t ON t.ref = k.ref
+WHERE k.ref IS NULL OR k.batch = t.last_batch
+"""
