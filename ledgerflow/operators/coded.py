@@ -27,36 +27,55 @@ SERIES_BY_TYPE = {10: "ML", 21: "PLK", 30: "OL", 50: "KÄT2"}
 DEFAULT_SERIES = "XX"
 RULE_LIMIT = 10_000
 
-# A quoted key followed by a bare JSON number: group 1 is the key, group 2 the number text.
-_NUMBER_MEMBER = r'"((?:[^"\\]|\\.)*)"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*(?=[,}])'
+# JSON tokens in text order: a whole string, a number, a literal, or punctuation.
+_TOKEN = r'"(?:[^"\\]|\\.)*"|[-0-9][-+.0-9eE]*|true|false|null|[{}\[\]:,]'
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def accept_lines(entry_lines: DataFrame) -> DataFrame:
-    """Lines that contain a comma and do not start with ``#``, numbered 1.. per file in line order."""
+    """Lines that contain a comma and do not start with ``#``."""
     line = F.col("line")
-    accepted = entry_lines.where(line.contains(",") & ~line.startswith("#"))
-    return number_rows(accepted, [F.col("line_no").asc()], name="rownum", partition_by=["file_name"])
+    return entry_lines.where(line.contains(",") & ~line.startswith("#"))
+
+
+def number_entries(parsed: DataFrame) -> DataFrame:
+    """Number accepted lines 1.. per file in line order (``rownum``).
+
+    Numbering stores its rows, so parsing before it means the stored table
+    already holds the parsed members and no later step parses again.
+    """
+    return number_rows(parsed, [F.col("line_no").asc()], name="rownum", partition_by=["file_name"])
+
+
+def parse_lines(entry_lines: DataFrame) -> DataFrame:
+    """Accept, parse and number coded-entry lines."""
+    return number_entries(parse_members(accept_lines(entry_lines)))
 
 
 def parse_members(accepted: DataFrame) -> DataFrame:
-    """Add ``fields`` (map of member texts, NULL for bad JSON), ``type`` and ``type_ok``."""
+    """Add ``fields`` (map of member texts, NULL for bad JSON) and ``type`` (NULL unless an integer).
+
+    ``try_parse_json`` decides validity and gives the values of strings. For a
+    flat object the tokens of the text alternate key, colon, value, comma, so
+    key k sits at token 4k+1 and its value at 4k+3; a number member keeps that
+    token's exact text. The lambdas use only their own arguments, so Spark has
+    nothing to inline into them and tokenises each line once.
+    """
     text = F.concat(F.lit("{"), F.translate(F.col("line"), "'", '"'), F.lit("}"))
     v = F.try_parse_json(text)
     as_map = F.try_variant_get(v, "$", "map<string,string>")
-    keys = F.regexp_extract_all(text, F.lit(_NUMBER_MEMBER), 1)
-    nums = F.regexp_extract_all(text, F.lit(_NUMBER_MEMBER), 2)
-
-    def exact(k, val):
-        pos = F.array_position(keys, k)
-        return F.when(pos > 0, F.element_at(nums, pos.cast("int"))).otherwise(val)
-
-    fields = F.transform_values(as_map, exact)
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    keys = F.transform(F.filter(tokens, lambda t, i: i % 4 == 1), lambda k: F.substring(k, F.lit(2), F.length(k) - 2))
+    values = F.filter(tokens, lambda t, i: i % 4 == 3)
+    nested = F.size(F.filter(tokens, lambda t, i: (i > 0) & t.isin("{", "["))) > 0
+    raw = F.map_from_arrays(keys, values)
+    exact = F.map_zip_with(raw, as_map, lambda k, r, p: F.when(r.rlike("^-?[0-9]"), r).otherwise(p))
+    fields = F.when(v.isNull(), F.lit(None)).when(nested, as_map).otherwise(exact)
     type_kind = F.schema_of_variant(F.try_variant_get(v, "$.Type", "variant"))
     type_value = F.try_variant_get(v, "$.Type", "int")
     return accepted.select(
         "*",
-        F.when(v.isNotNull(), fields).alias("fields"),
+        fields.alias("fields"),
         F.when(type_kind.isin(*_INTEGER_TYPES), type_value).alias("type"),
     )
 

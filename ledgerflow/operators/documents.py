@@ -113,11 +113,13 @@ def extract(classified: DataFrame, templates: list[Template], text: str = "text"
 
 def field_rows(extracted: DataFrame) -> DataFrame:
     """One row per (file_name, field, position, value); fields with no match give no row."""
-    return extracted.where(F.col("issuer").isNotNull()).select(
-        "file_name", "issuer", F.explode("extracted").alias("x")
-    ).select("file_name", "issuer", F.col("x.field").alias("field"),
-             F.posexplode(F.col("x.values")).alias("pos", "value")).select(
-        "file_name", "issuer", "field", (F.col("pos") + 1).cast("int").alias("position"), "value")
+    # explode_outer plus a filter on its output: a plain explode would make the
+    # optimizer add a size() filter that re-runs the extraction below it.
+    fields = extracted.where(F.col("issuer").isNotNull()).select(
+        "file_name", "issuer", F.explode_outer("extracted").alias("x")).where(F.col("x").isNotNull())
+    values = fields.select("file_name", "issuer", F.col("x.field").alias("field"),
+                           F.posexplode_outer(F.col("x.values")).alias("pos", "value")).where(F.col("pos").isNotNull())
+    return values.select("file_name", "issuer", "field", (F.col("pos") + 1).cast("int").alias("position"), "value")
 
 
 def number_text(value: Column, decimal_separator: str) -> Column:

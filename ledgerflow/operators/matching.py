@@ -12,7 +12,7 @@ taken from the rule row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import SEARCH_FLAGS, literal_like
@@ -27,21 +27,37 @@ ALLOCATION_COLUMNS = ["statement_file", "rownum", "date", "amount", "ref", "rule
 _HIT = "struct<kdi:string,regex_rank:int,rule_id:int,is_regex:boolean,dim1:string>"
 
 
-def _rule_test(ref: Column, template: str, is_regex: bool) -> Column:
+def sql_string(text: str | None) -> str:
+    """A Spark SQL string literal (or NULL) holding exactly ``text``."""
+    if text is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _rule_test_sql(template: str, is_regex: bool) -> str:
     if is_regex:
-        return F.regexp_like(ref, F.lit(SEARCH_FLAGS + template))
-    return literal_like(ref, template)
+        return f"regexp_like(ref, {sql_string(SEARCH_FLAGS + template)})"
+    # LIKE without an escape character: a backslash in the pattern is an ordinary character.
+    return f"ref LIKE {sql_string(template.replace(chr(92), chr(92) * 2))}"
 
 
-def _hit_struct(rule) -> Column:
+def _hit_sql(rule) -> str:
     is_regex = bool(rule["similar_vs_like"])
-    return F.struct(
-        F.lit(rule["kdi"]).cast("string").alias("kdi"),
-        F.lit(0 if is_regex else 1).alias("regex_rank"),
-        F.lit(int(rule["id"])).alias("rule_id"),
-        F.lit(is_regex).alias("is_regex"),
-        F.lit(rule["dim1"]).cast("string").alias("dim1"),
-    )
+    return (f"named_struct('kdi', {sql_string(None if rule['kdi'] is None else str(rule['kdi']))}, "
+            f"'regex_rank', {0 if is_regex else 1}, 'rule_id', {int(rule['id'])}, "
+            f"'is_regex', {'true' if is_regex else 'false'}, 'dim1', {sql_string(rule['dim1'])})")
+
+
+def _rule_rows(rules: DataFrame) -> list:
+    rows = collect_small(rules.select("id", "kdi", "template", "similar_vs_like", "dim1"), LITERAL_RULE_LIMIT, "match rules")
+    return [r for r in rows if r["template"] is not None]
+
+
+_EMPTY = f"CAST(array() AS array<{_HIT}>)"
+
+
+def _guarded(found: str) -> str:
+    return f"CASE WHEN ref IS NULL THEN {_EMPTY} ELSE {found} END"
 
 
 def tag_rule_hits(lines: DataFrame, rules: DataFrame, hits: str = "hits") -> DataFrame:
@@ -49,20 +65,35 @@ def tag_rule_hits(lines: DataFrame, rules: DataFrame, hits: str = "hits") -> Dat
 
     Each element holds the rule's target (``kdi``), a rank that puts regex rules
     first, its id, its regex flag and its dimension. Sorted by target, then
-    rank, then id. A NULL ``ref`` or NULL pattern never matches.
+    rank, then id. A NULL ``ref`` or NULL pattern never matches. The tests are
+    handed to Spark as one SQL expression, so building the plan costs one call
+    however many rules there are.
     """
-    rows = collect_small(rules.select("id", "kdi", "template", "similar_vs_like", "dim1"), LITERAL_RULE_LIMIT, "match rules")
-    ref = F.col("ref")
-    tests = [
-        F.when(_rule_test(ref, r["template"], bool(r["similar_vs_like"])), _hit_struct(r))
-        for r in rows
-        if r["template"] is not None
-    ]
-    if not tests:
-        arr = F.array().cast(f"array<{_HIT}>")
-    else:
-        arr = F.array_sort(F.array_compact(F.array(*tests)))
-    return lines.withColumn(hits, F.when(ref.isNull(), F.array().cast(f"array<{_HIT}>")).otherwise(arr))
+    rows = _rule_rows(rules)
+    tests = [f"CASE WHEN {_rule_test_sql(r['template'], bool(r['similar_vs_like']))} THEN {_hit_sql(r)} END" for r in rows]
+    found = f"array_sort(array_compact(array({', '.join(tests)})))" if tests else _EMPTY
+    return lines.withColumn(hits, F.expr(_guarded(found)))
+
+
+def tag_best_hits(lines: DataFrame, rules: DataFrame, best: str = "best") -> DataFrame:
+    """Add the surviving match of each target: a regex rule before a LIKE rule, then the lowest id.
+
+    The preference order is known before the job runs, so each target's
+    survivor is the first of its rules, in that order, whose test passes: one
+    ``coalesce`` per target, and every rule is tested once per line.
+    """
+    rows = _rule_rows(rules)
+    by_target: dict[str, list] = {}
+    for r in rows:
+        by_target.setdefault(str(r["kdi"]), []).append(r)
+    picks = []
+    for kdi in sorted(by_target):
+        ranked = sorted(by_target[kdi], key=lambda r: (0 if r["similar_vs_like"] else 1, int(r["id"])))
+        tests = [f"CASE WHEN {_rule_test_sql(r['template'], bool(r['similar_vs_like']))} THEN {_hit_sql(r)} END"
+                 for r in ranked]
+        picks.append(tests[0] if len(tests) == 1 else f"coalesce({', '.join(tests)})")
+    found = f"array_compact(array({', '.join(picks)}))" if picks else _EMPTY
+    return lines.withColumn(best, F.expr(_guarded(found)))
 
 
 def match_rules_join(lines: DataFrame, rules: DataFrame) -> DataFrame:
@@ -83,25 +114,19 @@ def match_rules_join(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def explode_hits(tagged: DataFrame, hits: str = "hits") -> DataFrame:
-    """One row per (line, matching rule)."""
+    """One row per (line, matching rule).
+
+    ``explode_outer`` plus a filter on its output keeps the optimizer from
+    adding a ``size(hits) > 0`` filter of its own, which it would push below
+    the de-duplication and so test every rule twice.
+    """
     return tagged.select(
-        "statement_file", "rownum", "date", "amount", "ref", F.explode(hits).alias("h")
-    ).select("statement_file", "rownum", "date", "amount", "ref",
+        "statement_file", "rownum", "date", "amount", "ref", F.explode_outer(hits).alias("h")
+    ).where(F.col("h").isNotNull()).select("statement_file", "rownum", "date", "amount", "ref",
              F.col("h.rule_id").alias("rule_id"), F.col("h.kdi").alias("kdi"),
              F.col("h.is_regex").alias("is_regex"), F.col("h.dim1").alias("dim1"))
 
 
-def best_hits(tagged: DataFrame, hits: str = "hits", out: str = "best") -> DataFrame:
-    """Keep, per target, the first hit: regex before LIKE, then the lowest rule id.
-
-    The hits array is sorted by (target, rank, id), so the survivor of each
-    target is the element whose predecessor has another target.
-    """
-    h = F.col(hits)
-    kept = F.filter(h, lambda x, i: (i == 0) | (x["kdi"] != F.get(h, i - 1)["kdi"]))
-    return tagged.withColumn(out, kept)
-
-
 def best_match_rows(matches: DataFrame) -> DataFrame:
     """Best rule per (line, target) from match rows, for the join form."""
     best = matches.groupBy("statement_file", "rownum", "kdi").agg(

@@ -34,10 +34,10 @@ def normalize_bank(bank_lines: DataFrame) -> DataFrame:
 
 
 def bank_lines_once(bank: DataFrame) -> DataFrame:
-    """One row per statement line: a line is (statement_file, rownum), and rows
-    that share both are copies of each other, so de-duplication shuffles on
-    those two columns only."""
-    return bank.dropDuplicates(["statement_file", "rownum"])
+    """Distinct statement lines. Rows that share (statement_file, rownum) are
+    copies of each other, so this keeps one row per line; a plain ``distinct``
+    runs as a hash aggregate with a map-side combine."""
+    return bank.distinct()
 
 
 def normalize_card(card_charges: DataFrame, date_column: str = "charge_date") -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,8 +50,11 @@ def number_rows(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(p) for p in partition_by] + [_as_col(c) for c in order_by]
 
+    # Range partitioning first samples its input in a job of its own; keeping the
+    # input for the duration stops that sample from recomputing the whole plan.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
-        df.repartitionByRange(n, *keys)
+        source.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         # Within one partition the id grows with the sorted position.
@@ -58,6 +62,7 @@ def number_rows(
     )
     path = new_folder(spark, "numbering", work_root)
     ranged.write.mode("overwrite").parquet(path)
+    source.unpersist()
     ranged = spark.read.parquet(path)
     per_range = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = per_range.select(

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.matching import (
     allocate,
     apply_overrides,
-    best_hits,
     exclude_overridden,
-    tag_rule_hits,
+    explode_hits,
+    tag_best_hits,
 )
 from ledgerflow.operators.ordering import number_rows
 
@@ -57,12 +57,7 @@ def expand_legs(df: DataFrame, legs: list[Column], keep_columns: Iterable[str])
 
 def bank_rule_matches(lines: DataFrame, rules: DataFrame, overrides: DataFrame) -> DataFrame:
     """Surviving rule matches of the lines no override claims: one row per (line, target)."""
-    tagged = best_hits(tag_rule_hits(exclude_overridden(lines, overrides), rules))
-    return tagged.select("statement_file", "rownum", "date", "amount", "ref", F.explode("best").alias("h")).select(
-        "statement_file", "rownum", "date", "amount", "ref",
-        F.col("h.rule_id").alias("rule_id"), F.col("h.kdi").alias("kdi"),
-        F.col("h.is_regex").alias("is_regex"), F.col("h.dim1").alias("dim1"),
-    )
+    return explode_hits(tag_best_hits(exclude_overridden(lines, overrides), rules), "best")
 
 
 def bank_allocations(lines: DataFrame, rules: DataFrame, details: DataFrame, overrides: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rule: lines matched, (line, target) pairs won, and the amount won."""
     rules = _rules(spark, tables_dir)
     tagged = M.tag_rule_hits(_lines(spark, tables_dir), rules)
-    matched = tagged.select(F.explode("hits.rule_id").alias("rule_id")).groupBy("rule_id") \
+    matched = M.explode_hits(tagged).groupBy("rule_id") \
         .agg(F.count(F.lit(1)).alias("matched"))
     won = P.bank_rule_matches(_lines(spark, tables_dir), rules, _overrides(spark, tables_dir)) \
         .groupBy("rule_id").agg(F.count(F.lit(1)).alias("won"), F.sum("amount").alias("amount"))

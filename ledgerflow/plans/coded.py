@@ -12,7 +12,7 @@ from ledgerflow.workspace import new_folder, read_table
 
 def parsed_lines(entry_lines: DataFrame) -> DataFrame:
     """Accepted lines, numbered per file, with their parsed members."""
-    return C.parse_members(C.accept_lines(entry_lines))
+    return C.parse_lines(entry_lines)
 
 
 def _parsed(spark: SparkSession, d: str) -> DataFrame:

@@ -28,9 +28,20 @@ def extracted_documents(docs: DataFrame, tmpl: list[D.Template]) -> DataFrame:
     return D.with_reject_reason(D.extract(D.classify(docs, tmpl), tmpl), tmpl)
 
 
+def stored_extraction(spark: SparkSession, docs: DataFrame, tmpl: list[D.Template], out_root: str | None = None) -> DataFrame:
+    """Classify and extract once and store the result (without the text).
+
+    Every later step reads the stored table: the pattern matching runs once
+    per document, whatever filters and projections follow, and the lineage
+    behind the stored table is cut.
+    """
+    extracted = extracted_documents(docs, tmpl).drop("text")
+    return publish(extracted, new_folder(spark, "invoice_extraction", out_root))
+
+
 def _extracted(spark: SparkSession, d: str) -> tuple[DataFrame, list[D.Template]]:
     tmpl = templates(spark, d)
-    return extracted_documents(read_table(spark, d, "invoice_texts"), tmpl), tmpl
+    return stored_extraction(spark, read_table(spark, d, "invoice_texts"), tmpl), tmpl
 
 
 def classify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

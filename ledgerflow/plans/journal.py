@@ -30,12 +30,14 @@ def feed_legs(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
 
 
 def build_journal(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Consolidate the feeds once, write the journal in its order, publish it as a view.
+    """Consolidate the feeds once, write the journal, publish it as a view.
 
     Every export and report reads this stored table, so the feeds are computed
-    once per run.
+    once per run. The stored table is not sorted; readers that need the
+    journal's order sort it (``order_journal``), which costs one range shuffle
+    of the stored rows instead of a second evaluation of all seven feeds.
     """
-    journal = J.order_journal(J.consolidate(feed_legs(spark, tables_dir)))
+    journal = J.consolidate(feed_legs(spark, tables_dir))
     stored = publish(journal, new_folder(spark, "journal", out_root))
     materialize(stored, JOURNAL_VIEW)
     return stored

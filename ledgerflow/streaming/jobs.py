@@ -88,7 +88,7 @@ def stream_coded_entries(
     rules = posting_rules.cache()
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        checked = C.check_entries(C.parse_members(C.accept_lines(batch)), rules)
+        checked = C.check_entries(C.parse_lines(batch), rules)
         C.reject_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/rejects/epoch={epoch}")
         C.post_entries(checked).write.mode("overwrite").parquet(f"{out_dir}/legs/epoch={epoch}")
 

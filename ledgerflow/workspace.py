@@ -36,9 +36,21 @@ def new_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
     return f"{shared_root(spark, root)}/ledgerflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table, stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """One input table, stored as ``<tables_dir>/<name>.parquet``.
+
+    A Parquet row group is never split, so a table kept as one small file
+    scans in a single task and everything before its first shuffle runs on
+    one core. With ``spread``, a table that arrives in fewer partitions than
+    the cluster's default parallelism is spread round-robin over that many;
+    large tables already arrive in many partitions and are left alone.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def collect_small(df: DataFrame, limit: int, what: str) -> list:

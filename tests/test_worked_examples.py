@@ -129,7 +129,7 @@ def rules_df(spark):
 def test_coded_entries_example(spark):
     lines = spark.createDataFrame([("e.txt", i + 1, x) for i, x in enumerate(ENTRY_LINES)],
                                   "file_name string, line_no long, line string")
-    checked = C.check_entries(C.parse_members(C.accept_lines(lines)), rules_df(spark))
+    checked = C.check_entries(C.parse_lines(lines), rules_df(spark))
     legs = C.post_entries(checked)
     got = sorted((r.voucher_no, r.leg_no, r.series, r.account, r.dimension, r.amount, r.date) for r in legs.collect())
     assert got == [
@@ -162,7 +162,7 @@ def test_coded_entry_rejects_and_exact_numbers(spark):
            "'Type':77,'Date':'1.1.2024'", "'Type':10,'Date':'31.2.2024','Amount':1", "'Type':'10','Date':'1.1.2024'",
            "'Type':10,'Date':'1.1.2024','Amount':12.50,'Memo':'x, y'"]
     lines = spark.createDataFrame([("b.txt", i + 1, x) for i, x in enumerate(bad)], "file_name string, line_no long, line string")
-    parsed = C.parse_members(C.accept_lines(lines))
+    parsed = C.parse_lines(lines)
     reasons = {r.rownum: r.reason for r in C.reject_rows(C.check_entries(parsed, rules_df(spark))).collect()}
     assert reasons == {1: "bad json", 2: "bad json", 3: "unknown type", 4: "bad date", 5: "no type"}
     fields = {r.rownum: r.fields for r in C.parsed_entries(parsed).collect()}
