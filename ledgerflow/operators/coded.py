@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import parse_entry_date
+from ledgerflow.functions.plan import pinned
 from ledgerflow.operators.ordering import number_rows
 from ledgerflow.workspace import collect_small
 
@@ -75,7 +76,7 @@ def parse_members(accepted: DataFrame) -> DataFrame:
     type_value = F.try_variant_get(v, "$.Type", "int")
     return accepted.select(
         "*",
-        fields.alias("fields"),
+        pinned(fields).alias("fields"),
         F.when(type_kind.isin(*_INTEGER_TYPES), type_value).alias("type"),
     )
 

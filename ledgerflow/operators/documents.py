@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import lenient_date_format
+from ledgerflow.functions.plan import pinned
 from ledgerflow.functions.text import unicode_regex
 from ledgerflow.workspace import collect_small
 
@@ -108,7 +109,7 @@ def extract(classified: DataFrame, templates: list[Template], text: str = "text"
             for name, pattern in t.fields
         ]).cast(_EXTRACTED)
 
-    return classified.withColumn("extracted", _by_issuer(templates, build, F.lit(None).cast(_EXTRACTED)))
+    return classified.withColumn("extracted", pinned(_by_issuer(templates, build, F.lit(None).cast(_EXTRACTED))))
 
 
 def field_rows(extracted: DataFrame) -> DataFrame:

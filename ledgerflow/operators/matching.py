@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.plan import pinned_sql
 from ledgerflow.functions.text import SEARCH_FLAGS, literal_like
 from ledgerflow.workspace import collect_small
 
@@ -57,7 +58,7 @@ _EMPTY = f"CAST(array() AS array<{_HIT}>)"
 
 
 def _guarded(found: str) -> str:
-    return f"CASE WHEN ref IS NULL THEN {_EMPTY} ELSE {found} END"
+    return pinned_sql(f"CASE WHEN ref IS NULL THEN {_EMPTY} ELSE {found} END")
 
 
 def tag_rule_hits(lines: DataFrame, rules: DataFrame, hits: str = "hits") -> DataFrame:

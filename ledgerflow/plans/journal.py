@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,31 @@ from ledgerflow.workspace import new_folder
 JOURNAL_VIEW = "general_journal"
 
 
+FEEDS = [
+    ("bank", bank.bank_legs),
+    ("card", cards.card_legs),
+    ("cash", sheets.cash_legs),
+    ("closing", sheets.closing_legs),
+    ("invoices", invoices.invoice_legs),
+    ("einvoices", einvoices.einvoice_legs),
+    ("coded", coded.coded_legs),
+]
+
+
 def feed_legs(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
-    """The seven feeds' legs, tagged with source and series."""
-    tags = J.FEED_TAGS
-    return [
-        J.tag_feed(bank.bank_legs(spark, tables_dir), *tags["bank"]),
-        J.tag_feed(cards.card_legs(spark, tables_dir), *tags["card"]),
-        J.tag_feed(sheets.cash_legs(spark, tables_dir), *tags["cash"]),
-        J.tag_feed(sheets.closing_legs(spark, tables_dir), *tags["closing"]),
-        J.tag_feed(invoices.invoice_legs(spark, tables_dir), *tags["invoices"]),
-        J.tag_feed(einvoices.einvoice_legs(spark, tables_dir), *tags["einvoices"]),
-        J.tag_feed(coded.coded_legs(spark, tables_dir), *tags["coded"]),
-    ]
+    """The seven feeds' legs, tagged with source and series.
+
+    Building a feed runs its own jobs (numbering stores its vouchers), and the
+    feeds do not depend on each other, so they are built from a thread pool:
+    Spark runs jobs submitted from separate threads at the same time, which
+    keeps the cluster busy while each feed's small stages run.
+    """
+    def build(item):
+        name, legs = item
+        return J.tag_feed(legs(spark, tables_dir), *J.FEED_TAGS[name])
+
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        return list(pool.map(build, FEEDS))
 
 
 def build_journal(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -65,11 +79,22 @@ def _export_rows(journal: DataFrame) -> DataFrame:
 def export_journal(spark: SparkSession, journal: DataFrame, folder: str, stem: str = "journal") -> dict:
     """All exports of one stored journal: the whole CSV, one CSV per series, and a plain dump."""
     text = _export_rows(journal)
-    write_csv(text, f"{folder}/_whole")
-    whole = rename_single_part(spark, f"{folder}/_whole", f"{folder}/{stem}.csv")
-    by_series = write_csv_by_series(text, folder, stem)
-    J.present(journal).write.mode("overwrite").option("header", "true").csv(f"{folder}/plain")
-    return {"whole": whole, "by_series": by_series, "plain": f"{folder}/plain"}
+
+    def whole() -> str:
+        write_csv(text, f"{folder}/_whole")
+        return rename_single_part(spark, f"{folder}/_whole", f"{folder}/{stem}.csv")
+
+    def by_series() -> list:
+        return write_csv_by_series(text, folder, stem)
+
+    def plain() -> str:
+        J.present(journal).write.mode("overwrite").option("header", "true").csv(f"{folder}/plain")
+        return f"{folder}/plain"
+
+    # The three outputs read the same stored journal and are written concurrently.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = {k: pool.submit(f) for k, f in (("whole", whole), ("by_series", by_series), ("plain", plain))}
+        return {k: f.result() for k, f in futures.items()}
 
 
 EXPORT_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
