@@ -41,3 +41,14 @@ def seeded_fraction(seed: int, column_name: str, *key_parts) -> Column:
     texts = [F.coalesce(_col(p).cast("string"), F.lit(NULL_SENTINEL)) for p in key_parts]
     digest = F.md5(F.concat_ws("|", F.lit(str(seed)), F.lit(column_name), *texts))
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("decimal(20,0)")
+
+
+def json_field(text, path: str, type_name: str) -> Column:
+    """Typed value at a JSON path of a text column (NULL when the text is not JSON or the path is absent)."""
+    return F.try_variant_get(F.try_parse_json(_col(text)), path, type_name)
+
+
+def scalar_or_max(variant, path: str, type_name: str = "decimal(18,2)") -> Column:
+    """The value at ``path`` when it is a scalar, or the greatest element when it is a list."""
+    v = _col(variant)
+    return F.coalesce(F.try_variant_get(v, path, type_name), F.array_max(F.try_variant_get(v, path, f"array<{type_name}>")))

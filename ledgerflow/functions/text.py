@@ -71,3 +71,11 @@ def output_key(path, folder_from: str = "invoices/", folder_to: str = "json/",
 
 def _quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
+
+
+def build_memo(*parts, skip_nulls: bool = True) -> Column:
+    """Concatenate memo parts: a NULL part is written as empty text, or (``skip_nulls=False``) makes the memo NULL."""
+    cols = [p if isinstance(p, Column) else F.lit(p) for p in parts]
+    if skip_nulls:
+        return F.concat(*[F.coalesce(c, F.lit("")) for c in cols])
+    return F.concat(*cols)

@@ -65,10 +65,15 @@ def replay(rows: DataFrame, cursor: str, key: str | None) -> DataFrame:
     return kept if key is None else resolve(kept, key)
 
 
+def high_water_mark(target: DataFrame, column: str) -> Column:
+    """The greatest value of ``column`` already loaded, as a scalar subquery (NULL when the target is empty)."""
+    return target.select(F.max(column)).scalar()
+
+
 def replace_by_key(target: DataFrame, batch: DataFrame, key: str, cursor: str) -> DataFrame:
     """One load step: keep batch rows after the target's greatest cursor value
     (all when the target is empty), delete target rows sharing a kept key, insert."""
-    high = target.select(F.max(cursor)).scalar()
+    high = high_water_mark(target, cursor)
     kept = batch.where(F.col(cursor).isNotNull() & (high.isNull() | (F.col(cursor) > high)))
     keys = kept.where(F.col(key).isNotNull()).select(key).distinct()
     return target.join(keys, key, "left_anti").unionByName(kept)
@@ -76,7 +81,7 @@ def replace_by_key(target: DataFrame, batch: DataFrame, key: str, cursor: str) -
 
 def append_new(target: DataFrame, batch: DataFrame, cursor: str) -> tuple[DataFrame, DataFrame]:
     """Append-only step: (rows to append, late rows) against the target's high-water mark."""
-    high = target.select(F.max(cursor)).scalar()
+    high = high_water_mark(target, cursor)
     newer = F.col(cursor).isNotNull() & (high.isNull() | (F.col(cursor) > high))
     return batch.where(newer), batch.where(~F.coalesce(newer, F.lit(False)))
 

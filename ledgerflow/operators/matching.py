@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.plan import pinned_sql
 from ledgerflow.functions.text import SEARCH_FLAGS, literal_like
-from ledgerflow.workspace import collect_small
+from ledgerflow.workspace import collect_small, fits
 
 LITERAL_RULE_LIMIT = 500
+JOIN_RULE_LIMIT = 200_000
 DETAIL_LIMIT = 10_000
 LINE_KEY = ["statement_file", "rownum"]
 MATCH_COLUMNS = ["statement_file", "rownum", "date", "amount", "ref", "rule_id", "kdi", "is_regex", "dim1"]
@@ -100,10 +101,12 @@ def tag_best_hits(lines: DataFrame, rules: DataFrame, best: str = "best") -> Dat
 def match_rules_join(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Every (line, rule) pair that matches, as a join with the pattern in the rule row.
 
-    For rule tables too large to compile into one expression. The rule table is
-    broadcast only when it is below Spark's broadcast threshold; otherwise Spark
-    picks a nested-loop join over the larger side.
+    For rule tables too large to compile into one expression: the rules are
+    broadcast (their size is checked first) and each line is tested against
+    them in a broadcast nested-loop join, which never shuffles the lines.
     """
+    if not fits(rules.select("id"), JOIN_RULE_LIMIT):
+        raise ValueError(f"match rules exceed {JOIN_RULE_LIMIT} rows; split the rule table by target first")
     r = rules.select(
         F.col("id").alias("rule_id"), "kdi", "template",
         F.coalesce(F.col("similar_vs_like"), F.lit(False)).alias("is_regex"), "dim1",
@@ -111,7 +114,34 @@ def match_rules_join(lines: DataFrame, rules: DataFrame) -> DataFrame:
     cond = F.when(
         F.col("is_regex"), F.regexp_like(F.col("ref"), F.concat(F.lit(SEARCH_FLAGS), F.col("template")))
     ).otherwise(literal_like(F.col("ref"), F.col("template")))
-    return lines.where(F.col("ref").isNotNull()).join(r, cond, "inner").select(*MATCH_COLUMNS)
+    return lines.where(F.col("ref").isNotNull()).join(F.broadcast(r), cond, "inner").select(*MATCH_COLUMNS)
+
+
+def compiled_form(rules: DataFrame) -> bool:
+    """True when the rule table is small enough to be compiled into one expression."""
+    return fits(rules.select("id"), LITERAL_RULE_LIMIT)
+
+
+def line_matches(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every (line, matching rule), in whichever form suits the size of the rule table."""
+    if compiled_form(rules):
+        return explode_hits(tag_rule_hits(lines, rules))
+    return match_rules_join(lines, rules)
+
+
+def best_line_matches(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """The surviving rule per (line, target), in whichever form suits the size of the rule table."""
+    if compiled_form(rules):
+        return explode_hits(tag_best_hits(lines, rules), "best")
+    return best_match_rows(match_rules_join(lines, rules))
+
+
+def flag_matched(lines: DataFrame, rules: DataFrame, name: str = "matched") -> DataFrame:
+    """Add ``name``: true when some rule matches the line."""
+    if compiled_form(rules):
+        return tag_rule_hits(lines, rules).withColumn(name, F.size("hits") > 0).drop("hits")
+    keys = match_rules_join(lines, rules).select(*LINE_KEY).distinct().withColumn("_m", F.lit(True))
+    return lines.join(keys, LINE_KEY, "left").withColumn(name, F.coalesce("_m", F.lit(False))).drop("_m")
 
 
 def explode_hits(tagged: DataFrame, hits: str = "hits") -> DataFrame:

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.matching import (
     allocate,
     apply_overrides,
+    best_line_matches,
     exclude_overridden,
-    explode_hits,
-    tag_best_hits,
 )
 from ledgerflow.operators.ordering import number_rows
 
@@ -57,7 +56,7 @@ def expand_legs(df: DataFrame, legs: list[Column], keep_columns: Iterable[str])
 
 def bank_rule_matches(lines: DataFrame, rules: DataFrame, overrides: DataFrame) -> DataFrame:
     """Surviving rule matches of the lines no override claims: one row per (line, target)."""
-    return explode_hits(tag_best_hits(exclude_overridden(lines, overrides), rules), "best")
+    return best_line_matches(exclude_overridden(lines, overrides), rules)
 
 
 def bank_allocations(lines: DataFrame, rules: DataFrame, details: DataFrame, overrides: DataFrame) -> DataFrame:

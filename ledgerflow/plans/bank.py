@@ -43,7 +43,7 @@ def normalize_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_bank_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (line, rule) whose pattern matches the line's reference."""
-    return M.explode_hits(M.tag_rule_hits(_lines(spark, tables_dir), _rules(spark, tables_dir)))
+    return M.line_matches(_lines(spark, tables_dir), _rules(spark, tables_dir))
 
 
 def exclude_overridden_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,8 +80,8 @@ def post_bank_statement(spark: SparkSession, tables_dir: str, out_root: str | No
 
 def bank_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that no rule matches and no override claims."""
-    tagged = M.tag_rule_hits(_lines(spark, tables_dir), _rules(spark, tables_dir))
-    unmatched = tagged.where(F.size("hits") == 0).drop("hits")
+    flagged = M.flag_matched(_lines(spark, tables_dir), _rules(spark, tables_dir))
+    unmatched = flagged.where(~F.col("matched")).drop("matched")
     return M.exclude_overridden(unmatched, _overrides(spark, tables_dir)).select(*N.BANK_COLUMNS)
 
 
@@ -93,8 +93,7 @@ def stale_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rule: lines matched, (line, target) pairs won, and the amount won."""
     rules = _rules(spark, tables_dir)
-    tagged = M.tag_rule_hits(_lines(spark, tables_dir), rules)
-    matched = M.explode_hits(tagged).groupBy("rule_id") \
+    matched = M.line_matches(_lines(spark, tables_dir), rules).groupBy("rule_id") \
         .agg(F.count(F.lit(1)).alias("matched"))
     won = P.bank_rule_matches(_lines(spark, tables_dir), rules, _overrides(spark, tables_dir)) \
         .groupBy("rule_id").agg(F.count(F.lit(1)).alias("won"), F.sum("amount").alias("amount"))
@@ -111,13 +110,13 @@ def bank_match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly count and amount of lines by state: overridden, stale, matched, unmatched."""
     lines = _lines(spark, tables_dir).where(F.col("date").isNotNull())
     overrides = _overrides(spark, tables_dir)
-    tagged = M.tag_rule_hits(lines, _rules(spark, tables_dir))
+    tagged = M.flag_matched(lines, _rules(spark, tables_dir))
     applied = M.apply_overrides(lines, overrides).select(*M.LINE_KEY).distinct().withColumn("_applied", F.lit(True))
     claimed = M.overridden_lines(overrides).withColumn("_claimed", F.lit(True))
     flagged = tagged.join(applied, M.LINE_KEY, "left").join(claimed, M.LINE_KEY, "left")
     state = (F.when(F.col("_applied"), F.lit("overridden"))
              .when(F.col("_claimed"), F.lit("stale"))
-             .when(F.size("hits") > 0, F.lit("matched"))
+             .when(F.col("matched"), F.lit("matched"))
              .otherwise(F.lit("unmatched")))
     return flagged.groupBy(month_start("date").alias("month"), state.alias("state")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("amount").cast(TOTAL).alias("amount"))

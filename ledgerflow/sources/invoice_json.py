@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.keys import scalar_or_max
+
 INVOICE_SCHEMA = [
     ("file_name", "string"), ("issuer", "string"), ("currency", "string"), ("invoice_number", "string"),
     ("date", "date"), ("duedate", "date"), ("amount_vat", "decimal(18,2)"), ("product", "string"),
@@ -30,7 +32,5 @@ def read_invoice_json(spark: SparkSession, path: str) -> DataFrame:
     """Invoice records with typed fields; ``amount`` is the scalar, or the greatest of a list."""
     v = F.col("v")
     cols = [F.try_variant_get(v, f"$.{name}", t).alias(name) for name, t in INVOICE_SCHEMA]
-    scalar = F.try_variant_get(v, "$.amount", "decimal(18,2)")
-    listed = F.array_max(F.try_variant_get(v, "$.amount", "array<decimal(18,2)>"))
-    recs = read_invoice_records(spark, path).select(*cols, F.coalesce(scalar, listed).alias("amount"))
+    recs = read_invoice_records(spark, path).select(*cols, scalar_or_max(v, "$.amount").alias("amount"))
     return recs.select("file_name", "issuer", "currency", "invoice_number", "date", "duedate", "amount", "amount_vat", "product")

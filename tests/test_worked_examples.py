@@ -246,3 +246,16 @@ def test_export_text_of_first_bank_voucher(spark):
     rows = [tuple(r) for r in J.export_text(J.clean_for_export(J.present(journal))).orderBy("Nro").collect()]
     assert rows == [("PNK", "PNK-1", "02.01.2024", "1701", "0.00", "500.00", "CLIENT 77", "", "bank_statement"),
                     ("PNK", "PNK-1", "02.01.2024", "1910", "500.00", "0.00", "CLIENT 77", "", "bank_statement")]
+
+
+def test_join_form_gives_the_same_matches(spark, monkeypatch):
+    import support
+    from ledgerflow.plans import bank
+
+    tables = support.tables_dir("odd")
+    compiled = {n: support.spark_rows(f(spark, tables)) for n, f in
+                [("m", bank.match_bank_rules), ("b", bank.best_bank_match), ("q", bank.bank_review_queue)]}
+    monkeypatch.setattr(M, "LITERAL_RULE_LIMIT", 1)
+    joined = {n: support.spark_rows(f(spark, tables)) for n, f in
+              [("m", bank.match_bank_rules), ("b", bank.best_bank_match), ("q", bank.bank_review_queue)]}
+    assert compiled == joined
