@@ -85,6 +85,33 @@ def bank_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.exclude_overridden(unmatched, _overrides(spark, tables_dir)).select(*N.BANK_COLUMNS)
 
 
+def bank_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per booking date: statement lines and their total against the vouchers posted to the
+    bank account and their total, with the lines that got no voucher and the difference.
+
+    A line matched to two targets, or split over detail rows, is posted more
+    than once; an unmatched line or one with a stale override is not posted at
+    all. Both show up here as a difference.
+    """
+    lines = _lines(spark, tables_dir)
+    alloc = P.bank_allocations(lines, _rules(spark, tables_dir), read_table(spark, tables_dir, "match_details"),
+                               _overrides(spark, tables_dir))
+    daily = lines.groupBy("date").agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("statement_total"))
+    posted = alloc.groupBy("date").agg(F.count(F.lit(1)).alias("vouchers"), F.sum("amount").alias("posted_total"))
+    unposted = lines.join(alloc.select(*M.LINE_KEY).distinct(), M.LINE_KEY, "left_anti") \
+        .groupBy("date").agg(F.count(F.lit(1)).alias("unposted_lines"))
+    out = daily.join(posted, "date", "left").join(unposted, "date", "left")
+    posted_total = F.coalesce("posted_total", F.lit(0))
+    return out.select(
+        "date", "lines",
+        F.coalesce("vouchers", F.lit(0)).alias("vouchers"),
+        F.coalesce("unposted_lines", F.lit(0)).alias("unposted_lines"),
+        F.col("statement_total").cast(TOTAL).alias("statement_total"),
+        posted_total.cast(TOTAL).alias("posted_total"),
+        (posted_total - F.coalesce("statement_total", F.lit(0))).cast(TOTAL).alias("difference"),
+    )
+
+
 def stale_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overrides that claim a line but no longer agree with it."""
     return M.stale_overrides(_lines(spark, tables_dir), _overrides(spark, tables_dir))
@@ -290,6 +317,21 @@ SELECT date_trunc('month', date)::DATE AS month, state, count(*) AS lines, CAST(
 FROM states GROUP BY ALL
 """
 
+BANK_RECONCILIATION_SQL = BANK_LINES_SQL + """,
+daily AS (SELECT date, count(*) AS lines, sum(amount) AS statement_total FROM lines GROUP BY date),
+posted AS (SELECT date, count(*) AS vouchers, sum(amount) AS posted_total FROM allocations GROUP BY date),
+unposted AS (
+    SELECT l.date, count(*) AS unposted_lines FROM lines l
+    WHERE NOT EXISTS (SELECT 1 FROM allocations a WHERE a.statement_file = l.statement_file AND a.rownum = l.rownum)
+    GROUP BY l.date
+)
+SELECT d.date, d.lines, coalesce(p.vouchers, 0) AS vouchers, coalesce(u.unposted_lines, 0) AS unposted_lines,
+       CAST(d.statement_total AS DECIMAL(28,2)) AS statement_total,
+       CAST(coalesce(p.posted_total, 0) AS DECIMAL(28,2)) AS posted_total,
+       CAST(coalesce(p.posted_total, 0) - coalesce(d.statement_total, 0) AS DECIMAL(28,2)) AS difference
+FROM daily d LEFT JOIN posted p USING (date) LEFT JOIN unposted u USING (date)
+"""
+
 DUPLICATE_BANK_LINES_SQL = """
 SELECT archive_id, count(*) AS copies, count(DISTINCT statement_file) AS files,
        min(statement_file) AS first_file, max(statement_file) AS last_file

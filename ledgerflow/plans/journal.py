@@ -141,6 +141,16 @@ def unbalanced_vouchers(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source", "series", "voucher_no", "total", "legs")
 
 
+# VAT accounts of the chart of accounts: VAT on purchases and sales, VAT on e-invoices.
+VAT_ACCOUNTS = ["2939", "1763"]
+
+
+def vat_by_month(spark: SparkSession, tables_dir: str, accounts: list[str] | None = None) -> DataFrame:
+    """Monthly debit, credit and net on the VAT accounts: the figures a VAT return starts from."""
+    presented = J.present(build_journal(spark, tables_dir)).where(F.col("account").isin(*(accounts or VAT_ACCOUNTS)))
+    return J.account_balances(presented)
+
+
 def account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly trial balance per account."""
     return J.account_balances(present_journal(spark, tables_dir))

@@ -177,3 +177,9 @@ def test_presented_journal_laws_and_export_files(spark, tables):
     lines = sum(1 for _ in open(paths["whole"], encoding="utf-8")) - 1
     series_lines = sum(sum(1 for _ in open(p, encoding="utf-8")) - 1 for _, p in paths["by_series"])
     assert lines == series_lines == stored.count()
+
+
+def test_vat_by_month_is_the_vat_part_of_the_trial_balance(spark, tables):
+    vat = support.spark_rows(journal.vat_by_month(spark, tables))
+    balances = journal.account_balances(spark, tables).where(F.col("account").isin(*journal.VAT_ACCOUNTS))
+    assert vat == support.spark_rows(balances)
