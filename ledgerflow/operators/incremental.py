@@ -139,13 +139,11 @@ class HistoryTable:
             F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), F.lit(load_id).alias(LOAD),
             (F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()).alias("loaded_at"),
         )
-        staged = f"{self.root}/staged/{load_id}"
-        commit.write.mode("overwrite").parquet(staged)
-        staged_df = self.spark.read.parquet(staged)
-        n = staged_df.count()
-        if n:
-            staged_df.write.mode("append").parquet(self.manifest_path)
-        return n
+        # One row per export of this load: metadata, so it is collected and written as one small file.
+        entries = commit.collect()
+        if entries:
+            self.spark.createDataFrame(entries, commit.schema).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        return len(entries)
 
     def read(self) -> DataFrame | None:
         """The current history: committed segment rows, deletions resolved."""
