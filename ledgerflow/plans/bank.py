@@ -74,8 +74,19 @@ def bank_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_bank_statement(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Bank legs, written as a Parquet table and read back."""
-    return publish(bank_legs(spark, tables_dir), new_folder(spark, "bank_legs", out_root))
+    """Bank legs written as a Parquet table, with the review queue and the account check beside them.
+
+    ``legs`` holds the journal legs, ``review_queue`` the lines no rule matches
+    and no override claims, and ``checks`` the number of legs without an account.
+    Returns the stored legs.
+    """
+    from ledgerflow.operators import quality as Q
+
+    folder = new_folder(spark, "bank_statement", out_root)
+    legs = publish(bank_legs(spark, tables_dir), f"{folder}/legs")
+    bank_review_queue(spark, tables_dir).write.mode("overwrite").parquet(f"{folder}/review_queue")
+    Q.null_counts(legs, [("bank_legs.account", "account")]).write.mode("overwrite").parquet(f"{folder}/checks")
+    return legs
 
 
 def bank_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,10 +200,14 @@ def load_bank_history(spark: SparkSession, tables_dir: str, history_root: str |
     Strict date cursor, delete-by-reference, insert. Already committed exports
     are skipped, so a rerun or a restart after a stop changes nothing.
     """
+    from ledgerflow.operators import quality as Q
+
     root = history_root or new_folder(spark, "bank_history")
     table = inc.HistoryTable(spark, root, key="ref", cursor="date")
     table.load(_history_rows(spark, tables_dir))
-    return table.read().withColumn("row_id", md5_key(F.col("date"), F.col("rownum"))).select(*HISTORY_COLUMNS)
+    history = table.read().withColumn("row_id", md5_key(F.col("date"), F.col("rownum"))).select(*HISTORY_COLUMNS)
+    Q.primary_key_problems(history, "row_id", "bank history").write.mode("overwrite").parquet(f"{root}/checks")
+    return history
 
 
 def append_bank_lines(spark: SparkSession, tables_dir: str, history_root: str | None = None) -> DataFrame:

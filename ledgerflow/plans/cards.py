@@ -79,10 +79,14 @@ def load_card_history(spark: SparkSession, tables_dir: str, history_root: str |
     Strict cursor on the charge date, delete-by-reference, insert. Committed
     exports are skipped, so reloading changes nothing.
     """
+    from ledgerflow.operators import quality as Q
+
     root = history_root or new_folder(spark, "card_history")
     table = inc.HistoryTable(spark, root, key="ref", cursor="charge_date")
     table.load(history_rows(read_table(spark, tables_dir, "card_charges")))
-    return _card_history_columns(table.read())
+    history = _card_history_columns(table.read())
+    Q.primary_key_problems(history, "ref", "card history").write.mode("overwrite").parquet(f"{root}/checks")
+    return history
 
 
 # --- reference SQL (DuckDB; input tables registered as views under their names) ---

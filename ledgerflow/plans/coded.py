@@ -49,11 +49,13 @@ def coded_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_coded_entries(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Coded-entry legs written as a Parquet table, with the rejects written beside them."""
+    """Coded-entry legs written as a Parquet table, with the rejects and the unbalanced entries beside them."""
     folder = new_folder(spark, "coded_entries", out_root)
     checked = _checked(spark, tables_dir)
     publish(C.reject_rows(checked), f"{folder}/rejects")
-    return publish(C.post_entries(checked), f"{folder}/legs")
+    legs = publish(C.post_entries(checked), f"{folder}/legs")
+    J.unbalanced(legs, ["file_name", "voucher_no", "series"]).write.mode("overwrite").parquet(f"{folder}/unbalanced")
+    return legs
 
 
 def unbalanced_coded_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

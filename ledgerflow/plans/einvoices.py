@@ -10,6 +10,7 @@ from ledgerflow.functions.money import TOTAL
 from ledgerflow.operators import incremental as inc
 from ledgerflow.operators import normalize as N
 from ledgerflow.operators import posting as P
+from ledgerflow.operators import quality as Q
 from ledgerflow.sinks import publish
 from ledgerflow.workspace import new_folder, read_table
 
@@ -81,8 +82,10 @@ def load_einvoice_history(spark: SparkSession, tables_dir: str, history_root: st
     month = F.date_format("received_at", "yyyy-MM")
     table = inc.HistoryTable(spark, root, key="ref", cursor="received_at")
     table.load(rows.withColumn(inc.BATCH, month).withColumn(inc.ORDER, month))
-    hist = table.read()
-    return hist.withColumn("row_id", md5_key(F.col("sender"), F.col("invoice_number"))).select(*HISTORY_COLUMNS)
+    hist = table.read().withColumn("row_id", md5_key(F.col("sender"), F.col("invoice_number"))).select(*HISTORY_COLUMNS)
+    Q.null_counts(hist, [("einvoice_history.date", "date"), ("einvoice_history.due_date", "due_date"),
+                         ("einvoice_history.received_at", "received_at")]).write.mode("overwrite").parquet(f"{root}/checks")
+    return hist
 
 
 # --- reference SQL (DuckDB; input tables registered as views under their names) ---

@@ -74,9 +74,16 @@ def invoice_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.complete(ext, tmpl)
 
 
-def extract_invoice_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One completed invoice record per accepted document."""
-    return invoice_records(spark, tables_dir).select(*D.INVOICE_COLUMNS)
+def extract_invoice_documents(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """One completed invoice record per accepted document.
+
+    Also writes the records as JSON (one record per document), one collection
+    of all records sorted by date, and the reject report with reasons.
+    """
+    ext, tmpl = _extracted(spark, tables_dir)
+    records = D.complete(ext, tmpl).select(*D.INVOICE_COLUMNS)
+    write_invoice_outputs(records, ext, new_folder(spark, "invoices", out_root))
+    return records
 
 
 def invoice_json_round_trip(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -94,8 +101,8 @@ def invoice_json_round_trip(spark: SparkSession, tables_dir: str, out_root: str
 
 def assign_invoice_accounts(spark: SparkSession, tables_dir: str, rules=None) -> DataFrame:
     """Expense account and dimension per invoice."""
-    return P.assign_invoice_accounts(extract_invoice_documents(spark, tables_dir),
-                                     DEFAULT_INVOICE_RULES if rules is None else rules)
+    records = invoice_records(spark, tables_dir).select(*D.INVOICE_COLUMNS)
+    return P.assign_invoice_accounts(records, DEFAULT_INVOICE_RULES if rules is None else rules)
 
 
 def invoice_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,12 +115,19 @@ def post_document_invoices(spark: SparkSession, tables_dir: str, out_root: str |
     return publish(invoice_legs(spark, tables_dir), new_folder(spark, "invoice_legs", out_root))
 
 
-def write_invoice_documents(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> str:
-    """Write one JSON record per document, a date-sorted collection and the reject report."""
-    folder = new_folder(spark, "invoices", out_root)
-    ext, tmpl = _extracted(spark, tables_dir)
-    records = D.complete(ext, tmpl).select(*D.INVOICE_COLUMNS)
-    records.write.mode("overwrite").partitionBy("file_name").json(f"{folder}/documents")
-    write_invoice_json(records.orderBy(F.col("date").asc_nulls_last(), "file_name").coalesce(1), f"{folder}/collection")
-    ext.where(F.col("reason").isNotNull()).select("file_name", "issuer", "reason").write.mode("overwrite").json(f"{folder}/rejects")
+def write_invoice_outputs(records: DataFrame, extracted: DataFrame, folder: str) -> str:
+    """Invoice records as JSON Lines (one record per document), a date-sorted collection in
+    one file, and the reject report; the three writes run concurrently."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    writes = [
+        lambda: write_invoice_json(records, f"{folder}/documents"),
+        lambda: write_invoice_json(records.orderBy(F.col("date").asc_nulls_last(), "file_name").coalesce(1),
+                                   f"{folder}/collection"),
+        lambda: extracted.where(F.col("reason").isNotNull()).select("file_name", "issuer", "reason")
+        .write.mode("overwrite").json(f"{folder}/rejects"),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
     return folder
