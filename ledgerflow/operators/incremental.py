@@ -12,7 +12,8 @@ cursor while inserted rows always are:
 * the cursor before batch k is the running maximum of the batch maxima of all
   earlier batches (a window over one small row per batch);
 * a kept row survives when no later batch keeps a row with the same key, so
-  the final history keeps, per key, the rows of the latest batch holding it.
+  the final history keeps, per key, the rows of the latest batch holding it
+  (batches carry a numeric load sequence, so "latest" is a hash aggregate).
 
 The stored history is append-only: each load writes its kept rows to a
 folder of its own, then appends one row per batch to a small manifest, which
@@ -32,30 +33,44 @@ from pyspark.sql import functions as F
 BATCH = "_batch"
 ORDER = "_order"
 LOAD = "_load"
+SEQ = "_seq"
 
 
-def batch_cursors(rows: DataFrame, cursor: str, prior: Column | None = None) -> DataFrame:
-    """Per batch (``_batch``, ``_order``): ``_before``, the cursor in force when it loads."""
+def batch_cursors(rows: DataFrame, cursor: str, prior: Column | None = None,
+                  first_seq: Column | None = None) -> DataFrame:
+    """Per batch (``_batch``, ``_order``): ``_before``, the cursor in force when it loads,
+    and ``_seq``, its position in load order (after ``first_seq``).
+
+    The windows run over one row per batch, so their single partition holds as
+    many rows as there are export files.
+    """
     per = rows.groupBy(BATCH, ORDER).agg(F.max(cursor).alias("_batch_max"))
-    w = Window.orderBy(F.col(ORDER), F.col(BATCH)).rowsBetween(Window.unboundedPreceding, -1)
-    running = F.max("_batch_max").over(w)
+    order = Window.orderBy(F.col(ORDER), F.col(BATCH))
+    running = F.max("_batch_max").over(order.rowsBetween(Window.unboundedPreceding, -1))
     before = running if prior is None else F.greatest(running, prior)
-    return per.select(BATCH, ORDER, "_batch_max", before.alias("_before"))
+    seq = F.row_number().over(order).cast("long")
+    if first_seq is not None:
+        seq = seq + F.coalesce(first_seq, F.lit(0)).cast("long")
+    return per.select(BATCH, ORDER, "_batch_max", before.alias("_before"), seq.alias(SEQ))
 
 
-def kept_rows(rows: DataFrame, cursor: str, prior: Column | None = None) -> DataFrame:
-    """Rows whose cursor value is strictly after the cursor in force for their batch."""
-    cur = batch_cursors(rows, cursor, prior).select(BATCH, "_before")
+def kept_rows(rows: DataFrame, cursor: str, prior: Column | None = None, first_seq: Column | None = None) -> DataFrame:
+    """Rows whose cursor value is strictly after the cursor in force for their batch, with the batch's ``_seq``."""
+    cur = batch_cursors(rows, cursor, prior, first_seq).select(BATCH, "_before", SEQ)
     joined = rows.join(cur, BATCH)
     keep = F.col(cursor).isNotNull() & (F.col("_before").isNull() | (F.col(cursor) > F.col("_before")))
     return joined.withColumn("_kept", keep).drop("_before")
 
 
 def resolve(segments: DataFrame, key: str) -> DataFrame:
-    """Final rows: per non-NULL key, only the rows of the latest batch holding it; NULL keys always stay."""
-    latest = segments.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(ORDER, BATCH)).alias("_l")) \
-        .select(key, F.col(f"_l.{ORDER}").alias(ORDER), F.col(f"_l.{BATCH}").alias(BATCH))
-    keyed = segments.join(latest, [key, ORDER, BATCH], "left_semi")
+    """Final rows: per non-NULL key, only the rows of the latest loaded batch holding it; NULL keys always stay.
+
+    The latest batch per key is a hash aggregate on the numeric load sequence
+    (combined map-side, so a hot key costs one row per task), and the semi-join
+    on (key, sequence) spreads a hot key's rows over its batches.
+    """
+    latest = segments.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(SEQ).alias(SEQ))
+    keyed = segments.join(latest, [key, SEQ], "left_semi")
     return keyed.unionByName(segments.where(F.col(key).isNull()))
 
 
@@ -124,18 +139,19 @@ class HistoryTable:
         Returns the number of batches committed by this call.
         """
         manifest = self.manifest()
-        prior = None
+        prior = first_seq = None
         if manifest is not None:
             rows = rows.join(manifest.select(BATCH).distinct(), BATCH, "left_anti")
             prior = manifest.select(F.max("batch_max")).scalar()
+            first_seq = manifest.select(F.max(SEQ)).scalar()
         load_id = uuid.uuid4().hex
-        kept = kept_rows(rows, self.cursor, prior).where("_kept").drop("_kept")
+        kept = kept_rows(rows, self.cursor, prior, first_seq).where("_kept").drop("_kept")
         stamped = stamp_rows(kept, now).withColumn(LOAD, F.lit(load_id))
         stamped.write.mode("overwrite").parquet(f"{self.segments_path}/{load_id}")
         written = self.spark.read.parquet(f"{self.segments_path}/{load_id}")
         counts = written.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows"))
-        commit = batch_cursors(rows, self.cursor, prior).join(counts, BATCH, "left").select(
-            BATCH, ORDER, F.col("_batch_max").alias("batch_max"), F.col("_before").alias("cursor_before"),
+        commit = batch_cursors(rows, self.cursor, prior, first_seq).join(counts, BATCH, "left").select(
+            BATCH, ORDER, SEQ, F.col("_batch_max").alias("batch_max"), F.col("_before").alias("cursor_before"),
             F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), F.lit(load_id).alias(LOAD),
             (F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()).alias("loaded_at"),
         )
