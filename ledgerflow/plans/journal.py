@@ -97,7 +97,9 @@ def export_journal(spark: SparkSession, journal: DataFrame, folder: str, stem: s
         return {k: f.result() for k, f in futures.items()}
 
 
-EXPORT_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+# The export writes every value as quoted text (NULL as ""), so reading it back must
+# give text too: no value may be taken for NULL.
+EXPORT_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\u0000",
                        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 
 

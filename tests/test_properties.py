@@ -183,3 +183,24 @@ def test_vat_by_month_is_the_vat_part_of_the_trial_balance(spark, tables):
     vat = support.spark_rows(journal.vat_by_month(spark, tables))
     balances = journal.account_balances(spark, tables).where(F.col("account").isin(*journal.VAT_ACCOUNTS))
     assert vat == support.spark_rows(balances)
+
+
+def test_consolidation_equals_distinct_legs_with_smallest_leg_no(spark, tables):
+    feeds = journal.feed_legs(spark, tables)
+    best = {}
+    for feed in feeds:
+        for r in feed.collect():
+            key = (r.series, r.voucher_no, r.date, r.account, r.dimension, r.amount, r.memo, r.source)
+            best[key] = min(best.get(key, r.leg_no), r.leg_no)
+    want = Counter(support.norm((k[0], k[1], v, k[2], k[3], k[4], k[5], k[6], k[7])) for k, v in best.items())
+    got = support.spark_rows(J.consolidate(feeds))
+    assert got == want, support.diff(got, want)
+
+
+def test_exported_csv_reads_back_in_journal_order(spark, tables):
+    rows = journal.export_journal_csv(spark, tables).collect()
+    stored = journal.build_journal(spark, tables)
+    expected = J.export_text(J.clean_for_export(J.present(stored)))
+    assert Counter(tuple(r) for r in rows) == Counter(tuple(r) for r in expected.collect())
+    keys = [(r["tositelaji"], int(r["Tosite"].rsplit("-", 1)[1]), r["Nro"] or "￿") for r in rows]
+    assert keys == sorted(keys)
