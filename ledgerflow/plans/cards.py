@@ -52,6 +52,29 @@ def post_card_charges(spark: SparkSession, tables_dir: str, out_root: str | None
     return publish(card_legs(spark, tables_dir), new_folder(spark, "card_legs", out_root))
 
 
+def card_reconciliation(spark: SparkSession, tables_dir: str, holder: str = DEFAULT_HOLDER,
+                        keywords: list[str] | None = None) -> DataFrame:
+    """Per month, the holder's charges split by what became of them, with counts and amounts.
+
+    ``booked as cash``: a cash receipt marked as a card purchase already holds
+    it; ``posted``: it carries a merchant keyword and became a card voucher;
+    ``no keyword``: neither, so it is in no journal.
+    """
+    charges = charges_for_cardholder(spark, tables_dir, holder)
+    booked = booked_cash_legs(spark, tables_dir).where(F.upper(F.col("memo")).startswith("AMEX:")).select(
+        F.col("date").alias("charge_date"), "amount").distinct().withColumn("_booked", F.lit(True))
+    kws = list(dict.fromkeys(keywords or DEFAULT_KEYWORDS))
+    has_keyword = F.lit(False)
+    for k in kws:
+        has_keyword = has_keyword | F.col("description").contains(F.lit(k))
+    state = (F.when(F.col("_booked"), F.lit("booked as cash"))
+             .when(F.coalesce(has_keyword, F.lit(False)), F.lit("posted"))
+             .otherwise(F.lit("no keyword")))
+    flagged = charges.join(booked, ["charge_date", "amount"], "left")
+    return flagged.groupBy(F.trunc("charge_date", "month").alias("month"), state.alias("state")).agg(
+        F.count(F.lit(1)).alias("charges"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
+
+
 def latest_card_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows of the most recently exported file (ties to the greatest name); empty is an error."""
     raw = read_table(spark, tables_dir, "card_charges")
@@ -135,6 +158,15 @@ UNION ALL
 SELECT voucher_no, 2, charge_date, '2940', NULL, -amount, description, ref, keyword FROM posted
 """
 
+CARD_RECONCILIATION_SQL = CARD_CHARGES_SQL + """
+SELECT date_trunc('month', c.charge_date)::DATE AS month,
+       CASE WHEN EXISTS (SELECT 1 FROM booked b WHERE b.date = c.charge_date AND b.amount = c.amount) THEN 'booked as cash'
+            WHEN EXISTS (SELECT 1 FROM keywords k WHERE contains(c.description, k.keyword)) THEN 'posted'
+            ELSE 'no keyword' END AS state,
+       count(*) AS charges, CAST(sum(c.amount) AS DECIMAL(28,2)) AS amount
+FROM charges c GROUP BY ALL
+"""
+
 LATEST_CARD_EXPORT_SQL = """
 SELECT * FROM card_charges
 WHERE export_file = (SELECT arg_max(export_file, (exported_at, export_file)) FROM card_charges)
