@@ -76,6 +76,16 @@ def _export_rows(journal: DataFrame) -> DataFrame:
     return J.export_text(J.clean_for_export(J.present(J.order_journal(journal))))
 
 
+def series_file_order() -> list:
+    """Journal order inside one series file, from the exported text: numeric
+    voucher number, then account with the empty (missing) account last."""
+    return [
+        F.substring_index(F.col("Tosite"), "-", -1).cast("long").asc(),
+        (F.col("Nro") == "").asc(),
+        F.col("Nro").asc(),
+    ]
+
+
 def export_journal(spark: SparkSession, journal: DataFrame, folder: str, stem: str = "journal") -> dict:
     """All exports of one stored journal: the whole CSV, one CSV per series, and a plain dump."""
     text = _export_rows(journal)
@@ -85,7 +95,7 @@ def export_journal(spark: SparkSession, journal: DataFrame, folder: str, stem: s
         return rename_single_part(spark, f"{folder}/_whole", f"{folder}/{stem}.csv")
 
     def by_series() -> list:
-        return write_csv_by_series(text, folder, stem)
+        return write_csv_by_series(text, folder, stem, order_by=series_file_order())
 
     def plain() -> str:
         J.present(journal).write.mode("overwrite").option("header", "true").csv(f"{folder}/plain")
@@ -117,7 +127,7 @@ def export_journal_by_series(spark: SparkSession, tables_dir: str, out_root: str
     """One CSV per series; returns series, file name and the data rows of each file."""
     folder = new_folder(spark, "journal_series_export", out_root)
     journal = build_journal(spark, tables_dir, out_root)
-    written = write_csv_by_series(_export_rows(journal), folder, stem)
+    written = write_csv_by_series(_export_rows(journal), folder, stem, order_by=series_file_order())
     header_types = ", ".join(f"`{h}` STRING" for _, h in J.EXPORT_HEADER)
     counts = (spark.read.options(**EXPORT_READ_OPTIONS).schema(header_types).csv(f"{folder}/{stem}_*.csv")
               .select(F.substring_index(F.input_file_name(), "/", -1).alias("file_name"))

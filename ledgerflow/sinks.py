@@ -75,18 +75,19 @@ def rename_single_part(spark: SparkSession, folder: str, target: str, suffix: st
     return target
 
 
-def write_csv_by_series(text: DataFrame, folder: str, stem: str, series_column: str = "tositelaji") -> list[tuple[str, str]]:
+def write_csv_by_series(text: DataFrame, folder: str, stem: str, series_column: str = "tositelaji",
+                        order_by: list | None = None) -> list[tuple[str, str]]:
     """One CSV per series named ``<stem>_<series>.csv``; the series column stays in the file.
 
     One pass of ``partitionBy`` over a copy of the series column writes every
-    series; each series is gathered into one task so that it becomes one file.
-    Returns (series, file path) pairs.
+    series; each series is gathered into one task so that it becomes one file,
+    and its rows are sorted there by ``order_by``. Returns (series, file path) pairs.
     """
     spark = text.sparkSession
     staging = f"{folder}/_by_series"
     part_col = "_series_copy"
     copy = text.withColumn(part_col, F.col(series_column))
-    (copy.repartition(part_col).sortWithinPartitions(part_col)
+    (copy.repartition(part_col).sortWithinPartitions(part_col, *(order_by or []))
      .write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(part_col).csv(staging))
     written = []
     root, fs = _fs(spark, staging)

@@ -177,6 +177,13 @@ def test_presented_journal_laws_and_export_files(spark, tables):
     lines = sum(1 for _ in open(paths["whole"], encoding="utf-8")) - 1
     series_lines = sum(sum(1 for _ in open(p, encoding="utf-8")) - 1 for _, p in paths["by_series"])
     assert lines == series_lines == stored.count()
+    import csv
+    for series, path in paths["by_series"]:
+        with open(path, encoding="utf-8", newline="") as fh:
+            rows = list(csv.DictReader(fh))
+        assert {r["tositelaji"] for r in rows} == {series}
+        keys = [(int(r["Tosite"].rsplit("-", 1)[1]), r["Nro"] == "", r["Nro"]) for r in rows]
+        assert keys == sorted(keys)
 
 
 def test_vat_by_month_is_the_vat_part_of_the_trial_balance(spark, tables):
