@@ -15,7 +15,7 @@ from ledgerflow.functions.text import (
     unicode_regex,
 )
 from ledgerflow.functions.dates import parse_entry_date, parse_dotted_timestamp, year_bounds, format_date, month_start
-from ledgerflow.functions.money import money, signed_amount, minor_to_major, debit_part, credit_part, MONEY
+from ledgerflow.functions.money import as_money, signed_amount, minor_to_major, debit_part, credit_part, MONEY
 from ledgerflow.functions.keys import surrogate_key, md5_key, field_or_default, seeded_fraction
 
 __all__ = [
@@ -32,7 +32,7 @@ __all__ = [
     "year_bounds",
     "format_date",
     "month_start",
-    "money",
+    "as_money",
     "signed_amount",
     "minor_to_major",
     "debit_part",

@@ -13,7 +13,7 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def money(x) -> Column:
+def as_money(x) -> Column:
     """Cast to the ledger's money type."""
     return _col(x).cast(MONEY)
 

@@ -66,12 +66,10 @@ def rename_single_part(spark: SparkSession, folder: str, target: str, suffix: st
     parts = _part_files(spark, folder, suffix)
     if len(parts) != 1:
         raise ValueError(f"expected one part file in {folder}, found {len(parts)}")
-    jvm = spark.sparkContext._jvm
     dest, fs = _fs(spark, target)
     if fs.exists(dest):
         fs.delete(dest, False)
     fs.rename(parts[0], dest)
-    del jvm
     return target
 
 
