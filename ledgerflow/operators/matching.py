@@ -77,15 +77,25 @@ def tag_rule_hits(lines: DataFrame, rules: DataFrame, hits: str = "hits") -> Dat
     return lines.withColumn(hits, F.expr(_guarded(found)))
 
 
-def tag_best_hits(lines: DataFrame, rules: DataFrame, best: str = "best") -> DataFrame:
+def tag_best_hits(lines: DataFrame, rules: DataFrame, best: str = "best", per: str = "target") -> DataFrame:
     """Add the surviving match of each target: a regex rule before a LIKE rule, then the lowest id.
 
     The preference order is known before the job runs, so each target's
     survivor is the first of its rules, in that order, whose test passes: one
-    ``coalesce`` per target, and every rule is tested once per line.
+    ``coalesce`` per target, and every rule is tested once per line. With
+    ``per="row"`` a line keeps one match only, the matching rule with the
+    lowest id, so it is never posted twice.
     """
     rows = _rule_rows(rules)
     by_target: dict[str, list] = {}
+    if per == "row":
+        ordered = sorted(rows, key=lambda r: int(r["id"]))
+        tests = [f"CASE WHEN {_rule_test_sql(r['template'], bool(r['similar_vs_like']))} THEN {_hit_sql(r)} END"
+                 for r in ordered]
+        found = f"array_compact(array(coalesce({', '.join(tests)})))" if tests else _EMPTY
+        return lines.withColumn(best, F.expr(_guarded(found)))
+    if per != "target":
+        raise ValueError("per must be 'target' or 'row'")
     for r in rows:
         by_target.setdefault(str(r["kdi"]), []).append(r)
     picks = []

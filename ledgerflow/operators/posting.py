@@ -215,18 +215,24 @@ def assign_invoice_accounts(
     return out.distinct()
 
 
-def post_invoices(assigned: DataFrame) -> DataFrame:
+def post_invoices(assigned: DataFrame, amount_is_gross: bool = False) -> DataFrame:
     """Expense ``+amount``, VAT ``+vat`` (even 0), payables ``-(amount + vat)``;
-    the dimension, memo and date on all three legs."""
+    the dimension, memo and date on all three legs.
+
+    Templates that capture the total including VAT set ``amount_is_gross``:
+    the expense is then ``amount - vat`` and the payables ``-amount``.
+    """
     numbered = number_rows(assigned, [
         F.col("date").asc_nulls_last(), F.col("amount").desc(), F.col("file_name").asc(),
         F.col("account").asc(), F.col("dimension").asc(), F.col("vat").asc(), F.col("memo").asc(),
     ])
     dim = F.col("dimension")
+    amount, vat = F.col("amount"), F.col("vat")
+    expense, payable = (amount - vat, -amount) if amount_is_gross else (amount, -(amount + vat))
     legs = [
-        leg(1, F.col("account"), F.col("amount"), dim),
-        leg(2, VAT_ACCOUNT, F.col("vat"), dim),
-        leg(3, PAYABLES_ACCOUNT, -(F.col("amount") + F.col("vat")), dim),
+        leg(1, F.col("account"), expense, dim),
+        leg(2, VAT_ACCOUNT, vat, dim),
+        leg(3, PAYABLES_ACCOUNT, payable, dim),
     ]
     out = numbered.select("voucher_no", "date", "memo", "file_name", F.inline(F.array(*legs)))
     return out.select("voucher_no", "leg_no", "date", "account", "dimension", "amount", "memo", "file_name")

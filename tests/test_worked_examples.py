@@ -259,3 +259,17 @@ def test_join_form_gives_the_same_matches(spark, monkeypatch):
     joined = {n: support.spark_rows(f(spark, tables)) for n, f in
               [("m", bank.match_bank_rules), ("b", bank.best_bank_match), ("q", bank.bank_review_queue)]}
     assert compiled == joined
+
+
+def test_per_row_matching_keeps_the_lowest_rule(spark):
+    lines, rules, _, _ = bank_example(spark)
+    kept = {r.rownum: [h.rule_id for h in r.best] for r in M.tag_best_hits(lines, rules, per="row").collect()}
+    assert kept == {1: [1], 2: [3], 3: [4], 4: [1], 5: [], 6: [1]}
+
+
+def test_gross_invoice_amounts(spark):
+    inv = spark.createDataFrame([("a.pdf", "Example Oyj", "12", D(2024, 5, 1), Dec("124.00"), Dec("24.00"), None)],
+                                "file_name string, issuer string, invoice_number string, date date, amount decimal(18,2), "
+                                "amount_vat decimal(18,2), product string")
+    legs = P.post_invoices(P.assign_invoice_accounts(inv, []), amount_is_gross=True).collect()
+    assert sorted((r.leg_no, r.amount) for r in legs) == [(1, Dec("100.00")), (2, Dec("24.00")), (3, Dec("-124.00"))]
