@@ -72,8 +72,11 @@ def clean_for_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.clean_for_export(present_journal(spark, tables_dir))
 
 
-def _export_rows(journal: DataFrame) -> DataFrame:
-    return J.export_text(J.clean_for_export(J.present(J.order_journal(journal))))
+def _export_rows(journal: DataFrame, ordered: bool = True) -> DataFrame:
+    """Export text of the journal; ``ordered`` sorts it into journal order first
+    (files split by series sort within each series instead)."""
+    rows = J.order_journal(journal) if ordered else journal
+    return J.export_text(J.clean_for_export(J.present(rows)))
 
 
 def series_file_order() -> list:
@@ -95,7 +98,7 @@ def export_journal(spark: SparkSession, journal: DataFrame, folder: str, stem: s
         return rename_single_part(spark, f"{folder}/_whole", f"{folder}/{stem}.csv")
 
     def by_series() -> list:
-        return write_csv_by_series(text, folder, stem, order_by=series_file_order())
+        return write_csv_by_series(_export_rows(journal, ordered=False), folder, stem, order_by=series_file_order())
 
     def plain() -> str:
         J.present(journal).write.mode("overwrite").option("header", "true").csv(f"{folder}/plain")
@@ -127,7 +130,7 @@ def export_journal_by_series(spark: SparkSession, tables_dir: str, out_root: str
     """One CSV per series; returns series, file name and the data rows of each file."""
     folder = new_folder(spark, "journal_series_export", out_root)
     journal = build_journal(spark, tables_dir, out_root)
-    written = write_csv_by_series(_export_rows(journal), folder, stem, order_by=series_file_order())
+    written = write_csv_by_series(_export_rows(journal, ordered=False), folder, stem, order_by=series_file_order())
     header_types = ", ".join(f"`{h}` STRING" for _, h in J.EXPORT_HEADER)
     counts = (spark.read.options(**EXPORT_READ_OPTIONS).schema(header_types).csv(f"{folder}/{stem}_*.csv")
               .select(F.substring_index(F.input_file_name(), "/", -1).alias("file_name"))
