@@ -50,8 +50,24 @@ def _hit_sql(rule) -> str:
             f"'is_regex', {'true' if is_regex else 'false'}, 'dim1', {sql_string(rule['dim1'])})")
 
 
+def validate_patterns(spark, rows) -> None:
+    """Compile every regex rule with the engine that will run it; a bad pattern stops
+    the job here, naming its rule, instead of failing inside a task."""
+    pattern = spark.sparkContext._jvm.java.util.regex.Pattern
+    bad = []
+    for r in rows:
+        if r["similar_vs_like"] and r["template"] is not None:
+            try:
+                pattern.compile(SEARCH_FLAGS + r["template"])
+            except Exception as exc:
+                bad.append(f"rule {r['id']}: {str(exc).splitlines()[0][:120]}")
+    if bad:
+        raise ValueError("invalid regex in match rules: " + "; ".join(bad))
+
+
 def _rule_rows(rules: DataFrame) -> list:
     rows = collect_small(rules.select("id", "kdi", "template", "similar_vs_like", "dim1"), LITERAL_RULE_LIMIT, "match rules")
+    validate_patterns(rules.sparkSession, rows)
     return [r for r in rows if r["template"] is not None]
 
 

@@ -273,3 +273,13 @@ def test_gross_invoice_amounts(spark):
                                 "amount_vat decimal(18,2), product string")
     legs = P.post_invoices(P.assign_invoice_accounts(inv, []), amount_is_gross=True).collect()
     assert sorted((r.leg_no, r.amount) for r in legs) == [(1, Dec("100.00")), (2, Dec("24.00")), (3, Dec("-124.00"))]
+
+
+def test_invalid_regex_rule_is_reported_by_id(spark):
+    import pytest
+
+    lines, rules, _, _ = bank_example(spark)
+    # A made-up broken pattern.
+    broken = rules.union(spark.createDataFrame([(9, "1", "([unclosed", True, None)], RULE_SCHEMA))
+    with pytest.raises(ValueError, match="rule 9"):
+        M.tag_rule_hits(lines, broken)
