@@ -154,6 +154,7 @@ class HistoryTable:
             BATCH, ORDER, SEQ, F.col("_batch_max").alias("batch_max"), F.col("_before").alias("cursor_before"),
             F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), F.lit(load_id).alias(LOAD),
             (F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()).alias("loaded_at"),
+            F.lit(0).cast("long").alias("generation"),
         )
         # One row per export of this load: metadata, so it is collected and written as one small file.
         entries = commit.collect()
@@ -161,11 +162,44 @@ class HistoryTable:
             self.spark.createDataFrame(entries, commit.schema).coalesce(1).write.mode("append").parquet(self.manifest_path)
         return len(entries)
 
+    def _live(self, manifest: DataFrame) -> DataFrame:
+        """Per committed batch, the load that holds its rows now (the latest generation)."""
+        return manifest.groupBy(BATCH).agg(F.max_by(LOAD, "generation").alias(LOAD))
+
     def read(self) -> DataFrame | None:
-        """The current history: committed segment rows, deletions resolved."""
+        """The current history: committed segment rows, deletions resolved.
+
+        Only the folders of live loads are read (their ids are manifest
+        metadata), so folders replaced by a compaction cost nothing.
+        """
         manifest = self.manifest()
         if manifest is None:
             return None
-        segs = self.spark.read.parquet(f"{self.segments_path}/*").join(
-            manifest.select(BATCH, LOAD).distinct(), [BATCH, LOAD], "left_semi").drop(LOAD)
+        live = self._live(manifest)
+        loads = [r[0] for r in live.select(LOAD).distinct().collect()]
+        paths = [f"{self.segments_path}/{load}" for load in loads]
+        segs = self.spark.read.parquet(*paths).join(live, [BATCH, LOAD], "left_semi").drop(LOAD)
         return segs if self.key is None else resolve(segs, self.key)
+
+    def compact(self) -> int:
+        """Rewrite the current history as one segment and commit it for every batch.
+
+        The new segment is written first; appending manifest rows of a higher
+        generation is the commit, so a compaction that dies half-way changes
+        nothing. Returns the number of batches moved to the new segment.
+        """
+        manifest = self.manifest()
+        if manifest is None:
+            return 0
+        current = self.read()
+        compact_id = "compact-" + uuid.uuid4().hex
+        current.withColumn(LOAD, F.lit(compact_id)).write.mode("overwrite").parquet(f"{self.segments_path}/{compact_id}")
+        generation = manifest.select(F.max("generation")).first()[0] + 1
+        latest = manifest.groupBy(BATCH).agg(F.max_by(F.struct(*[c for c in manifest.columns if c != BATCH]),
+                                                      "generation").alias("m"))
+        moved = latest.select(BATCH, "m.*").withColumn(LOAD, F.lit(compact_id)) \
+            .withColumn("generation", F.lit(generation).cast("long")).select(*manifest.columns)
+        entries = moved.collect()
+        if entries:
+            self.spark.createDataFrame(entries, manifest.schema).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        return len(entries)

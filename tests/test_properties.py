@@ -72,6 +72,22 @@ def test_set_based_replay_equals_sequential_loads(spark, batches):
     assert got == Counter((r["ref"], r["date"], r["b"], r["n"]) for r in seq)
 
 
+def test_compaction_keeps_the_history_and_later_loads(spark):
+    tables = support.tables_dir("sf0.001")
+    rows = bank._history_rows(spark, tables)
+    files = sorted(r[0] for r in rows.select("statement_file").distinct().collect())
+    table = inc.HistoryTable(spark, _scratch(), key="ref", cursor="date")
+    table.load(rows.where(F.col("statement_file").isin(files[: len(files) // 2])))
+    before = support.spark_rows(table.read().drop(inc.SEQ))
+    assert table.compact() == len(files) // 2
+    assert support.spark_rows(table.read().drop(inc.SEQ)) == before
+    table.load(rows)
+    once = inc.HistoryTable(spark, _scratch(), key="ref", cursor="date")
+    once.load(rows)
+    cols = ["statement_file", "rownum", "date", "date2", "amount", "ref", "status"]
+    assert support.spark_rows(table.read().select(*cols)) == support.spark_rows(once.read().select(*cols))
+
+
 def test_history_reload_and_restart_change_nothing(spark):
     tables = support.tables_dir("sf0.001")
     once = support.spark_rows(bank.load_bank_history(spark, tables, _scratch()))
