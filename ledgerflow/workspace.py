@@ -36,6 +36,17 @@ def new_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
     return f"{shared_root(spark, root)}/ledgerflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, job: str, root: str | None = None) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read back, which cuts its lineage.
+
+    The result's ``inputFiles`` stay readable by every executor, so a lost executor costs a re-read only.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, job, root)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
     """One input table, stored as ``<tables_dir>/<name>.parquet``.
 
