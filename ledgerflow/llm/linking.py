@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,8 +136,8 @@ def components(links: DataFrame, job: str) -> DataFrame:
         around = Window.partitionBy("node")
         return edges.withColumn("least", F.least(F.col(node), F.min("next").over(around)))
 
-    edges = links.where("low_node != high_node").select(
-        F.greatest("low_node", "high_node").alias("node"), F.least("low_node", "high_node").alias("next")).distinct()
+    edges = store(links.where("low_node != high_node").select(
+        F.greatest("low_node", "high_node").alias("node"), F.least("low_node", "high_node").alias("next")).distinct(), f"{job}-links")
     before = None
     while True:
         both = edges.union(edges.select(F.col("next").alias("node"), F.col("node").alias("next")))
@@ -159,23 +160,30 @@ class IdFilter:
     """
 
     def __init__(self, ids: DataFrame, column: str):
-        slot = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-        words = ids.select(slot.alias("slot")).selectExpr(
+        words = ids.select(F.pmod(column, F.lit(FILTER_BITS)).alias("slot")).selectExpr(
             "int(shiftright(slot, 6)) AS word", "shiftleft(1L, int(slot & 63)) AS bit")
-        rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+        rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).where("word IS NOT NULL").toArrow()
         bits = np.zeros(FILTER_BITS // 64, np.int64)
         bits[rows["word"].to_numpy()] = rows["bits"].to_numpy()
         self._bits = ids.sparkSession.sparkContext.broadcast(bits)
 
-    def may_hold(self, column: str) -> Column:
+    def hold(self, ids: np.ndarray) -> np.ndarray:
         """True for every id of the set, and by chance for few others."""
-        bits = self._bits
+        slot = ids & (FILTER_BITS - 1)
+        return (self._bits.value[slot >> 6] >> (slot & 63)) & 1 == 1
+
+    def may_hold(self, column: str) -> Column:
+        """``hold`` for a column of 64-bit ids; false for NULL."""
+        hold = self.hold
 
         @F.pandas_udf("boolean")
-        def held(slot):
-            import pandas as pd
+        def held(ids: pd.Series) -> pd.Series:
+            return pd.Series(hold(ids.to_numpy()))
+
+        return F.col(column).isNotNull() & held(F.coalesce(column, F.lit(0)))
 
-            s = slot.to_numpy()
-            return pd.Series((bits.value[s >> 6] >> (s & 63)) & 1 == 1)
 
-        return held(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+def left_join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined with ``few`` on a 64-bit id, shuffling only rows whose id ``few`` may hold."""
+    held = IdFilter(few, key).may_hold(key)
+    return rows.where(held).join(few, key, "left").unionByName(rows.where(~held), allowMissingColumns=True)

@@ -77,30 +77,42 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], kind)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a block, and for each text where its words begin (one more entry than texts).
-
-    Words are runs of anything but spaces and the control characters 0x09 to 0x0D. A null text has no words.
-    """
+def encoded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a block, and where each text begins (one more entry than texts). A null text is empty."""
     texts = texts.fill_null("")
     bounds = _offsets(texts)
-    data = texts.buffers()[2]
+    data = texts.buffers()[2] if len(texts) else None
     if data is None or bounds[0] == bounds[-1]:
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    codes = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]]
-    bounds = bounds - bounds[0]
-    if lower:
-        codes = _LOWER[codes]
+        return np.zeros(0, np.uint8), np.zeros(len(bounds), np.int64)
+    return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
+def word_spans(codes: np.ndarray, bounds: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes that are no separators; the end of a text ends a run."""
     inside = np.zeros(len(codes) + 2, bool)
-    inside[1:-1] = ~_SPACE[codes]
+    inside[1:-1] = ~separators[codes]
     first = inside[1:-1] & ~inside[:-2]
     last = inside[1:-1] & ~inside[2:]
-    edges = bounds[1:-1]  # a text ends a word even if the next begins with one
+    edges = bounds[1:-1]
     edges = edges[(edges > 0) & (edges < len(codes))]
     first[edges] = inside[1:-1][edges]
     last[edges - 1] = inside[1:-1][edges - 1]
-    start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return Substrings(codes).hash(start, end), np.searchsorted(start, bounds)
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def lowered(codes: np.ndarray) -> np.ndarray:
+    """ASCII capitals as small letters."""
+    return _LOWER[codes]
+
+
+def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a block, and for each text where its words begin (one more entry than texts).
+
+    Words are runs of anything but spaces and the control characters 0x09 to 0x0D. A null text has no words.
+    """
+    codes, bounds = encoded(texts)
+    start, end = word_spans(codes, bounds)
+    return Substrings(lowered(codes) if lower else codes).hash(start, end), np.searchsorted(start, bounds)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
