@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.text_hash import blocks
 
 GROUP = 1_000
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 800_000
 
 
 def spread_evenly(sizes: np.ndarray, windows: int) -> np.ndarray:
@@ -71,7 +73,9 @@ def fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
 class ChunkTokenizer:
     """Token ids of whole texts from cached ids of their chunks between spaces.
 
-    The vocabulary's words never span white space, so a text's ids are those of its chunks in order.
+    The vocabulary's words never span white space, so a text's ids are those of its chunks in order. It has small
+    letters only, so texts are lower-cased first, except where that depends on the neighbours (a final sigma) or could
+    make a special token. A word and the stop or comma after it are separate words of the vocabulary.
     """
 
     def __init__(self, definition: str):
@@ -80,17 +84,44 @@ class ChunkTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {"": b""}
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._learn([".", ","])
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode new chunks; those of letters only many at a time, as each ends with its only word-end token."""
+        words = [c for c in chunks if c.isalpha()]
+        groups = [words[i:i + 200] for i in range(0, len(words), 200)]
+        others = [c for c in chunks if not c.isalpha()]
+        for group, found in zip(groups, self._tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist()
+            if len(ends) != len(group):
+                others += group
+                continue
+            data = ids.tobytes()
+            self._known.update(zip(group, (data[a:b] for a, b in zip([0, *ends], ends))))
+        for chunk, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self._known[chunk] = array("I", found.ids).tobytes()
+
+    def _missing(self, chunks: list[list[str]]) -> tuple[list[str], list[str]]:
+        """Chunks to encode, and words with a stop or comma after them, which follow from those."""
+        missing = set().union(*chunks) - self._known.keys()
+        closed = [c for c in missing if c[-1] in ".," and c[:-1].isalpha()]
+        return list(missing.difference(closed).union(c[:-1] for c in closed) - self._known.keys()), closed
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        chunks = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        missing = set().union(*chunks) - self._known.keys()
-        if len(self._known) + len(missing) > CACHED_CHUNKS:
-            self._known = {"": b""}
-            missing = set().union(*chunks) - {""}
-        missing = list(missing)
-        for chunk, found in zip(missing, self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self._known[chunk] = np.array(found.ids, "<u4").tobytes()
+        chunks = [(t if "\u03a3" in t or "<|" in t else t.lower()).replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+                  for t in texts]
+        words, closed = self._missing(chunks)
+        if len(self._known) + len(words) + len(closed) > CACHED_CHUNKS:
+            self._known = dict(islice(self._known.items(), CACHED_CHUNKS // 2))  # frequent words were met first
+            words, closed = self._missing(chunks)
+        self._learn(words)
+        for c in closed:
+            self._known[c] = self._known[c[:-1]] + self._known[c[-1]]
         return [b"".join(map(self._known.__getitem__, c)) for c in chunks]
 
 
