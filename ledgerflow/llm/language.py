@@ -68,32 +68,44 @@ class LanguageModel:
             own = seen[lengths == length]
             self.scores[lengths == length] = np.log((own + 0.5) / (own.sum(axis=0) + 1))
         self._known: dict[str, int] = {}
-        self._rows: list[np.ndarray] = []
+        self._table = np.zeros((0, len(column)), np.float32)
 
-    def word(self, word: str) -> np.ndarray:
+    def _rows(self, word: str) -> tuple[list[int], int]:
+        """Rows of the word, else of its known n-grams of the longest length that has any; and the steps given up."""
         if (row := self.row.get((0, word))) is not None:
-            return self.scores[row]
+            return [row], 0
         for length in range(LONGEST_GRAM, 0, -1):
             found = [r for g in grams(word, length) if (r := self.row.get((length, g))) is not None]
             if found:
-                return self.scores[found].mean(axis=0) + np.float32(BACKOFF * (LONGEST_GRAM + 1 - length))
-        return np.zeros(len(self.languages), np.float32)
+                return found, LONGEST_GRAM + 1 - length
+        return [], 0
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep the scores of new words: the mean of their rows, less the penalty; nothing known says nothing."""
+        if len(self._known) + len(words) > len(self._table):
+            self._table = np.resize(self._table, (max(2 * len(self._table), len(self._known) + len(words), 1024), self.scores.shape[1]))
+        rows, steps = zip(*map(self._rows, words))
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        held = np.flatnonzero(sizes)
+        scores = np.zeros((len(words), self.scores.shape[1]), np.float32)
+        if len(held):
+            flat = np.fromiter((r for own in rows for r in own), np.int64, int(sizes.sum()))
+            sums = np.add.reduceat(self.scores[flat], (np.cumsum(sizes) - sizes)[held], axis=0)
+            scores[held] = sums / sizes[held, None] + BACKOFF * np.array(steps)[held, None]
+        first = len(self._known)
+        self._table[first:first + len(words)] = scores
+        self._known.update(zip(words, range(first, first + len(words))))
 
     def classify(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; undetermined without letters or without a learned language."""
         words = WORD.findall((text or "").lower())
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        counts = Counter(words)
         if len(self._known) > CACHED_WORDS:
-            self._known, self._rows = {}, []
-        at = []
-        for w in counts:
-            if (i := self._known.get(w)) is None:
-                i = self._known[w] = len(self._rows)
-                self._rows.append(self.word(w))
-            at.append(i)
-        total = np.fromiter(counts.values(), np.float64) @ np.stack([self._rows[i] for i in at])
+            self._known = {}
+        if new := list(set(words) - self._known.keys()):
+            self._learn(new)
+        total = self._table[[self._known[w] for w in words]].sum(axis=0, dtype=np.float64)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())
 
