@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,5 +46,5 @@ def month_start(d) -> Column:
 
 
 def lenient_date_format(fmt: str) -> str:
-    """A parse pattern in which day and month accept one or two digits."""
-    return fmt.replace("dd", "d").replace("MM", "M")
+    """A parse pattern in which day and month numbers accept one or two digits; month names (``MMM``) stay."""
+    return re.sub(r"(?<!d)dd(?!d)", "d", re.sub(r"(?<!M)MM(?!M)", "M", fmt))

@@ -108,13 +108,14 @@ def stamp_rows(df: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
 
 
 class HistoryTable:
-    """An append-only stored history with a manifest of committed batches.
+    """An append-only stored history with a manifest of committed loads.
 
     Each call to ``load`` writes its kept rows to a folder of its own and then
-    appends one manifest row per batch (batch, order, cursor values, rows, load
-    id). Readers take only segment rows whose (batch, load id) the manifest
-    lists, so a load that died before its commit is ignored and its batches
-    load again on restart.
+    appends one manifest row per batch that kept any (batch, order, cursor
+    values, rows, load id). Readers take only the folders of loads the manifest
+    lists, so a load that died before its commit is ignored. What a load keeps
+    depends on the strict cursor alone, never on the batch's name: a repeated
+    load adds nothing, and newer rows of a batch loaded before are added.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str | None, cursor: str):
@@ -133,28 +134,29 @@ class HistoryTable:
             return None
         return self.spark.read.parquet(self.manifest_path)
 
-    def load(self, rows: DataFrame, now: _dt.datetime | None = None) -> int:
-        """Load every batch of ``rows`` (columns ``_batch`` and ``_order``) not yet committed.
-
-        Returns the number of batches committed by this call.
-        """
+    def _position(self) -> tuple[Column | None, Column | None]:
+        """The greatest cursor value and load sequence of the loads committed by now."""
         manifest = self.manifest()
-        prior = first_seq = None
-        if manifest is not None:
-            rows = rows.join(manifest.select(BATCH).distinct(), BATCH, "left_anti")
-            prior = manifest.select(F.max("batch_max")).scalar()
-            first_seq = manifest.select(F.max(SEQ)).scalar()
+        if manifest is None:
+            return None, None
+        return manifest.select(F.max("batch_max")).scalar(), manifest.select(F.max(SEQ)).scalar()
+
+    def flagged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``_kept``: whether loading them now would keep them."""
+        return kept_rows(rows, self.cursor, *self._position())
+
+    def load(self, rows: DataFrame, now: _dt.datetime | None = None) -> int:
+        """Load ``rows`` (with ``_batch`` and ``_order``); returns the number of batches that kept rows."""
+        prior, first_seq = self._position()
         load_id = uuid.uuid4().hex
-        kept = kept_rows(rows, self.cursor, prior, first_seq).where("_kept").drop("_kept")
-        stamped = stamp_rows(kept, now).withColumn(LOAD, F.lit(load_id))
-        stamped.write.mode("overwrite").parquet(f"{self.segments_path}/{load_id}")
+        stamp_rows(kept_rows(rows, self.cursor, prior, first_seq).where("_kept").drop("_kept"), now) \
+            .write.parquet(f"{self.segments_path}/{load_id}")
         written = self.spark.read.parquet(f"{self.segments_path}/{load_id}")
         counts = written.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows"))
-        commit = batch_cursors(rows, self.cursor, prior, first_seq).join(counts, BATCH, "left").select(
+        commit = batch_cursors(rows, self.cursor, prior, first_seq).join(counts, BATCH).select(
             BATCH, ORDER, SEQ, F.col("_batch_max").alias("batch_max"), F.col("_before").alias("cursor_before"),
-            F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), F.lit(load_id).alias(LOAD),
+            F.col("rows").cast("long"), F.lit(load_id).alias(LOAD),
             (F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()).alias("loaded_at"),
-            F.lit(0).cast("long").alias("generation"),
         )
         # One row per export of this load: metadata, so it is collected and written as one small file.
         entries = commit.collect()
@@ -162,44 +164,11 @@ class HistoryTable:
             self.spark.createDataFrame(entries, commit.schema).coalesce(1).write.mode("append").parquet(self.manifest_path)
         return len(entries)
 
-    def _live(self, manifest: DataFrame) -> DataFrame:
-        """Per committed batch, the load that holds its rows now (the latest generation)."""
-        return manifest.groupBy(BATCH).agg(F.max_by(LOAD, "generation").alias(LOAD))
-
     def read(self) -> DataFrame | None:
-        """The current history: committed segment rows, deletions resolved.
-
-        Only the folders of live loads are read (their ids are manifest
-        metadata), so folders replaced by a compaction cost nothing.
-        """
+        """The current history: the rows of committed loads, deletions resolved."""
         manifest = self.manifest()
         if manifest is None:
             return None
-        live = self._live(manifest)
-        loads = [r[0] for r in live.select(LOAD).distinct().collect()]
-        paths = [f"{self.segments_path}/{load}" for load in loads]
-        segs = self.spark.read.parquet(*paths).join(live, [BATCH, LOAD], "left_semi").drop(LOAD)
-        return segs if self.key is None else resolve(segs, self.key)
-
-    def compact(self) -> int:
-        """Rewrite the current history as one segment and commit it for every batch.
-
-        The new segment is written first; appending manifest rows of a higher
-        generation is the commit, so a compaction that dies half-way changes
-        nothing. Returns the number of batches moved to the new segment.
-        """
-        manifest = self.manifest()
-        if manifest is None:
-            return 0
-        current = self.read()
-        compact_id = "compact-" + uuid.uuid4().hex
-        current.withColumn(LOAD, F.lit(compact_id)).write.mode("overwrite").parquet(f"{self.segments_path}/{compact_id}")
-        generation = manifest.select(F.max("generation")).first()[0] + 1
-        latest = manifest.groupBy(BATCH).agg(F.max_by(F.struct(*[c for c in manifest.columns if c != BATCH]),
-                                                      "generation").alias("m"))
-        moved = latest.select(BATCH, "m.*").withColumn(LOAD, F.lit(compact_id)) \
-            .withColumn("generation", F.lit(generation).cast("long")).select(*manifest.columns)
-        entries = moved.collect()
-        if entries:
-            self.spark.createDataFrame(entries, manifest.schema).coalesce(1).write.mode("append").parquet(self.manifest_path)
-        return len(entries)
+        loads = [r[0] for r in manifest.select(LOAD).distinct().collect()]
+        rows = self.spark.read.parquet(*(f"{self.segments_path}/{load}" for load in loads))
+        return rows if self.key is None else resolve(rows, self.key)

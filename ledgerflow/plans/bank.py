@@ -213,8 +213,8 @@ HISTORY_COLUMNS = ["statement_file", "rownum", "date", "date2", "amount", "ref",
 def load_bank_history(spark: SparkSession, tables_dir: str, history_root: str | None = None) -> DataFrame:
     """Load every statement export, in file-name order, into a stored bank history.
 
-    Strict date cursor, delete-by-reference, insert. Already committed exports
-    are skipped, so a rerun or a restart after a stop changes nothing.
+    Strict date cursor, delete-by-reference, insert. Lines loaded before
+    are not after the cursor, so a rerun or a restart after a stop changes nothing.
     """
     from ledgerflow.operators import quality as Q
 
@@ -227,11 +227,11 @@ def load_bank_history(spark: SparkSession, tables_dir: str, history_root: str |
 
 
 def append_bank_lines(spark: SparkSession, tables_dir: str, history_root: str | None = None) -> DataFrame:
-    """Append-only load by the strict date cursor; every input row comes back with ``loaded``."""
+    """Add the lines after the stored history's last date to it; every input row comes back with ``loaded``."""
     rows = _history_rows(spark, tables_dir)
-    flagged = inc.kept_rows(rows, "date")
-    root = history_root or new_folder(spark, "bank_appended")
-    publish(flagged.where("_kept").drop("_kept", inc.BATCH, inc.ORDER), root)
+    table = inc.HistoryTable(spark, history_root or new_folder(spark, "bank_appended"), key=None, cursor="date")
+    flagged = table.flagged(rows)
+    table.load(rows)
     return flagged.select("statement_file", "rownum", "date", "amount", "ref", F.col("_kept").alias("loaded"))
 
 

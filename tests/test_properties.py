@@ -72,20 +72,22 @@ def test_set_based_replay_equals_sequential_loads(spark, batches):
     assert got == Counter((r["ref"], r["date"], r["b"], r["n"]) for r in seq)
 
 
-def test_compaction_keeps_the_history_and_later_loads(spark):
-    tables = support.tables_dir("sf0.001")
-    rows = bank._history_rows(spark, tables)
-    files = sorted(r[0] for r in rows.select("statement_file").distinct().collect())
-    table = inc.HistoryTable(spark, _scratch(), key="ref", cursor="date")
-    table.load(rows.where(F.col("statement_file").isin(files[: len(files) // 2])))
-    before = support.spark_rows(table.read().drop(inc.SEQ))
-    assert table.compact() == len(files) // 2
-    assert support.spark_rows(table.read().drop(inc.SEQ)) == before
-    table.load(rows)
-    once = inc.HistoryTable(spark, _scratch(), key="ref", cursor="date")
-    once.load(rows)
-    cols = ["statement_file", "rownum", "date", "date2", "amount", "ref", "status"]
-    assert support.spark_rows(table.read().select(*cols)) == support.spark_rows(once.read().select(*cols))
+def test_later_loads_add_newer_rows_of_known_batches_and_lose_nothing(spark):
+    schema = "_batch string, _order string, ref string, date date, n int"
+    day = lambda d: dt.date(2024, 1, d)
+    first = spark.createDataFrame([("m1", "m1", "A", day(3), 1), ("m1", "m1", None, day(4), 2)], schema)
+    second = spark.createDataFrame([("m1", "m1", "A", day(3), 1), ("m1", "m1", "B", day(9), 3), ("m2", "m2", "A", day(20), 4)], schema)
+    for key, want in (("ref", {2, 3, 4}), (None, {1, 2, 3, 4})):
+        table = inc.HistoryTable(spark, _scratch(), key=key, cursor="date")
+        assert (table.load(first), table.load(second), table.load(second)) == (1, 2, 0)
+        assert sorted(r.n for r in table.read().collect()) == sorted(want)
+
+
+def test_appended_lines_stay_after_a_second_load(spark):
+    tables, root = support.tables_dir("sf0.001"), _scratch()
+    loaded = bank.append_bank_lines(spark, tables, root).where("loaded").count()
+    assert bank.append_bank_lines(spark, tables, root).where("loaded").count() == 0
+    assert inc.HistoryTable(spark, root, key=None, cursor="date").read().count() == loaded
 
 
 def test_history_reload_and_restart_change_nothing(spark):

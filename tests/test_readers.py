@@ -139,3 +139,19 @@ def test_invoice_json_accepts_lines_and_arrays(spark, folder):
     got = sorted((r.file_name, r.amount, r.date, r.issuer) for r in invoice_json.read_invoice_json(spark, folder).collect())
     assert got == [("a.pdf", Dec("50.00"), dt.date(2024, 5, 1), None), ("b.pdf", Dec("7.00"), None, "Lumo"),
                    ("c.pdf", Dec("3.25"), None, None), ("d.pdf", None, None, None)]
+
+
+@pytest.mark.parametrize("name", ["a b.txt", "a+b.txt", "50%.txt", "ä.txt"])
+def test_file_names_come_back_as_they_are(spark, tmp_path, name):
+    (tmp_path / name).write_text("one\ntwo\n", encoding="utf-8")
+    assert [r.file_name for r in files.read_documents(spark, str(tmp_path), ".txt").collect()] == [name]
+    assert [(r.file_name, r.line_no) for r in files.read_entry_lines(spark, str(tmp_path)).collect()] == [(name, 1), (name, 2)]
+
+
+def test_month_names_in_dates(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.functions.dates import lenient_date_format
+    row = spark.range(1).select(F.to_date(F.lit("5 Jan 2024"), lenient_date_format("dd MMM yyyy")).alias("a"),
+                                F.to_date(F.lit("5.1.2024"), lenient_date_format("dd.MM.yyyy")).alias("b")).first()
+    assert row.a == row.b == dt.date(2024, 1, 5)
