@@ -126,13 +126,13 @@ class LineModel:
 
 
 def usual_pairs(texts: list[str]) -> np.ndarray:
-    """Log probability of each byte after another, with one count added, over about the first million bytes."""
+    """Log probability of each byte after another, with one count added, over at most 8 million bytes."""
     codes = np.frombuffer("\n".join(texts).encode()[:8_000_000], np.uint8).astype(np.int64)
     counts = np.bincount(codes[:-1] * 256 + codes[1:], minlength=1 << 16).reshape(256, 256) + 0.1
     return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def learn_quality(labelled: DataFrame, max_documents: int = 4_000, steps: int = 250) -> LineModel:
+def learn_quality(labelled: DataFrame, max_documents: int = 2_000, steps: int = 150) -> LineModel:
     """A model of rows with ``text`` and ``label`` (1 good, 0 bad); about ``max_documents`` are read, by ``doc_id``.
 
     Lines take their document's label. Of a training document the first ``LONGEST_TRAINING`` lines are used; scoring
@@ -178,7 +178,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of all ``documents``, learned from ``labels`` in four of five folds; the fifth is held out."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
-    chosen = bounded_sample(labels.where("label IS NOT NULL"), 4_000)
+    chosen = bounded_sample(labels.where("label IS NOT NULL"), 2_000)
     model = learn_quality(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     return score_quality(docs, model).select(
         "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
