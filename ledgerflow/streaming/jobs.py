@@ -4,8 +4,8 @@ All jobs use the file source with a checkpoint, so every file is handled once
 across stops and restarts, and ``foreachBatch`` to run the batch operators on
 each micro-batch:
 
-* history loads hand each micro-batch to ``HistoryTable.load``, which skips
-  batches its manifest already holds, so a replayed micro-batch changes nothing;
+* history loads hand each micro-batch to ``HistoryTable.load``, whose strict
+  cursor keeps no row twice, so a replayed micro-batch changes nothing;
 * posting and extraction write each micro-batch's output to a folder named
   for the epoch, overwritten on replay, so every input appears exactly once.
 
