@@ -103,7 +103,7 @@ class LanguageModel:
             return UNDETERMINED, 0.0
         if len(self._known) > CACHED_WORDS:
             self._known = {}
-        if new := list(set(words) - self._known.keys()):
+        if new := list(set(words).difference(self._known)):
             self._learn(new)
         total = self._table[[self._known[w] for w in words]].sum(axis=0, dtype=np.float64)
         best = int(total.argmax())

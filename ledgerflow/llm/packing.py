@@ -107,9 +107,9 @@ class ChunkTokenizer:
 
     def _missing(self, chunks: list[list[str]]) -> tuple[list[str], list[str]]:
         """Chunks to encode, and words with a stop or comma after them, which follow from those."""
-        missing = set().union(*chunks) - self._known.keys()
+        missing = set().union(*chunks).difference(self._known)
         closed = [c for c in missing if c[-1] in ".," and c[:-1].isalpha()]
-        return list(missing.difference(closed).union(c[:-1] for c in closed) - self._known.keys()), closed
+        return list(missing.difference(closed).union(c[:-1] for c in closed).difference(self._known)), closed
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
