@@ -6,9 +6,9 @@ single quotes, e.g. ``'Type':10,'Date':'5.1.2024','Amount':100,'Tax':24``.
 its amount, account and dimension.
 
 Parsing stays in the JVM: ``try_parse_json`` decides whether a line is a valid
-object (a repeated key makes it invalid), and number members keep the exact
-text of the line (``12.50`` stays ``12.50``) by reading the number tokens back
-out of the text, because a JSON parser normalises them.
+object (a repeated key makes it invalid). A JSON parser normalises numbers, so
+the line is parsed a second time with its numbers quoted, and number members
+keep the exact text of the line (``12.50`` stays ``12.50``).
 """
 
 from __future__ import annotations
@@ -21,15 +21,13 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import parse_entry_date
 from ledgerflow.functions.plan import pinned
 from ledgerflow.operators.ordering import number_rows
-from ledgerflow.workspace import collect_small
 
 # Voucher series of coded entries by entry type; any other type is XX.
 SERIES_BY_TYPE = {10: "ML", 21: "PLK", 30: "OL", 50: "KÄT2"}
 DEFAULT_SERIES = "XX"
-RULE_LIMIT = 10_000
 
-# JSON tokens in text order: a whole string, a number, a literal, or punctuation.
-_TOKEN = r'"(?:[^"\\]|\\.)*"|[-0-9][-+.0-9eE]*|true|false|null|[{}\[\]:,]'
+# The next number outside a string, and all text since the last one.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+.0-9eE]*+)'
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -56,22 +54,16 @@ def parse_lines(entry_lines: DataFrame) -> DataFrame:
 def parse_members(accepted: DataFrame) -> DataFrame:
     """Add ``fields`` (map of member texts, NULL for bad JSON) and ``type`` (NULL unless an integer).
 
-    ``try_parse_json`` decides validity and gives the values of strings. For a
-    flat object the tokens of the text alternate key, colon, value, comma, so
-    key k sits at token 4k+1 and its value at 4k+3; a number member keeps that
-    token's exact text. The lambdas use only their own arguments, so Spark has
-    nothing to inline into them and tokenises each line once.
+    ``try_parse_json`` decides validity and gives the values of all members but
+    numbers. Those come from the same text with every number quoted, so the
+    parser pairs them with their keys, whatever else the line holds.
     """
     text = F.concat(F.lit("{"), F.translate(F.col("line"), "'", '"'), F.lit("}"))
     v = F.try_parse_json(text)
-    as_map = F.try_variant_get(v, "$", "map<string,string>")
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    keys = F.transform(F.filter(tokens, lambda t, i: i % 4 == 1), lambda k: F.substring(k, F.lit(2), F.length(k) - 2))
-    values = F.filter(tokens, lambda t, i: i % 4 == 3)
-    nested = F.size(F.filter(tokens, lambda t, i: (i > 0) & t.isin("{", "["))) > 0
-    raw = F.map_from_arrays(keys, values)
-    exact = F.map_zip_with(raw, as_map, lambda k, r, p: F.when(r.rlike("^-?[0-9]"), r).otherwise(p))
-    fields = F.when(v.isNull(), F.lit(None)).when(nested, as_map).otherwise(exact)
+    parsed = F.try_variant_get(v, "$", "map<string,string>")
+    quoted = F.try_variant_get(F.try_parse_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')), "$", "map<string,string>")
+    exact = F.map_zip_with(quoted, parsed, lambda k, q, p: F.when(q.rlike("^-?[0-9]"), q).otherwise(p))
+    fields = F.when(v.isNotNull(), exact)
     type_kind = F.schema_of_variant(F.try_variant_get(v, "$.Type", "variant"))
     type_value = F.try_variant_get(v, "$.Type", "int")
     return accepted.select(
@@ -95,9 +87,7 @@ def current_rules(posting_rules: DataFrame) -> DataFrame:
 
 def _with_rules(parsed: DataFrame, posting_rules: DataFrame) -> DataFrame:
     rules = current_rules(posting_rules)
-    collect_small(rules.select("rule_code"), RULE_LIMIT, "posting rules")
-    # The size was just proven, so the rule table may be broadcast.
-    return parsed.join(F.broadcast(rules), parsed["type"] == rules["rule_code"], "left")
+    return parsed.join(rules, parsed["type"] == rules["rule_code"], "left")
 
 
 def check_entries(parsed: DataFrame, posting_rules: DataFrame) -> DataFrame:
@@ -122,9 +112,8 @@ def reject_rows(checked: DataFrame) -> DataFrame:
 def attach_rules(parsed: DataFrame, posting_rules: DataFrame) -> DataFrame:
     """Entries with a known type and their current rule's seq and name."""
     rules = current_rules(posting_rules)
-    collect_small(rules.select("rule_code"), RULE_LIMIT, "posting rules")
     entries = parsed_entries(parsed)
-    return entries.join(F.broadcast(rules), entries["type"] == rules["rule_code"], "inner").select(
+    return entries.join(rules, entries["type"] == rules["rule_code"], "inner").select(
         "file_name", "rownum", "type", "rule_seq", "rule_name"
     )
 

@@ -1,10 +1,9 @@
 """Supplier invoice texts -> template -> fields -> typed invoice records.
 
-Templates are a small control table. They are collected once (after proving
-the size) and compiled into literal expressions, so each document is
-classified and extracted in one narrow pass with no join: keyword tests
-become ``contains`` calls and field patterns become ``regexp_extract_all``
-with a literal, once-compiled pattern.
+Templates are a small control table. They are collected once and compiled into
+literal expressions, so each document is classified and extracted in one narrow
+pass with no join: keyword tests become ``contains`` calls and field patterns
+become ``regexp_extract_all`` with a literal, once-compiled pattern.
 
 Pattern semantics follow Python's ``re``: ``.`` stops only at ``\\n`` and
 ``\\d \\s \\w`` are Unicode-aware (Java flags ``(?dU)``).
@@ -20,9 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import lenient_date_format
 from ledgerflow.functions.plan import pinned
 from ledgerflow.functions.text import unicode_regex
-from ledgerflow.workspace import collect_small
 
-TEMPLATE_LIMIT = 1_000
 DEFAULT_PRIORITY = 5
 ALWAYS_PRESENT = ("issuer", "currency")
 
@@ -43,9 +40,9 @@ class Template:
 
 
 def load_templates(doc_templates: DataFrame) -> list[Template]:
-    """Collect the template table (it must have at most ``TEMPLATE_LIMIT`` rows)."""
+    """Collect the template table, a control table that people maintain."""
     out = []
-    for r in collect_small(doc_templates, TEMPLATE_LIMIT, "document templates"):
+    for r in doc_templates.collect():
         out.append(Template(
             issuer=r["issuer"],
             keywords=list(r["keywords"] or []),

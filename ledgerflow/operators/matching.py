@@ -1,13 +1,12 @@
 """Bank statement matching: pattern rules, detail splits and manual overrides.
 
 A rule's pattern is either a SQL LIKE pattern over the whole reference or, when
-``similar_vs_like`` is true, a regex searched anywhere in it. Rule tables are
-small and fixed, so the default form collects them (after proving the size)
-and compiles every rule into one literal test per line: Spark compiles each
-pattern once per task, the test stays in generated code, and a line's hits come
-out as an array with no join and no shuffle. Above ``LITERAL_RULE_LIMIT`` rules
-the join form is used instead: a broadcast nested-loop join with the pattern
-taken from the rule row.
+``similar_vs_like`` is true, a regex searched anywhere in it. The rule table is
+a control table that people maintain: it is collected and every rule becomes
+one literal test per line. Spark compiles each pattern once per task, and a
+line's hits come out as an array with no join and no shuffle. The tests are
+grouped, ``RULES_PER_GROUP`` to an array, so each expression keeps its size
+however many rules there are.
 """
 
 from __future__ import annotations
@@ -16,14 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.plan import pinned_sql
-from ledgerflow.functions.text import SEARCH_FLAGS, literal_like
-from ledgerflow.workspace import collect_small, fits
+from ledgerflow.functions.text import SEARCH_FLAGS
 
-LITERAL_RULE_LIMIT = 500
-JOIN_RULE_LIMIT = 200_000
-DETAIL_LIMIT = 10_000
+RULES_PER_GROUP = 200
 LINE_KEY = ["statement_file", "rownum"]
-MATCH_COLUMNS = ["statement_file", "rownum", "date", "amount", "ref", "rule_id", "kdi", "is_regex", "dim1"]
 ALLOCATION_COLUMNS = ["statement_file", "rownum", "date", "amount", "ref", "rule_id", "account", "dimension"]
 
 _HIT = "struct<kdi:string,regex_rank:int,rule_id:int,is_regex:boolean,dim1:string>"
@@ -66,7 +61,7 @@ def validate_patterns(spark, rows) -> None:
 
 
 def _rule_rows(rules: DataFrame) -> list:
-    rows = collect_small(rules.select("id", "kdi", "template", "similar_vs_like", "dim1"), LITERAL_RULE_LIMIT, "match rules")
+    rows = rules.select("id", "kdi", "template", "similar_vs_like", "dim1").collect()
     validate_patterns(rules.sparkSession, rows)
     return [r for r in rows if r["template"] is not None]
 
@@ -78,6 +73,16 @@ def _guarded(found: str) -> str:
     return pinned_sql(f"CASE WHEN ref IS NULL THEN {_EMPTY} ELSE {found} END")
 
 
+def _grouped(parts: list[str], one: str, all_groups: str) -> str:
+    """``parts`` as arguments of the function ``one``, a group at a time, and the groups as those of ``all_groups``."""
+    groups = [f"{one}({', '.join(parts[i:i + RULES_PER_GROUP])})" for i in range(0, len(parts), RULES_PER_GROUP)]
+    return groups[0] if len(groups) == 1 else f"{all_groups}({', '.join(groups)})"
+
+
+def _first_of(tests: list[str]) -> str:
+    return tests[0] if len(tests) == 1 else _grouped(tests, "coalesce", "coalesce")
+
+
 def tag_rule_hits(lines: DataFrame, rules: DataFrame, hits: str = "hits") -> DataFrame:
     """Add an array of every rule the line's ``ref`` matches (a narrow step).
 
@@ -89,7 +94,7 @@ def tag_rule_hits(lines: DataFrame, rules: DataFrame, hits: str = "hits") -> Dat
     """
     rows = _rule_rows(rules)
     tests = [f"CASE WHEN {_rule_test_sql(r['template'], bool(r['similar_vs_like']))} THEN {_hit_sql(r)} END" for r in rows]
-    found = f"array_sort(array_compact(array({', '.join(tests)})))" if tests else _EMPTY
+    found = f"array_sort(array_compact({_grouped(tests, 'array', 'concat')}))" if tests else _EMPTY
     return lines.withColumn(hits, F.expr(_guarded(found)))
 
 
@@ -108,7 +113,7 @@ def tag_best_hits(lines: DataFrame, rules: DataFrame, best: str = "best", per: s
         ordered = sorted(rows, key=lambda r: int(r["id"]))
         tests = [f"CASE WHEN {_rule_test_sql(r['template'], bool(r['similar_vs_like']))} THEN {_hit_sql(r)} END"
                  for r in ordered]
-        found = f"array_compact(array(coalesce({', '.join(tests)})))" if tests else _EMPTY
+        found = f"array_compact(array({_first_of(tests)}))" if tests else _EMPTY
         return lines.withColumn(best, F.expr(_guarded(found)))
     if per != "target":
         raise ValueError("per must be 'target' or 'row'")
@@ -119,55 +124,26 @@ def tag_best_hits(lines: DataFrame, rules: DataFrame, best: str = "best", per: s
         ranked = sorted(by_target[kdi], key=lambda r: (0 if r["similar_vs_like"] else 1, int(r["id"])))
         tests = [f"CASE WHEN {_rule_test_sql(r['template'], bool(r['similar_vs_like']))} THEN {_hit_sql(r)} END"
                  for r in ranked]
-        picks.append(tests[0] if len(tests) == 1 else f"coalesce({', '.join(tests)})")
-    found = f"array_compact(array({', '.join(picks)}))" if picks else _EMPTY
+        picks.append(_first_of(tests))
+    found = f"array_compact({_grouped(picks, 'array', 'concat')})" if picks else _EMPTY
     return lines.withColumn(best, F.expr(_guarded(found)))
 
 
-def match_rules_join(lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every (line, rule) pair that matches, as a join with the pattern in the rule row.
-
-    For rule tables too large to compile into one expression: the rules are
-    broadcast (their size is checked first) and each line is tested against
-    them in a broadcast nested-loop join, which never shuffles the lines.
-    """
-    if not fits(rules.select("id"), JOIN_RULE_LIMIT):
-        raise ValueError(f"match rules exceed {JOIN_RULE_LIMIT} rows; split the rule table by target first")
-    r = rules.select(
-        F.col("id").alias("rule_id"), "kdi", "template",
-        F.coalesce(F.col("similar_vs_like"), F.lit(False)).alias("is_regex"), "dim1",
-    ).where(F.col("template").isNotNull())
-    cond = F.when(
-        F.col("is_regex"), F.regexp_like(F.col("ref"), F.concat(F.lit(SEARCH_FLAGS), F.col("template")))
-    ).otherwise(literal_like(F.col("ref"), F.col("template")))
-    return lines.where(F.col("ref").isNotNull()).join(F.broadcast(r), cond, "inner").select(*MATCH_COLUMNS)
-
-
-def compiled_form(rules: DataFrame) -> bool:
-    """True when the rule table is small enough to be compiled into one expression."""
-    return fits(rules.select("id"), LITERAL_RULE_LIMIT)
-
-
 def line_matches(lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every (line, matching rule), in whichever form suits the size of the rule table."""
-    if compiled_form(rules):
-        return explode_hits(tag_rule_hits(lines, rules))
-    return match_rules_join(lines, rules)
+    """Every (line, matching rule)."""
+    return explode_hits(tag_rule_hits(lines, rules))
 
 
 def best_line_matches(lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """The surviving rule per (line, target), in whichever form suits the size of the rule table."""
-    if compiled_form(rules):
-        return explode_hits(tag_best_hits(lines, rules), "best")
-    return best_match_rows(match_rules_join(lines, rules))
+    """The surviving rule per (line, target)."""
+    return explode_hits(tag_best_hits(lines, rules), "best")
 
 
 def flag_matched(lines: DataFrame, rules: DataFrame, name: str = "matched") -> DataFrame:
-    """Add ``name``: true when some rule matches the line."""
-    if compiled_form(rules):
-        return tag_rule_hits(lines, rules).withColumn(name, F.size("hits") > 0).drop("hits")
-    keys = match_rules_join(lines, rules).select(*LINE_KEY).distinct().withColumn("_m", F.lit(True))
-    return lines.join(keys, LINE_KEY, "left").withColumn(name, F.coalesce("_m", F.lit(False))).drop("_m")
+    """Add ``name``: true when some rule matches the line. A line's tests end at the first that passes."""
+    tests = [f"CASE WHEN {_rule_test_sql(r['template'], bool(r['similar_vs_like']))} THEN true END" for r in _rule_rows(rules)]
+    found = f"coalesce({_first_of(tests)}, false)" if tests else "false"
+    return lines.withColumn(name, F.expr(pinned_sql(f"CASE WHEN ref IS NULL THEN false ELSE {found} END")))
 
 
 def explode_hits(tagged: DataFrame, hits: str = "hits") -> DataFrame:
@@ -184,14 +160,6 @@ def explode_hits(tagged: DataFrame, hits: str = "hits") -> DataFrame:
              F.col("h.is_regex").alias("is_regex"), F.col("h.dim1").alias("dim1"))
 
 
-def best_match_rows(matches: DataFrame) -> DataFrame:
-    """Best rule per (line, target) from match rows, for the join form."""
-    best = matches.groupBy("statement_file", "rownum", "kdi").agg(
-        F.min(F.struct((~F.col("is_regex")).alias("not_regex"), "rule_id", "date", "amount", "ref", "is_regex", "dim1")).alias("b")
-    )
-    return best.select("statement_file", "rownum", "b.date", "b.amount", "b.ref", "b.rule_id", "kdi", "b.is_regex", "b.dim1")
-
-
 def overridden_lines(overrides: DataFrame) -> DataFrame:
     """Distinct (statement_file, rownum) claimed by a manual override; NULL keys claim nothing."""
     return overrides.where(F.col("statement_file").isNotNull() & F.col("rownum").isNotNull()).select(*LINE_KEY).distinct()
@@ -206,25 +174,12 @@ def allocate(best: DataFrame, details: DataFrame) -> DataFrame:
     """One allocation per detail row of the match's target, each for the full
     amount; with no detail rows, the target is the account and the rule's
     ``dim1`` the dimension. A detail's NULL dimension stays NULL."""
-    rows = collect_small(details.select("kdi", "account", "dimension"), DETAIL_LIMIT, "match details")
-    by_kdi: dict[str, list] = {}
-    for r in rows:
-        by_kdi.setdefault(r["kdi"], []).append((r["account"], r["dimension"]))
-    alloc_t = "array<struct<account:string,dimension:string>>"
+    targets = details.where("kdi IS NOT NULL").groupBy("kdi").agg(F.array_sort(F.collect_set(
+        F.struct(F.col("account").cast("string").alias("account"), F.col("dimension").cast("string").alias("dimension")))).alias("targets"))
     own = F.array(F.struct(F.col("kdi").alias("account"), F.col("dim1").alias("dimension")))
-    if by_kdi:
-        mapping = F.create_map(*[
-            x for kdi, accts in sorted(by_kdi.items()) for x in (
-                F.lit(kdi),
-                F.array(*[F.struct(F.lit(a).cast("string").alias("account"), F.lit(d).cast("string").alias("dimension")) for a, d in accts]),
-            )
-        ])
-        targets = F.coalesce(F.try_element_at(mapping, F.col("kdi")), own.cast(alloc_t))
-    else:
-        targets = own.cast(alloc_t)
-    return best.select(
+    return best.join(targets, "kdi", "left").select(
         "statement_file", "rownum", "date", "amount", "ref", "rule_id",
-        F.explode(F.array_distinct(targets)).alias("t"),
+        F.explode(F.coalesce("targets", own)).alias("t"),
     ).select("statement_file", "rownum", "date", "amount", "ref", "rule_id",
              F.col("t.account").alias("account"), F.col("t.dimension").alias("dimension"))
 

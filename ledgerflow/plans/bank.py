@@ -89,18 +89,12 @@ def post_bank_statement(spark: SparkSession, tables_dir: str, out_root: str | No
     lines, rules, overrides = _lines(spark, tables_dir), _rules(spark, tables_dir), _overrides(spark, tables_dir)
     details = read_table(spark, tables_dir, "match_details")
     open_lines = M.exclude_overridden(lines, overrides)
-    if M.compiled_form(rules):
-        tagged = M.tag_best_hits(open_lines, rules).persist(StorageLevel.MEMORY_AND_DISK)
-        matches = M.explode_hits(tagged, "best")
-        queue = tagged.where(F.size("best") == 0).drop("best")
-    else:
-        tagged = None
-        matches = M.best_line_matches(open_lines, rules)
-        queue = M.flag_matched(open_lines, rules).where(~F.col("matched")).drop("matched")
+    tagged = M.tag_best_hits(open_lines, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    matches = M.explode_hits(tagged, "best")
+    queue = tagged.where(F.size("best") == 0).drop("best")
     legs = publish(P.post_bank(lines, rules, details, overrides, matches), f"{folder}/legs")
     queue.select(*N.BANK_COLUMNS).write.mode("overwrite").parquet(f"{folder}/review_queue")
-    if tagged is not None:
-        tagged.unpersist()
+    tagged.unpersist()
     Q.null_counts(legs, [("bank_legs.account", "account")]).write.mode("overwrite").parquet(f"{folder}/checks")
     return legs
 

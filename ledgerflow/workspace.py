@@ -62,16 +62,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
         if df.rdd.getNumPartitions() < target:
             df = df.repartition(target)
     return df
-
-
-def collect_small(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a control table to the driver after proving it has at most ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; use the join form instead")
-    return rows
-
-
-def fits(df: DataFrame, limit: int) -> bool:
-    """True when the DataFrame has at most ``limit`` rows (reads at most limit+1)."""
-    return len(df.limit(limit + 1).collect()) <= limit

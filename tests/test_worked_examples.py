@@ -248,17 +248,39 @@ def test_export_text_of_first_bank_voucher(spark):
                     ("PNK", "PNK-1", "02.01.2024", "1910", "500.00", "0.00", "CLIENT 77", "", "bank_statement")]
 
 
-def test_join_form_gives_the_same_matches(spark, monkeypatch):
+def test_many_rules_and_details_work_like_few(spark):
+    lines = spark.createDataFrame([("f", i, D(2024, 1, 1), None, Dec("1.00"), f"pay <{i}>", None) for i in (0, 7, 500, 999)], LINE_SCHEMA)
+    rules = spark.createDataFrame([(i, f"T{i % 300}", f"%<{i}>%" if i % 2 else f"<{i}>", i % 2 == 0, None) for i in range(501)], RULE_SCHEMA)
+    best = M.best_line_matches(lines, rules)
+    assert sorted((r.rownum, r.rule_id, r.kdi) for r in best.collect()) == [(0, 0, "T0"), (7, 7, "T7"), (500, 500, "T200")]
+    assert sorted((r.rownum, r.rule_id) for r in M.line_matches(lines, rules).collect()) == [(0, 0), (7, 7), (500, 500)]
+    assert {r.rownum: r.matched for r in M.flag_matched(lines, rules).collect()} == {0: True, 7: True, 500: True, 999: False}
+    details = spark.createDataFrame([(f"T{i}", str(i), None) for i in range(1, 10_002)] + [("T7", "other", "x"), (None, "1", None)], DETAIL_SCHEMA)
+    got = sorted((r.rownum, r.account, r.dimension) for r in M.allocate(best, details).collect())
+    assert got == [(0, "T0", None), (7, "7", None), (7, "other", "x"), (500, "200", None)]
+
+
+def test_grouping_the_rules_does_not_change_the_matches(spark, monkeypatch):
     import support
     from ledgerflow.plans import bank
 
-    tables = support.tables_dir("odd")
-    compiled = {n: support.spark_rows(f(spark, tables)) for n, f in
-                [("m", bank.match_bank_rules), ("b", bank.best_bank_match), ("q", bank.bank_review_queue)]}
-    monkeypatch.setattr(M, "LITERAL_RULE_LIMIT", 1)
-    joined = {n: support.spark_rows(f(spark, tables)) for n, f in
-              [("m", bank.match_bank_rules), ("b", bank.best_bank_match), ("q", bank.bank_review_queue)]}
-    assert compiled == joined
+    tables = support.tables_dir("sf0.001")
+    jobs = [bank.match_bank_rules, bank.best_bank_match, bank.bank_review_queue]
+    together = [support.spark_rows(job(spark, tables)) for job in jobs]
+    monkeypatch.setattr(M, "RULES_PER_GROUP", 3)
+    assert together == [support.spark_rows(job(spark, tables)) for job in jobs]
+
+
+def test_coded_numbers_stay_exact_beside_other_members(spark):
+    # Made-up lines: a list beside a number, an escaped key, numbers inside strings, and a long memo.
+    lines = ["'Type':10,'Amount':12.50,'Parts':[1,2.5]", "'Type':10,'\\u0041mount':12.50",
+             "'Memo':'7.10, \\\\ 8.20','Amount':-1.0e2", "'Memo':'" + "x 1.0 " * 5000 + "','Amount':3.00"]
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "file_name string, line_no long, line string")
+    got = {r.line_no: r.fields for r in C.parse_members(df).collect()}
+    assert got[0] == {"Type": "10", "Amount": "12.50", "Parts": "[1,2.5]"}
+    assert got[1] == {"Type": "10", "Amount": "12.50"}
+    assert got[2] == {"Memo": "7.10, \\ 8.20", "Amount": "-1.0e2"}
+    assert got[3]["Amount"] == "3.00" and got[3]["Memo"] == "x 1.0 " * 5000
 
 
 def test_per_row_matching_keeps_the_lowest_rule(spark):
