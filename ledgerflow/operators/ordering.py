@@ -77,12 +77,15 @@ def number_rows(
     if not partition_by:
         out = ranked.withColumn(name, F.col(_RANK))
     else:
-        starts = ranked.groupBy(*partition_by).agg(F.min(_RANK).alias("_start"))
-        cond = [ranked[p].eqNullSafe(starts[p]) for p in partition_by]
-        joined = ranked.join(starts, cond, "inner")
+        # A group's start is looked up by range and group, so a group that spans many ranges stays spread over them.
+        own = [F.col(p).alias(f"_start_{p}") for p in partition_by]
+        starts = ranked.groupBy(F.col(_PID).alias("_start_range"), *own).agg(F.min(_RANK).alias("_first")).withColumn(
+            "_start", F.min("_first").over(Window.partitionBy(*(f"_start_{p}" for p in partition_by))))
+        same = F.col(_PID) == F.col("_start_range")
         for p in partition_by:
-            joined = joined.drop(starts[p])
-        out = joined.withColumn(name, F.col(_RANK) - F.col("_start") + 1).drop("_start")
+            same &= F.col(p).eqNullSafe(F.col(f"_start_{p}"))
+        out = ranked.join(starts, same).withColumn(name, F.col(_RANK) - F.col("_start") + 1).drop(
+            "_start", "_first", "_start_range", *(f"_start_{p}" for p in partition_by))
     return out.drop(_PID, _POS, "_offset", _RANK)
 
 
