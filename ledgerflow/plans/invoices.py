@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import documents as D
 from ledgerflow.operators import posting as P
-from ledgerflow.sinks import publish, write_invoice_json
+from ledgerflow.sinks import publish, write_invoice_json, write_sorted_json
 from ledgerflow.sources.invoice_json import read_invoice_json
 from ledgerflow.workspace import new_folder, read_table
 
@@ -122,8 +122,7 @@ def write_invoice_outputs(records: DataFrame, extracted: DataFrame, folder: str)
 
     writes = [
         lambda: write_invoice_json(records, f"{folder}/documents"),
-        lambda: write_invoice_json(records.orderBy(F.col("date").asc_nulls_last(), "file_name").coalesce(1),
-                                   f"{folder}/collection"),
+        lambda: write_sorted_json(records, folder, "collection.json", [F.col("date").asc_nulls_last(), "file_name"]),
         lambda: extracted.where(F.col("reason").isNotNull()).select("file_name", "issuer", "reason")
         .write.mode("overwrite").json(f"{folder}/rejects"),
     ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import journal as J
 from ledgerflow.plans import bank, cards, coded, einvoices, invoices, sheets
-from ledgerflow.sinks import materialize, publish, write_csv, rename_single_part, write_csv_by_series
+from ledgerflow.sinks import materialize, publish, write_csv_by_group
 from ledgerflow.workspace import new_folder
 
 JOURNAL_VIEW = "general_journal"
@@ -43,17 +43,19 @@ def feed_legs(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
         return list(pool.map(build, FEEDS))
 
 
+VOUCHER_KEYS = ["source", "series", "voucher_no"]
+
+
 def build_journal(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Consolidate the feeds once, write the journal, publish it as a view.
+    """Consolidate the feeds once, write the journal in its order, publish it as a view.
 
-    Every export and report reads this stored table, so the feeds are computed
-    once per run. The stored table is not sorted; readers that need the
-    journal's order sort it (``order_journal``), which costs one range shuffle
-    of the stored rows instead of a second evaluation of all seven feeds.
+    Vouchers whose legs do not sum to zero are written beside it, as ``unbalanced``. Every export and report takes
+    the stored table as ``journal``, so the feeds are computed once per run.
     """
-    journal = J.consolidate(feed_legs(spark, tables_dir))
-    stored = publish(journal, new_folder(spark, "journal", out_root))
+    folder = new_folder(spark, "journal", out_root)
+    stored = publish(J.order_journal(J.consolidate(feed_legs(spark, tables_dir))), f"{folder}/legs")
     materialize(stored, JOURNAL_VIEW)
+    publish(J.unbalanced(stored, VOUCHER_KEYS), f"{folder}/unbalanced")
     return stored
 
 
@@ -62,52 +64,40 @@ def general_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.order_journal(build_journal(spark, tables_dir))
 
 
-def present_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
+def present_journal(spark: SparkSession, tables_dir: str, journal: DataFrame | None = None) -> DataFrame:
     """Journal lines with voucher identifiers and debit/credit columns."""
-    return J.present(build_journal(spark, tables_dir))
+    return J.present(build_journal(spark, tables_dir) if journal is None else journal)
 
 
-def clean_for_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_for_export(spark: SparkSession, tables_dir: str, journal: DataFrame | None = None) -> DataFrame:
     """Presented lines tidied for the accounting system's import."""
-    return J.clean_for_export(present_journal(spark, tables_dir))
+    return J.clean_for_export(present_journal(spark, tables_dir, journal))
 
 
-def _export_rows(journal: DataFrame, ordered: bool = True) -> DataFrame:
-    """Export text of the journal; ``ordered`` sorts it into journal order first
-    (files split by series sort within each series instead)."""
-    rows = J.order_journal(journal) if ordered else journal
-    return J.export_text(J.clean_for_export(J.present(rows)))
+def file_order() -> list:
+    """Journal order inside one series, from the exported text: numeric voucher number, then account with the
+    empty (missing) account last. The other columns only make the order of equal ones definite."""
+    return [F.substring_index("Tosite", "-", -1).cast("long"), F.col("Nro") == "", "Nro", "source", "Debet", "Kredit", "Selite",
+            "dimensio", "Pvm"]
 
 
-def series_file_order() -> list:
-    """Journal order inside one series file, from the exported text: numeric
-    voucher number, then account with the empty (missing) account last."""
-    return [
-        F.substring_index(F.col("Tosite"), "-", -1).cast("long").asc(),
-        (F.col("Nro") == "").asc(),
-        F.col("Nro").asc(),
-    ]
+def write_export(journal: DataFrame, folder: str, stem: str, whole: bool = True) -> tuple[str | None, list[tuple[str, str]]]:
+    """The import files of a stored journal: all rows in one (with ``whole``), and one for each series."""
+    text = J.export_text(J.clean_for_export(J.present(journal)))
+    return write_csv_by_group(text, folder, stem, "tositelaji", file_order(), whole)
 
 
 def export_journal(spark: SparkSession, journal: DataFrame, folder: str, stem: str = "journal") -> dict:
     """All exports of one stored journal: the whole CSV, one CSV per series, and a plain dump."""
-    text = _export_rows(journal)
-
-    def whole() -> str:
-        write_csv(text, f"{folder}/_whole")
-        return rename_single_part(spark, f"{folder}/_whole", f"{folder}/{stem}.csv")
-
-    def by_series() -> list:
-        return write_csv_by_series(_export_rows(journal, ordered=False), folder, stem, order_by=series_file_order())
-
     def plain() -> str:
         J.present(journal).write.mode("overwrite").option("header", "true").csv(f"{folder}/plain")
         return f"{folder}/plain"
 
-    # The three outputs read the same stored journal and are written concurrently.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        futures = {k: pool.submit(f) for k, f in (("whole", whole), ("by_series", by_series), ("plain", plain))}
-        return {k: f.result() for k, f in futures.items()}
+    # Both outputs read the same stored journal and are written concurrently.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        dump = pool.submit(plain)
+        whole, by_series = pool.submit(write_export, journal, folder, stem).result()
+        return {"whole": whole, "by_series": by_series, "plain": dump.result()}
 
 
 # The export writes every value as quoted text (NULL as ""), so reading it back must
@@ -116,21 +106,22 @@ EXPORT_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine
                        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 
 
-def export_journal_csv(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+def export_journal_csv(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                       journal: DataFrame | None = None) -> DataFrame:
     """Write the journal CSV (and its per-series files and plain dump); return the rows read back as text."""
     folder = new_folder(spark, "journal_export", out_root)
-    journal = build_journal(spark, tables_dir, out_root)
+    journal = build_journal(spark, tables_dir, out_root) if journal is None else journal
     paths = export_journal(spark, journal, folder)
     header_types = ", ".join(f"`{h}` STRING" for _, h in J.EXPORT_HEADER)
     return spark.read.options(**EXPORT_READ_OPTIONS).schema(header_types).csv(paths["whole"])
 
 
 def export_journal_by_series(spark: SparkSession, tables_dir: str, out_root: str | None = None,
-                             stem: str = "journal") -> DataFrame:
+                             stem: str = "journal", journal: DataFrame | None = None) -> DataFrame:
     """One CSV per series; returns series, file name and the data rows of each file."""
     folder = new_folder(spark, "journal_series_export", out_root)
-    journal = build_journal(spark, tables_dir, out_root)
-    written = write_csv_by_series(_export_rows(journal, ordered=False), folder, stem, order_by=series_file_order())
+    journal = build_journal(spark, tables_dir, out_root) if journal is None else journal
+    _, written = write_export(journal, folder, stem, whole=False)
     header_types = ", ".join(f"`{h}` STRING" for _, h in J.EXPORT_HEADER)
     counts = (spark.read.options(**EXPORT_READ_OPTIONS).schema(header_types).csv(f"{folder}/{stem}_*.csv")
               .select(F.substring_index(F.input_file_name(), "/", -1).alias("file_name"))
@@ -140,32 +131,34 @@ def export_journal_by_series(spark: SparkSession, tables_dir: str, out_root: str
         "series", F.url_decode("file_name").alias("file_name"), F.coalesce("lines", F.lit(0)).cast("long").alias("lines"))
 
 
-def journal_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def journal_series(spark: SparkSession, tables_dir: str, journal: DataFrame | None = None) -> DataFrame:
     """Series present in the journal with line and voucher counts."""
-    return J.series_summary(build_journal(spark, tables_dir))
+    return J.series_summary(build_journal(spark, tables_dir) if journal is None else journal)
 
 
-def journal_head(spark: SparkSession, tables_dir: str, since: _dt.date = _dt.date(2025, 1, 1), n: int = 5) -> DataFrame:
+def journal_head(spark: SparkSession, tables_dir: str, since: _dt.date = _dt.date(2025, 1, 1), n: int = 5,
+                 journal: DataFrame | None = None) -> DataFrame:
     """First ``n`` presented lines from ``since``."""
-    return J.journal_head(present_journal(spark, tables_dir), since, n)
+    return J.journal_head(present_journal(spark, tables_dir, journal), since, n)
 
 
-def unbalanced_vouchers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unbalanced_vouchers(spark: SparkSession, tables_dir: str, journal: DataFrame | None = None) -> DataFrame:
     """Vouchers of the consolidated journal whose legs do not sum to zero."""
-    return J.unbalanced(build_journal(spark, tables_dir), ["source", "series", "voucher_no"]).select(
-        "source", "series", "voucher_no", "total", "legs")
+    return J.unbalanced(build_journal(spark, tables_dir) if journal is None else journal, VOUCHER_KEYS).select(
+        *VOUCHER_KEYS, "total", "legs")
 
 
 # VAT accounts of the chart of accounts: VAT on purchases and sales, VAT on e-invoices.
 VAT_ACCOUNTS = ["2939", "1763"]
 
 
-def vat_by_month(spark: SparkSession, tables_dir: str, accounts: list[str] | None = None) -> DataFrame:
+def vat_by_month(spark: SparkSession, tables_dir: str, accounts: list[str] | None = None,
+                 journal: DataFrame | None = None) -> DataFrame:
     """Monthly debit, credit and net on the VAT accounts: the figures a VAT return starts from."""
-    presented = J.present(build_journal(spark, tables_dir)).where(F.col("account").isin(*(accounts or VAT_ACCOUNTS)))
+    presented = present_journal(spark, tables_dir, journal).where(F.col("account").isin(*(accounts or VAT_ACCOUNTS)))
     return J.account_balances(presented)
 
 
-def account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+def account_balances(spark: SparkSession, tables_dir: str, journal: DataFrame | None = None) -> DataFrame:
     """Monthly trial balance per account."""
-    return J.account_balances(present_journal(spark, tables_dir))
+    return J.account_balances(present_journal(spark, tables_dir, journal))

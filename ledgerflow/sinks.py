@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +35,42 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _part_files(spark: SparkSession, folder: str, suffix: str) -> list:
+def _part_files(spark: SparkSession, folder: str) -> list:
+    """The part files of a written folder, in the order of the tasks that wrote them."""
     p, fs = _fs(spark, folder)
-    return sorted((s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")
-                   and s.getPath().getName().endswith(suffix)), key=lambda x: x.getName())
+    if not fs.exists(p):
+        return []
+    parts = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")]
+    return sorted(parts, key=lambda x: (int(x.getName().split("-")[1]), x.getName()))
+
+
+def join_files(spark: SparkSession, parts: list, target: str, start: str = "") -> str:
+    """The new file ``target``: the text ``start``, then the bytes of ``parts`` one after another.
+
+    The parts are copied in blocks of 1 MB, so memory does not grow with them. An existing target is an error.
+    """
+    dest, fs = _fs(spark, target)
+    copy = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    out = fs.create(dest, False)
+    try:
+        out.write(bytearray(start.encode()))
+        for part in parts:
+            source = fs.open(part)
+            try:
+                copy(source, out, 1 << 20, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+    return target
+
+
+def _new_parts(folder: str) -> str:
+    return f"{folder}/_parts-{uuid.uuid4().hex[:12]}"
 
 
 CSV_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "quoteAll": "true",
     "escape": '"',
     "encoding": "UTF-8",
@@ -50,55 +80,38 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(text: DataFrame, folder: str, single_file: bool = True) -> None:
-    """Write an all-text DataFrame as quoted CSV with a header, keeping the row order.
-
-    With ``single_file`` the ordered rows are written by one task into one file,
-    which is what an accounting import needs; otherwise each ordered range is a
-    part file of its own, written in parallel.
-    """
-    out = text.coalesce(1) if single_file else text
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
-
-
-def rename_single_part(spark: SparkSession, folder: str, target: str, suffix: str = ".csv") -> str:
-    """Move the one part file of ``folder`` to ``target`` (a file path)."""
-    parts = _part_files(spark, folder, suffix)
-    if len(parts) != 1:
-        raise ValueError(f"expected one part file in {folder}, found {len(parts)}")
-    dest, fs = _fs(spark, target)
-    if fs.exists(dest):
-        fs.delete(dest, False)
-    fs.rename(parts[0], dest)
-    return target
-
-
-def write_csv_by_series(text: DataFrame, folder: str, stem: str, series_column: str = "tositelaji",
-                        order_by: list | None = None) -> list[tuple[str, str]]:
-    """One CSV per series named ``<stem>_<series>.csv``; the series column stays in the file.
+def write_csv_by_group(text: DataFrame, folder: str, stem: str, group: str, order_by: list,
+                       whole: bool = True) -> tuple[str | None, list[tuple[str, str]]]:
+    """Quoted CSV files with a header: ``<stem>.csv`` with all rows and ``<stem>_<value>.csv`` for each value of ``group``.
 
-    One pass of ``partitionBy`` over a copy of the series column writes every
-    series; each series is gathered into one task so that it becomes one file,
-    and its rows are sorted there by ``order_by``. Returns (series, file path) pairs.
+    ``text`` has text columns without NULLs. Rows are sorted by ``group``, then ``order_by``. One range sort writes
+    them in parallel, a large group by many tasks, and the finished parts are joined. Returns the whole file's path and
+    (value, path) pairs; the driver holds the distinct values, one for each file.
     """
     spark = text.sparkSession
-    staging = f"{folder}/_by_series"
-    part_col = "_series_copy"
-    copy = text.withColumn(part_col, F.col(series_column))
-    (copy.repartition(part_col).sortWithinPartitions(part_col, *(order_by or []))
-     .write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(part_col).csv(staging))
-    written = []
-    root, fs = _fs(spark, staging)
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith(part_col + "="):
-            continue
-        series = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name).getName()[len(part_col) + 1:]
-        series = spark.sparkContext._jvm.java.net.URLDecoder.decode(series, "UTF-8") if "%" in series else series
-        target = f"{folder}/{stem}_{series}.csv"
-        rename_single_part(spark, status.getPath().toString(), target)
-        written.append((series, target))
-    return written
+    values = [r[0] for r in text.select(group).distinct().orderBy(group).collect()]
+    parts = _new_parts(folder)
+    # A number as partition column: the writer keeps the sort as it is, and folder names need no escapes.
+    number = F.array_position(F.array(*map(F.lit, values)).cast("array<string>"), F.col(group))
+    (text.withColumn("_group", number).orderBy("_group", *order_by)
+     .write.options(**CSV_OPTIONS).partitionBy("_group").csv(parts))
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in text.columns) + "\n"
+    files = [_part_files(spark, f"{parts}/_group={k}") for k in range(1, len(values) + 1)]
+    path = join_files(spark, [p for own in files for p in own], f"{folder}/{stem}.csv", header) if whole else None
+    written = [(v, join_files(spark, own, f"{folder}/{stem}_{v}.csv", header)) for v, own in zip(values, files)]
+    made, fs = _fs(spark, parts)
+    fs.delete(made, True)
+    return path, written
+
+
+def write_sorted_json(rows: DataFrame, folder: str, name: str, order_by: list) -> str:
+    """One JSON Lines file ``<folder>/<name>`` with the rows in order, sorted and formatted in parallel."""
+    spark, parts = rows.sparkSession, _new_parts(folder)
+    write_invoice_json(rows.orderBy(*order_by), parts)
+    path = join_files(spark, _part_files(spark, parts), f"{folder}/{name}")
+    made, fs = _fs(spark, parts)
+    fs.delete(made, True)
+    return path
 
 
 def write_invoice_json(invoices: DataFrame, folder: str) -> None:
