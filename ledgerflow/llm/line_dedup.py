@@ -3,11 +3,15 @@
 Two lines within ``edits`` edits share a segment: cut into ``edits + 1`` parts, the shorter line has one part that the
 edits leave alone, and the longer line holds it near the same place. So each line looks itself up, for each length it
 may match, by the substrings that such a part can be. Lines that meet are compared with a banded bit-parallel distance.
+
+A short line says too little to tell a repeat from a coincidence. It is judged with the lines around it: it repeats an
+earlier one where a passage that holds it, long enough to tell, stands there too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -128,13 +132,72 @@ def _compare(edits: int):
     return compare
 
 
+def _by_document(repeated: DataFrame) -> DataFrame:
+    return repeated.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(
+        "line", F.col("original.doc_id").alias("of_doc"), F.col("original.line").alias("of_line")))).alias("repeats"))
+
+
+def passages(lines: list[str], names: dict[int, str], min_chars: int) -> Iterator[tuple[int, int]]:
+    """The position of each short line, with a hash of the passage from it on and of the one up to it.
+
+    A passage has ``min_chars`` or more characters without blanks at the ends of lines; where the text ends first, it
+    goes on at its other side. Long lines go by their ``names``, which a line shares with its repeats.
+    """
+    filled = [k for k, line in enumerate(lines) if line.strip()]
+    sizes = [len(lines[k].strip()) for k in filled]
+    for at, k in enumerate(filled):
+        if len(lines[k]) >= min_chars:
+            continue
+        found = set()
+        for onward in (True, False):
+            first = last = at
+            total = sizes[at]
+            while total < min_chars and last - first + 1 < len(filled):
+                if first == 0 or (onward and last + 1 < len(filled)):
+                    last += 1
+                    total += sizes[last]
+                else:
+                    first -= 1
+                    total += sizes[first]
+            if total >= min_chars:
+                held = "\n".join([str(at - first), *(names.get(i, lines[i]) for i in filled[first:last + 1])])
+                found.add(int.from_bytes(blake2b(held.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True))
+        for key in found:
+            yield k, key
+
+
+def repeated_short_lines(docs: DataFrame, long: DataFrame, min_chars: int) -> DataFrame:
+    """``doc_id``, ``line`` and ``original`` of short lines in repeated passages; ``long`` has the repeats of long lines."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, ids, places = [], [], []
+            for doc_id, text, repeats in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "repeats"))):
+                lines = (text or "").split("\n")
+                if min(map(len, lines)) >= min_chars:
+                    continue
+                names = {k: f"\n{doc_id}:{k}" for k, line in enumerate(lines) if len(line) >= min_chars}
+                names |= {r["line"]: f"\n{r['of_doc']}:{r['of_line']}" for r in repeats or ()}
+                for k, key in passages(lines, names, min_chars):
+                    keys.append(key)
+                    ids.append(doc_id)
+                    places.append(k)
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in (keys, ids, places)], ["key", "doc_id", "line"])
+
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
+    short = store(left_join_few(texts, long, "doc_id").select("doc_id", "text", "repeats")
+                  .mapInArrow(find, "key bigint, doc_id bigint, line bigint"), "short-lines")
+    originals = short.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("original"), F.count("*").alias("n")).where("n > 1")
+    return (short.join(originals, "key").where("doc_id != original.doc_id OR line != original.line")
+            .groupBy("doc_id", "line").agg(F.min("original").alias("original")))
+
+
 def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id`` and ``repeats`` of each document with repeated lines: ``line`` (from 0), ``of_doc`` and ``of_line``.
 
     Lines of ``min_chars`` or more characters are one class if steps of at most ``edits`` edits connect them. A class's
-    first line, by document id and position, is its original; all others repeat it. Shorter lines carry too little to
-    tell a repeat from a coincidence and are left alone, as are null texts and rows without an id. Rows that share an id
-    count as one document.
+    first line, by document id and position, is its original; all others repeat it. A shorter line repeats an equal one
+    if the lines beside it repeat those beside the other. Blank lines, null texts and rows without an id are left alone.
+    Rows that share an id count as one document.
     """
     def keys(lines, _, __):
         nodes, codes, start, length = _nodes(list(dict.fromkeys(lines)))
@@ -160,10 +223,9 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     classed = nodes.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
     originals = classed.groupBy("class").agg(F.min("first").alias("original"), F.sum("n").alias("n")).where("n > 1")
     repeated = classed.select("node", "class").join(originals, "class").select("node", "original")
-    return (places.select("node", "doc_id", "line").join(repeated, "node")
-            .where("doc_id != original.doc_id OR line != original.line")
-            .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(
-                "line", F.col("original.doc_id").alias("of_doc"), F.col("original.line").alias("of_line")))).alias("repeats")))
+    long = store(places.select("node", "doc_id", "line").join(repeated, "node").where("doc_id != original.doc_id OR line != original.line")
+                 .select("doc_id", "line", "original"), "repeated-long-lines")
+    return _by_document(long.unionByName(repeated_short_lines(docs, _by_document(long), min_chars)))
 
 
 def without_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:

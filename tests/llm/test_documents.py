@@ -96,6 +96,17 @@ def test_repeated_lines_equal_brute_force(table):
     assert got == want
 
 
+def test_short_lines_go_with_the_passage_they_repeat(table):
+    long, other = prose(1, 14), prose(2, 14)
+    first = f"Heading\n{long}\n\nfirst note\nsecond note\nthird note\nlast of the notes"
+    rows = [(1, first), (2, first), (3, f"Heading\n{other}\nsecond note\n{prose(3, 14)}"), (4, "one short line\nand another one\nand a third one"),
+            (5, "one short line\nand another one\nand a third one"), (6, f"{prose(4, 14)}\n{long}\nnot a note"), (7, "Heading"), (8, "Heading")]
+    left = {r.doc_id: r.text for r in line_dedup.without_repeats(table(rows), line_dedup.repeated_lines(table(rows))).collect()}
+    assert {i for i, t in left.items() if not t.strip()} == {2, 5}
+    assert left[6] == f"{prose(4, 14)}\nnot a note"
+    assert all(left[i] == t for i, t in rows if i in (1, 3, 4, 7, 8))
+
+
 def test_packing_round_trip(table):
     rows = [(i, prose(i, 5 + i * 7) + (" Ünd, SO!! it's <|endoftext|> 12.5" if i % 3 else "")) for i in range(120)] + [(500, prose(1, 9000)), (501, None)]
     pieces = packing.pack_documents(table(rows), packing.default_tokenizer_file(), capacity=1024).toPandas()
