@@ -4,6 +4,10 @@ Two lines within ``edits`` edits share a segment: cut into ``edits + 1`` parts,
 edits leave alone, and the longer line holds it near the same place. So each line looks itself up, for each length it
 may match, by the substrings that such a part can be. Lines that meet are compared with a banded bit-parallel distance.
 
+In a longer line, a few changed words are a small part of it. Lines of ``LONG_WORDS`` or more distinct words also match if
+they share nine tenths of these, in about the same order. They meet by parity sketches of their words, as documents do in
+``ngram_join``: the number of keys follows the words that may differ, where segments would take its cube in edits.
+
 A short line says too little to tell a repeat from a coincidence. It is judged with the lines around it: it repeats an
 earlier one where a passage that holds it, long enough to tell, stands there too.
 """
@@ -19,11 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.linking import Forest, IdFilter, cells, components, left_join_few, star_groups, verified_links
-from ledgerflow.llm.text_hash import Substrings, blocks, mix
+from ledgerflow.llm.ngram_join import CUTS, Bands, similar
+from ledgerflow.llm.text_hash import Substrings, blocks, mix, word_hashes
 from ledgerflow.workspace import store
 
 MIN_CHARS = 40
 EDITS = 2
+LONG_WORDS = 19  # from here on, one replaced word leaves nine tenths
+SHARED_PERCENT = 90
+CHARS_PER_EDIT = 10  # of lines that share their words
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -85,6 +93,56 @@ def segment_keys(codes: np.ndarray, start: np.ndarray, length: np.ndarray, edits
     return keys
 
 
+def word_sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of all lines as hashes, sorted within each line, and where each line's begin (one more entry)."""
+    words, begin = word_hashes(pa.array(lines, pa.string()))
+    row = np.repeat(np.arange(len(lines)), np.diff(begin))
+    order = np.lexsort((words, row))
+    words, row = words[order], row[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (row[1:] != row[:-1])
+    return words[new], np.searchsorted(row[new], np.arange(len(lines) + 1))
+
+
+def word_keys(words: np.ndarray, begin: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the lines' word sets and the line of each: ``ngram_join.segment_keys`` for all lines at once."""
+    bands, size = Bands(percent), np.diff(begin)
+    held = {n: bands.holding(int(n)) for n in np.unique(size) if n >= LONG_WORDS}
+    top = max((b.stop for b in held.values()), default=0)
+    enough = np.array([bands.difference(b) + 1 for b in range(top)], np.int64)
+    pairs = [(i, b) for i, n in enumerate(size.tolist()) if n >= LONG_WORDS for b in held[n]]
+    line, band = np.array(pairs, np.int64).reshape(-1, 2).T
+    keys, lines = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for cut in range(CUTS):
+        if not len(line):
+            break
+        need, n = enough[band], size[line]
+        segments = np.where(need > 1, need + need // 7 + 1, 1)
+        salt = ((band * CUTS + cut) << 40).astype(np.uint64)
+        entry = np.repeat(np.arange(len(line)), n)
+        bits = words[np.arange(len(entry)) + np.repeat(begin[line] - (np.cumsum(n) - n), n)]
+        bits = bits if cut == 0 else mix(bits + np.uint64(cut))
+        segment = ((bits >> np.uint64(32)) * segments[entry].astype(np.uint64)) >> np.uint64(32)
+        place = (entry << 32) + segment.astype(np.int64)
+        order = np.argsort(place, kind="stable")
+        place, bits = place[order], bits[order]
+        start = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+        own, segment = place[start] >> 32, (place[start] & 0xFFFFFFFF).astype(np.uint64)
+        found = mix(np.bitwise_xor.reduceat(bits, start) + mix(segment + salt[own]))
+        full = np.bincount(own, minlength=len(line))
+        first = np.arange(len(own)) - (np.cumsum(full) - full)[own] < need[own]
+        keys.append(found[first])
+        lines.append(line[own[first]])
+        lacking = full < need
+        if cut == CUTS - 1:
+            for i in np.flatnonzero(lacking):
+                empty = np.setdiff1d(np.arange(segments[i], dtype=np.uint64), segment[own == i])
+                keys.append(mix(mix(empty + salt[i])))
+                lines.append(np.full(len(empty), line[i]))
+        line, band = line[lacking], band[lacking]
+    return np.concatenate(keys), np.concatenate(lines)
+
+
 def _lines(texts: pa.Array, min_chars: int) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The lines of ``min_chars`` or more, with the row and the position of each."""
     found = [(line, i, k) for i, t in enumerate(texts.to_pylist()) if t for k, line in enumerate(t.split("\n")) if len(line) >= min_chars]
@@ -114,19 +172,34 @@ def _over_lines(docs: DataFrame, min_chars: int, schema: str, make) -> DataFrame
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
 
 
+def alike(a: str, b: str, own: np.ndarray, other: np.ndarray, edits: int) -> bool:
+    """Whether two lines with these word sets are one: within ``edits``, or long, with most words shared and in order."""
+    if within(a, b, edits):
+        return True
+    if min(len(own), len(other)) < LONG_WORDS:
+        return False
+    common = len(np.intersect1d(own, other, assume_unique=True))
+    return (similar(common, len(own) + len(other) - common, SHARED_PERCENT)
+            and within(a, b, max(len(a), len(b)) // CHARS_PER_EDIT))
+
+
 def _compare(edits: int):
     def compare(rows: pa.Table, part: np.ndarray, forest: Forest) -> None:
         lines = rows["line"].to_pylist()
         length = np.array([len(x) for x in lines])
         letters = np.stack([np.bincount(np.frombuffer(x.encode("utf-32-le"), np.uint32) & 63, minlength=64) for x in lines]).astype(np.int32)
+        words, begin = word_sets(lines)
+        long = np.diff(begin) >= LONG_WORDS
         both = len(np.unique(part)) > 1
         for i in range(len(lines) - 1):
-            near = (np.abs(length[i + 1:] - length[i]) <= edits) & (forest.roots()[i + 1:] != forest.find(i))
+            most = np.where(long[i + 1:] & long[i], np.maximum(edits, np.maximum(length[i + 1:], length[i]) // CHARS_PER_EDIT), edits)
+            near = (np.abs(length[i + 1:] - length[i]) <= most) & (forest.roots()[i + 1:] != forest.find(i))
             if both:
                 near &= part[i + 1:] != part[i]
             others = np.flatnonzero(near) + i + 1
-            for j in others[np.abs(letters[others] - letters[i]).sum(axis=1) <= 2 * edits]:
-                if forest.find(i) != forest.find(j) and within(lines[i], lines[j], edits):
+            for j in others[np.abs(letters[others] - letters[i]).sum(axis=1) <= 2 * most[others - i - 1]]:
+                if forest.find(i) != forest.find(j) and alike(
+                        lines[i], lines[j], words[begin[i]:begin[i + 1]], words[begin[j]:begin[j + 1]], edits):
                     forest.join(i, j)
 
     return compare
@@ -194,15 +267,17 @@ def repeated_short_lines(docs: DataFrame, long: DataFrame, min_chars: int) -> Da
 def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id`` and ``repeats`` of each document with repeated lines: ``line`` (from 0), ``of_doc`` and ``of_line``.
 
-    Lines of ``min_chars`` or more characters are one class if steps of at most ``edits`` edits connect them. A class's
-    first line, by document id and position, is its original; all others repeat it. A shorter line repeats an equal one
+    Lines of ``min_chars`` or more characters are one class if steps of at most ``edits`` edits connect them, or for long
+    lines steps that keep nine tenths of the words. A class's first line, by document id and position, is its original; all others repeat it. A shorter line repeats an equal one
     if the lines beside it repeat those beside the other. Blank lines, null texts and rows without an id are left alone.
     Rows that share an id count as one document.
     """
     def keys(lines, _, __):
-        nodes, codes, start, length = _nodes(list(dict.fromkeys(lines)))
+        distinct = list(dict.fromkeys(lines))
+        nodes, codes, start, length = _nodes(distinct)
         found = segment_keys(codes, start, length, edits)
-        return np.concatenate(found).view(np.int64), np.tile(nodes, len(found))
+        by_words, line = word_keys(*word_sets(distinct), SHARED_PERCENT)
+        return np.concatenate([*found, by_words]).view(np.int64), np.concatenate([np.tile(nodes, len(found)), nodes[line]])
 
     places = store(_over_lines(docs, min_chars, "node bigint, doc_id bigint, line bigint, weight bigint",
                                lambda lines, ids, place: ((n := _nodes(lines))[0], ids, place, n[3])), "lines")

@@ -96,6 +96,23 @@ def test_repeated_lines_equal_brute_force(table):
     assert got == want
 
 
+def test_word_keys_of_lines_equal_those_of_single_sets():
+    lines = [prose(k, 15 + 4 * k) for k in range(60)]
+    words, begin = line_dedup.word_sets(lines)
+    keys, line = line_dedup.word_keys(words, begin, 90)
+    for i, (a, b) in enumerate(zip(begin, begin[1:])):
+        want = ngram_join.segment_keys(words[a:b], ngram_join.Bands(90)) if b - a >= line_dedup.LONG_WORDS else []
+        assert sorted(keys[line == i]) == sorted(want)
+
+
+def test_long_lines_repeat_with_some_words_replaced(table):
+    rows = [(k, prose(k, 25 * k)) for k in range(1, 8)]
+    rows += [(10 + k, changed(text, k, k)) for k, text in rows] + [(20 + k, changed(text, 8 * k, k)) for k, text in rows]
+    rows += [(30, " ".join(reversed(rows[3][1].split(" "))))]
+    got = {r.doc_id: r.repeats[0].of_doc for r in line_dedup.repeated_lines(table(rows)).collect()}
+    assert got == {10 + k: k for k in range(1, 8)}
+
+
 def test_short_lines_go_with_the_passage_they_repeat(table):
     long, other = prose(1, 14), prose(2, 14)
     first = f"Heading\n{long}\n\nfirst note\nsecond note\nthird note\nlast of the notes"
