@@ -27,22 +27,23 @@ def _repeated_words(words: str, size: int) -> str:
         CASE WHEN size(array_distinct(h)) = size(h) THEN 0 ELSE transform(array({repeated}), p -> {covered})[0] END)[0] END"""
 
 
-def apply_rules(docs: DataFrame, host: str = "source", max_documents: int = 100, min_words: int = 20,
-                max_repeated_percent: int = 30, max_removed_percent: int = 70) -> DataFrame:
+def apply_rules(docs: DataFrame, host: str = "source", max_documents: int = 5, min_words: int = 20,
+                max_repeated_percent: int = 30, max_removed_percent: int = 70, max_host_percent: int = 10) -> DataFrame:
     """One row for each document with its measures, ``base_failed``, ``removed_words`` and ``kept``.
 
-    A line that occurs in more than ``max_documents`` documents of its host is removed; lines are compared in lower
-    case, with digits as 0 and without blanks at the ends. A document is rejected if it has fewer than ``min_words``
+    A line that occurs in more than ``max_host_percent`` of its host's documents, and in more than ``max_documents``, is
+    removed; equal texts count as one document here. Lines are compared in lower case, with digits as 0 and without
+    blanks at the ends. A document is rejected if it has fewer than ``min_words``
     words, if too many of its words lie in repeated windows, or if more than ``max_removed_percent`` of its words are
     in removed lines. A null text has no words. Documents without a host are counted as one host. Repeated rows are
-    judged each on its own, and count as so many documents.
+    judged each on its own.
     """
     text = docs.select("doc_id", F.coalesce(F.col(host), F.lit("")).alias("host"), F.coalesce("text", F.lit("")).alias("text"))
     split = text.selectExpr(
         "doc_id", "host", "text", r"filter(split(text, '[\\x20\\x09-\\x0D]+'), w -> w != '') AS words",
         f"filter(split(text, '\\n'), x -> translate(x, {BLANKS}, '') != '') AS lines")
     measured = split.selectExpr(
-        "monotonically_increasing_id() AS row_id", "doc_id", "host", "CAST(size(words) AS BIGINT) AS n_words",
+        "monotonically_increasing_id() AS row_id", "doc_id", "host", "xxhash64(text) AS same_text", "CAST(size(words) AS BIGINT) AS n_words",
         f"CAST(length(translate(text, {BLANKS}, '')) AS BIGINT) AS word_chars",
         "CAST(length(text) - length(translate(text, '#*$%&|<>', '')) AS BIGINT) AS n_symbols",
         "CAST(size(lines) - size(array_distinct(lines)) AS BIGINT) AS n_dup_lines",
@@ -50,8 +51,13 @@ def apply_rules(docs: DataFrame, host: str = "source", max_documents: int = 100,
         r"""transform(lines, x -> struct(xxhash64(regexp_replace(lower(trim(x)), '[0-9]', '0')) AS line,
             size(filter(split(x, '[\\x20\\x09-\\x0D]+'), w -> w != '')) AS words)) AS lines""")
     rows = store(measured, "line-rules")
-    common = (rows.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
-              .groupBy("host", "line").count().where(F.col("count") > max_documents).select("host", "line"))
+    # Each document also has a NULL line, whose count is the host's number of documents.
+    counts = store(rows.groupBy("host", "same_text").agg(F.first("lines").alias("lines"))
+                   .select("host", F.explode(F.expr("array_distinct(concat(transform(lines, x -> x.line), array(CAST(NULL AS BIGINT))))")).alias("line"))
+                   .groupBy("host", "line").count().where((F.col("count") > max_documents) | F.col("line").isNull()), "line-counts")
+    hosts = counts.where("line IS NULL").select("host", F.col("count").alias("documents"))
+    common = (counts.where("line IS NOT NULL").join(hosts, "host")
+              .where(100 * F.col("count") > max_host_percent * F.col("documents")).select("host", "line"))
     removed = (rows.select("row_id", "host", F.explode("lines").alias("l")).select("row_id", "host", "l.line", "l.words")
                .join(common, ["host", "line"]).groupBy("row_id").agg(F.sum("words").alias("removed_words")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
@@ -59,7 +65,7 @@ def apply_rules(docs: DataFrame, host: str = "source", max_documents: int = 100,
             .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (100 * F.col("removed_words") <= max_removed_percent * F.col("n_words")))
-            .drop("row_id", "host"))
+            .drop("row_id", "host", "same_text"))
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

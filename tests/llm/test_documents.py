@@ -177,6 +177,12 @@ def test_rules_equal_brute_force(table):
         assert r.removed_words == removed and r.kept == (not r.base_failed and 100 * removed <= 25 * len(w))
 
 
+def test_common_lines_are_a_share_of_the_host(table):
+    rows = [(i, f"{prose(77, 15)}\n{prose(i, 40)}" + f"\n{prose(78, 15)}" * (i < 8)) for i in range(100)] + [(i, prose(200, 40)) for i in range(100, 120)]
+    got = {r.doc_id: r for r in line_rules.apply_rules(table(rows), host="node").collect()}
+    assert all(got[i].removed_words == (15 if i < 100 else 0) for i, _ in rows)
+
+
 def test_benchmark_items_are_found_with_other_values(spark, table):
     # An invented question, asked again with other names and numbers, and once with values that contradict each other.
     asked = "Today Anna has 12 apples and gives Boris 5 of them, then Anna buys 12 more; how many apples does Anna have now?"
