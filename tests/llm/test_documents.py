@@ -181,6 +181,7 @@ def test_common_lines_are_a_share_of_the_host(table):
     rows = [(i, f"{prose(77, 15)}\n{prose(i, 40)}" + f"\n{prose(78, 15)}" * (i < 8)) for i in range(100)] + [(i, prose(200, 40)) for i in range(100, 120)]
     got = {r.doc_id: r for r in line_rules.apply_rules(table(rows), host="node").collect()}
     assert all(got[i].removed_words == (15 if i < 100 else 0) for i, _ in rows)
+    assert all(got[i].text == text.removeprefix(f"{prose(77, 15)}\n") for i, text in rows)
 
 
 def test_benchmark_items_are_found_with_other_values(spark, table):
