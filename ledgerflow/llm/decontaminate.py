@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.linking import IdFilter
@@ -66,7 +66,8 @@ def template_windows(rows: DataFrame, key: str, sizes: list[int] | None, wanted:
     """``key, window, place, total`` and ``slots``, the values behind the placeholders, of each window of each text.
 
     Without ``sizes``, a text has windows of ``WINDOW`` words, or one of all its words if it has fewer but at least
-    ``FEWEST_WORDS``. Windows with under ``FEWEST_PLAIN`` words that are no placeholders say too little and are left out.
+    ``FEWEST_WORDS``. A template with under ``FEWEST_PLAIN`` words that are no placeholders says too little: such a window
+    goes by its actual words (``exact``), without slots. With ``sizes``, every window is also looked up by these.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,24 +77,28 @@ def template_windows(rows: DataFrame, key: str, sizes: list[int] | None, wanted:
                 plain = np.r_[0, np.cumsum(kind == 0)]
                 length = np.diff(begin)
                 for size in sizes or range(FEWEST_WORDS, WINDOW + 1):
-                    found = windows(template, size).view(np.int64)
-                    place = np.arange(len(found))
+                    place = np.arange(max(0, len(template) - size + 1))
                     text = np.searchsorted(begin, place, side="right") - 1
-                    keep = (place + size <= begin[text + 1]) & (plain[place + size] - plain[place] >= FEWEST_PLAIN)
+                    inside = place + size <= begin[text + 1]
                     if not sizes and size < WINDOW:
-                        keep &= length[text] == size
-                    if wanted:
-                        keep &= wanted.hold(found)
-                    place, text = place[keep], text[keep]
-                    signed = values.view(np.int64)
-                    slots = [signed[p:p + size][kind[p:p + size] > 0] for p in place]
-                    yield pa.record_batch(
-                        [ids.take(pa.array(text)), pa.array(found[keep]), pa.array(place - begin[text]),
-                         pa.array(np.maximum(length[text] - size + 1, 1)), pa.array(np.full(len(place), size, np.int32)), pa.array(slots, pa.list_(pa.int64()))],
-                        [key, "window", "place", "total", "size", "slots"])
+                        inside &= length[text] == size
+                    telling = plain[place + size] - plain[place] >= FEWEST_PLAIN
+                    for exact in (False, True):
+                        found = (mix(windows(values, size) + np.uint64(1)) if exact else windows(template, size)).view(np.int64)
+                        keep = inside & (telling if not exact else ~telling | bool(sizes))
+                        if wanted:
+                            keep &= wanted.hold(found)
+                        at, own = place[keep], text[keep]
+                        signed = values.view(np.int64)
+                        slots = [signed[p:p + size][(kind[p:p + size] > 0) & (not exact)] for p in at]
+                        yield pa.record_batch(
+                            [ids.take(pa.array(own)), pa.array(found[keep]), pa.array(at - begin[own]),
+                             pa.array(np.maximum(length[own] - size + 1, 1)), pa.array(np.full(len(at), size, np.int32)),
+                             pa.array(slots, pa.list_(pa.int64())), pa.array(np.full(len(at), exact))],
+                            [key, "window", "place", "total", "size", "slots", "exact"])
 
     return rows.select(F.col(key).cast("bigint"), "text").mapInArrow(
-        cut, f"{key} bigint, window bigint, place bigint, total bigint, size int, slots array<bigint>")
+        cut, f"{key} bigint, window bigint, place bigint, total bigint, size int, slots array<bigint>, exact boolean")
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
@@ -101,9 +106,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
 
     ``share`` is the part of the item's windows found with consistent values; at least ``min_share`` is needed.
     ``reworded`` says that some value differs. ``benchmark`` has ``item_id`` and ``text``. Items under ``FEWEST_WORDS``
-    words, null texts and rows without an id match nothing. Repeated rows give one result.
+    words, null texts and rows without an id match nothing. Repeated rows give one result. An item of little else than
+    numbers and names is found by its actual words only.
     """
-    items = store(template_windows(benchmark.where("item_id IS NOT NULL"), "item_id", None), "benchmark-windows")
+    cut = template_windows(benchmark.where("item_id IS NOT NULL"), "item_id", None)
+    items = store(cut.withColumn("only_exact", F.min("exact").over(Window.partitionBy("item_id"))).where("exact = only_exact"), "benchmark-windows")
     sizes = sorted(r["size"] for r in items.select("size").distinct().collect()) or [WINDOW]
     asked = items.groupBy("item_id").agg(F.countDistinct("place").alias("asked"))
     held = template_windows(docs.where("doc_id IS NOT NULL"), "doc_id", sizes, IdFilter(items, "window"))

@@ -195,6 +195,13 @@ def test_benchmark_items_are_found_with_other_values(spark, table):
     assert got == {(1, 1): False, (2, 1): True, (5, 4): False, (6, 2): False}
 
 
+def test_items_of_numbers_are_found_as_written(spark, table):
+    # An invented exercise, copied and with another number.
+    items = spark.createDataFrame([(1, "Compute 12 + 7 - 3 * 4 / 2")], "item_id bigint, text string")
+    rows = [(1, prose(1, 20) + ". Compute 12 + 7 - 3 * 4 / 2 " + prose(2, 20)), (2, "Compute 12 + 7 - 3 * 5 / 2"), (3, prose(3, 40))]
+    assert [tuple(r) for r in decontaminate.find_items(table(rows), items).collect()] == [(1, 1, 1.0, False)]
+
+
 def test_personal_data_patterns(table):
     # Invented addresses and numbers.
     text = "ask a.b@mail.example.com, 10.0.0.255 or 10.0.0.256; card 4111 1111 1111 1111 not 4111 1111 1111 1112; +1 (555) 010-9999."
