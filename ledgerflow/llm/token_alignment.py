@@ -16,6 +16,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -83,11 +84,14 @@ class Aligner:
         joined_a, joined_b = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
         groups, links = [], array("i" if self.pair_type == "int" else "q")
         if b"".join(joined_a) == b"".join(joined_b) == chunk.encode():
-            ends_a, ends_b = np.cumsum([*map(len, joined_a)]).tolist(), np.cumsum([*map(len, joined_b)]).tolist()
+            ends_a, ends_b = [*accumulate(map(len, joined_a))], [*accumulate(map(len, joined_b))]
             from_a = from_b = 0
             for to_a, to_b in common_slices(ends_a, ends_b):
                 groups.append(f"{','.join(map(str, a[from_a:to_a]))}|{','.join(map(str, b[from_b:to_b]))}")
-                links.extend([a[i] * self.second_ids + b[j] for i, j in overlaps(ends_a, ends_b, from_a, from_b, to_a, to_b)])
+                if to_a - from_a == to_b - from_b == 1:
+                    links.append(a[from_a] * self.second_ids + b[from_b])
+                else:
+                    links.extend([a[i] * self.second_ids + b[j] for i, j in overlaps(ends_a, ends_b, from_a, from_b, to_a, to_b)])
                 from_a, from_b = to_a, to_b
             self._sizes.extend((len(a), len(b), len(groups)))
         else:
