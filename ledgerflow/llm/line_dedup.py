@@ -34,6 +34,18 @@ SHARED_PERCENT = 90
 CHARS_PER_EDIT = 10  # of lines that share their words
 
 
+def common_start(a: str, b: str) -> int:
+    """How many characters two lines begin with in common."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def within(a: str, b: str, edits: int) -> bool:
     """Whether at most ``edits`` insertions, deletions and replacements of characters turn ``a`` into ``b``.
 
@@ -45,9 +57,9 @@ def within(a: str, b: str, edits: int) -> bool:
         return False
     if len(a) > len(b):
         a, b = b, a
-    start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    start = common_start(a, b)
     a, b = a[start:], b[start:]
-    tail = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), len(a))
+    tail = common_start(a[::-1], b[::-1])
     a, b = a[:len(a) - tail], b[:len(b) - tail]
     if not a:
         return len(b) <= edits
@@ -172,34 +184,42 @@ def _over_lines(docs: DataFrame, min_chars: int, schema: str, make) -> DataFrame
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
 
 
-def alike(a: str, b: str, own: np.ndarray, other: np.ndarray, edits: int) -> bool:
+def alike(a: str, b: str, own: set[bytes], other: set[bytes], edits: int) -> bool:
     """Whether two lines with these word sets are one: within ``edits``, or long, with most words shared and in order."""
-    if within(a, b, edits):
-        return True
-    if min(len(own), len(other)) < LONG_WORDS:
-        return False
-    common = len(np.intersect1d(own, other, assume_unique=True))
-    return (similar(common, len(own) + len(other) - common, SHARED_PERCENT)
-            and within(a, b, max(len(a), len(b)) // CHARS_PER_EDIT))
+    if min(len(own), len(other)) >= LONG_WORDS:
+        common = len(own & other)
+        if similar(common, len(own) + len(other) - common, SHARED_PERCENT):
+            edits = max(edits, max(len(a), len(b)) // CHARS_PER_EDIT)
+    return within(a, b, edits)
+
+
+def distinct_words(line: str) -> set[bytes]:
+    """The words of a line, as ``word_sets`` tells them apart."""
+    return set(line.encode("utf-8", "surrogatepass").lower().split())
 
 
 def _compare(edits: int):
     def compare(rows: pa.Table, part: np.ndarray, forest: Forest) -> None:
         lines = rows["line"].to_pylist()
+        words = [distinct_words(x) for x in lines]
+        both = part.min() != part.max()
+        if len(lines) == 2:
+            if alike(*lines, *words, edits):
+                forest.join(0, 1)
+            return
         length = np.array([len(x) for x in lines])
         letters = np.stack([np.bincount(np.frombuffer(x.encode("utf-32-le"), np.uint32) & 63, minlength=64) for x in lines]).astype(np.int32)
-        words, begin = word_sets(lines)
-        long = np.diff(begin) >= LONG_WORDS
-        both = len(np.unique(part)) > 1
+        long = np.array([len(w) >= LONG_WORDS for w in words])
         for i in range(len(lines) - 1):
             most = np.where(long[i + 1:] & long[i], np.maximum(edits, np.maximum(length[i + 1:], length[i]) // CHARS_PER_EDIT), edits)
             near = (np.abs(length[i + 1:] - length[i]) <= most) & (forest.roots()[i + 1:] != forest.find(i))
             if both:
                 near &= part[i + 1:] != part[i]
             others = np.flatnonzero(near) + i + 1
-            for j in others[np.abs(letters[others] - letters[i]).sum(axis=1) <= 2 * most[others - i - 1]]:
-                if forest.find(i) != forest.find(j) and alike(
-                        lines[i], lines[j], words[begin[i]:begin[i + 1]], words[begin[j]:begin[j + 1]], edits):
+            if len(others):
+                others = others[np.abs(letters[others] - letters[i]).sum(axis=1) <= 2 * most[others - i - 1]]
+            for j in others:
+                if forest.find(i) != forest.find(j) and alike(lines[i], lines[j], words[i], words[j], edits):
                     forest.join(i, j)
 
     return compare
