@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
 BACKOFF = -0.9  # natural log of the weight kept for each step to shorter n-grams
 UNDETERMINED = "und"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 def grams(word: str, length: int) -> list[str]:
@@ -67,8 +68,17 @@ class LanguageModel:
         for length in range(LONGEST_GRAM + 1):
             own = seen[lengths == length]
             self.scores[lengths == length] = np.log((own + 0.5) / (own.sum(axis=0) + 1))
+        self._forget()
+
+    def _forget(self) -> None:
         self._known: dict[str, int] = {}
-        self._table = np.zeros((0, len(column)), np.float32)
+        self._table = np.zeros((0, len(self.languages)), np.float32)
+
+    def __copy__(self) -> LanguageModel:
+        own = object.__new__(LanguageModel)
+        own.languages, own.row, own.scores = self.languages, self.row, self.scores
+        own._forget()
+        return own
 
     def _rows(self, word: str) -> tuple[list[int], int]:
         """Rows of the word, else of its known n-grams of the longest length that has any; and the steps given up."""
@@ -99,10 +109,10 @@ class LanguageModel:
     def classify(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; undetermined without letters or without a learned language."""
         words = WORD.findall((text or "").lower())
-        if not words or not self.languages:
+        if not self.languages or not any(c.isalpha() for w in words for c in w):  # number signs such as ½ are no letters
             return UNDETERMINED, 0.0
         if len(self._known) > CACHED_WORDS:
-            self._known = {}
+            self._forget()
         if new := list(set(words).difference(self._known)):
             self._learn(new)
         total = self._table[[self._known[w] for w in words]].sum(axis=0, dtype=np.float64)
@@ -125,8 +135,9 @@ def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = copy(shared.value)  # the words it gets to know are the task's own and go with it
         for batch in batches:
-            found = [shared.value.classify(t.as_py()) for t in batch.column("text")]
+            found = [model.classify(t.as_py()) for t in batch.column("text")]
             yield pa.record_batch([batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()),
                                    pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])
 

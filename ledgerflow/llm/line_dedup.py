@@ -324,8 +324,11 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
 
 
 def without_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``docs`` with the lines of ``repeated`` taken out of ``text``, and a column ``repeats`` (NULL where none)."""
-    joined = left_join_few(docs, repeated, "doc_id")
+    """``docs`` with the lines of ``repeated`` taken out of ``text``, and a column ``repeats`` (NULL where none).
+
+    A column ``repeats`` of ``docs`` itself gives way to it.
+    """
+    joined = left_join_few(docs.drop("repeats"), repeated, "doc_id")
     gone = F.transform("repeats", lambda r: r["line"])
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone, i.cast("bigint")))
     return joined.withColumn("text", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.text_hash import blocks
 
 GROUP = 1_000
-CACHED_CHUNKS = 800_000
+CACHED_CHUNKS = 400_000
+KEPT_CHUNKS = 100_000  # from one task to the worker's next
 
 
 def spread_evenly(sizes: np.ndarray, windows: int) -> np.ndarray:
@@ -111,13 +112,17 @@ class ChunkTokenizer:
         closed = [c for c in missing if c[-1] in ".," and c[:-1].isalpha()]
         return list(missing.difference(closed).union(c[:-1] for c in closed).difference(self._known)), closed
 
+    def shrink(self, chunks: int) -> None:
+        """Keep this many of the known chunks; frequent ones were met first."""
+        self._known = dict(islice(self._known.items(), chunks))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         chunks = [(t if "\u03a3" in t or "<|" in t else t.lower()).replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
                   for t in texts]
         words, closed = self._missing(chunks)
         if len(self._known) + len(words) + len(closed) > CACHED_CHUNKS:
-            self._known = dict(islice(self._known.items(), CACHED_CHUNKS // 2))  # frequent words were met first
+            self.shrink(CACHED_CHUNKS // 2)
             words, closed = self._missing(chunks)
         self._learn(words)
         for c in closed:
@@ -176,6 +181,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
                 while len(waiting) >= GROUP:
                     group, waiting = waiting[:GROUP], waiting[GROUP:]
                     yield rows(group, fit(np.array([len(p[3]) // 4 for p in group]), capacity))
+        tokenizer.shrink(KEPT_CHUNKS)
         if waiting:
             yield rows(waiting, fit(np.array([len(p[3]) // 4 for p in waiting]), capacity))
 
