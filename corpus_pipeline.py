@@ -18,17 +18,24 @@ from ledgerflow.workspace import store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language of the corpus; those without letters, or torn between languages, go."""
-    found = detect_languages(docs, learn_languages(docs))
+    """Documents in a language of the corpus; those without letters, or torn between languages, go.
+
+    Where no document has a label in ``lang``, there is nothing to learn from and all stay.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
+    found = detect_languages(docs, model)
     rejected = store(found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < 0.5)).select("doc_id").distinct(), "rejected")
     return without(docs, rejected)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that repeat earlier ones; a document of repeats only goes."""
-    left = without_repeats(docs, store(repeated_lines(docs), "repeated-lines"))
-    return (left.where(F.col("repeats").isNull() | F.col("text").rlike(r"\S"))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))  # so no column's name can clash
+    left = without_repeats(whole, store(repeated_lines(docs), "repeated-lines")).where("repeats IS NULL OR text RLIKE '\\\\S'")
+    changed = {"text": F.col("text"), "n_chars": F.length("text")}
+    return left.select(*(changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,7 +56,8 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``ids``."""
-    return left_join_few(docs, ids.withColumn("dropped", F.lit(True)), "doc_id").where("dropped IS NULL").select(docs.columns)
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    return left_join_few(whole, ids.withColumn("dropped", F.lit(True)), "doc_id").where("dropped IS NULL").select("row.*")
 
 
 STAGES = [
