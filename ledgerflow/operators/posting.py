@@ -60,26 +60,28 @@ def bank_rule_matches(lines: DataFrame, rules: DataFrame, overrides: DataFrame)
 
 
 def bank_allocations(lines: DataFrame, rules: DataFrame, details: DataFrame, overrides: DataFrame,
-                     matches: DataFrame | None = None) -> DataFrame:
+                     matches: DataFrame | None = None, override_lines: DataFrame | None = None) -> DataFrame:
     """Rule allocations of lines no override claims, plus override allocations.
 
+    Overrides are applied to ``override_lines`` where given, else to ``lines``.
+
     ``matches`` may hold the surviving rule matches when the caller has them
     already. The two sets never share a line, and each is free of repeats, so
     the union needs no de-duplication shuffle.
     """
     best = bank_rule_matches(lines, rules, overrides) if matches is None else matches
     by_rule = allocate(best, details)
-    by_override = apply_overrides(lines, overrides).withColumn("rule_id", F.lit(None).cast("int"))
+    by_override = apply_overrides(lines if override_lines is None else override_lines, overrides).withColumn("rule_id", F.lit(None).cast("int"))
     return by_rule.unionByName(by_override)
 
 
 def post_bank(lines: DataFrame, rules: DataFrame, details: DataFrame, overrides: DataFrame,
-              matches: DataFrame | None = None) -> DataFrame:
+              matches: DataFrame | None = None, override_lines: DataFrame | None = None) -> DataFrame:
     """One two-leg voucher per allocation: the allocation's account gets
     ``-amount`` with its dimension, the bank account ``+amount``. Vouchers are
     numbered by date, then position descending, file, account, dimension
     (NULL first) and rule (NULL last)."""
-    alloc = bank_allocations(lines, rules, details, overrides, matches)
+    alloc = bank_allocations(lines, rules, details, overrides, matches, override_lines)
     numbered = number_rows(alloc, [
         F.col("date").asc(), F.col("rownum").desc(), F.col("statement_file").asc(),
         F.col("account").asc_nulls_first(), F.col("dimension").asc_nulls_first(), F.col("rule_id").asc_nulls_last(),

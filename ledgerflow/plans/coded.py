@@ -43,9 +43,12 @@ def assign_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.assign_series(_parsed(spark, tables_dir))
 
 
-def coded_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Journal legs of the coded entries (not stored)."""
-    return C.post_entries(_checked(spark, tables_dir))
+def coded_legs(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """Journal legs of the coded entries (not stored); ``rejects`` names a folder for the entries left out, with reasons."""
+    checked = _checked(spark, tables_dir)
+    if rejects:
+        C.reject_rows(checked).write.parquet(rejects)
+    return C.post_entries(checked)
 
 
 def post_coded_entries(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

@@ -65,7 +65,11 @@ def type_invoice_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_invoice_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with no template or a missing required field, with the reason."""
     ext, _ = _extracted(spark, tables_dir)
-    return ext.where(F.col("reason").isNotNull()).select("file_name", "issuer", "reason")
+    return rejected_documents(ext)
+
+
+def rejected_documents(extracted: DataFrame) -> DataFrame:
+    return extracted.where(F.col("reason").isNotNull()).select("file_name", "issuer", "reason")
 
 
 def invoice_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,9 +109,13 @@ def assign_invoice_accounts(spark: SparkSession, tables_dir: str, rules=None) ->
     return P.assign_invoice_accounts(records, DEFAULT_INVOICE_RULES if rules is None else rules)
 
 
-def invoice_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Journal legs of the document invoices (not stored)."""
-    return P.post_invoices(assign_invoice_accounts(spark, tables_dir))
+def invoice_legs(spark: SparkSession, tables_dir: str, rules=None, rejects: str | None = None) -> DataFrame:
+    """Journal legs of the document invoices (not stored); ``rejects`` names a folder for the documents left out, with reasons."""
+    ext, tmpl = _extracted(spark, tables_dir)
+    if rejects:
+        rejected_documents(ext).write.parquet(rejects)
+    records = D.complete(ext, tmpl).select(*D.INVOICE_COLUMNS)
+    return P.post_invoices(P.assign_invoice_accounts(records, DEFAULT_INVOICE_RULES if rules is None else rules))
 
 
 def post_document_invoices(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -123,8 +131,7 @@ def write_invoice_outputs(records: DataFrame, extracted: DataFrame, folder: str)
     writes = [
         lambda: write_invoice_json(records, f"{folder}/documents"),
         lambda: write_sorted_json(records, folder, "collection.json", [F.col("date").asc_nulls_last(), "file_name"]),
-        lambda: extracted.where(F.col("reason").isNotNull()).select("file_name", "issuer", "reason")
-        .write.mode("overwrite").json(f"{folder}/rejects"),
+        lambda: rejected_documents(extracted).write.mode("overwrite").json(f"{folder}/rejects"),
     ]
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for f in [pool.submit(w) for w in writes]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,8 @@ FEEDS = [
 ]
 
 
-def feed_legs(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
-    """The seven feeds' legs, tagged with source and series.
+def feed_legs(spark: SparkSession, tables_dir: str, feeds: Mapping[str, Callable] | None = None) -> list[DataFrame]:
+    """The seven feeds' legs, tagged with source and series; ``feeds`` replaces the posting of single ones.
 
     Building a feed runs its own jobs (numbering stores its vouchers), and the
     feeds do not depend on each other, so they are built from a thread pool:
@@ -37,7 +38,7 @@ def feed_legs(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
     """
     def build(item):
         name, legs = item
-        return J.tag_feed(legs(spark, tables_dir), *J.FEED_TAGS[name])
+        return J.tag_feed((feeds or {}).get(name, legs)(spark, tables_dir), *J.FEED_TAGS[name])
 
     with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
         return list(pool.map(build, FEEDS))
@@ -46,14 +47,15 @@ def feed_legs(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
 VOUCHER_KEYS = ["source", "series", "voucher_no"]
 
 
-def build_journal(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+def build_journal(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                  feeds: Mapping[str, Callable] | None = None) -> DataFrame:
     """Consolidate the feeds once, write the journal in its order, publish it as a view.
 
     Vouchers whose legs do not sum to zero are written beside it, as ``unbalanced``. Every export and report takes
     the stored table as ``journal``, so the feeds are computed once per run.
     """
     folder = new_folder(spark, "journal", out_root)
-    stored = publish(J.order_journal(J.consolidate(feed_legs(spark, tables_dir))), f"{folder}/legs")
+    stored = publish(J.order_journal(J.consolidate(feed_legs(spark, tables_dir, feeds))), f"{folder}/legs")
     materialize(stored, JOURNAL_VIEW)
     publish(J.unbalanced(stored, VOUCHER_KEYS), f"{folder}/unbalanced")
     return stored

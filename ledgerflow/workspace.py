@@ -10,6 +10,7 @@ executors could not see it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,13 @@ def new_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
     return f"{shared_root(spark, root)}/ledgerflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path or glob."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def store(df: DataFrame, job: str, root: str | None = None) -> DataFrame:
     """``df`` written as Parquet to a fresh shared folder and read back, which cuts its lineage.
 
@@ -47,15 +55,20 @@ def store(df: DataFrame, job: str, root: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str | Mapping[str, DataFrame], name: str, spread: bool = True) -> DataFrame:
     """One input table, stored as ``<tables_dir>/<name>.parquet``.
 
+    In place of a folder, every job also takes the tables themselves by name: read from source files, taken from stored
+    histories, or cut off at a date. They are used as they are.
+
     A Parquet row group is never split, so a table kept as one small file
     scans in a single task and everything before its first shuffle runs on
     one core. With ``spread``, a table that arrives in fewer partitions than
     the cluster's default parallelism is spread round-robin over that many;
     large tables already arrive in many partitions and are left alone.
     """
+    if isinstance(tables_dir, Mapping):
+        return tables_dir[name]
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     if spread:
         target = spark.sparkContext.defaultParallelism
