@@ -57,7 +57,8 @@ def batch_cursors(rows: DataFrame, cursor: str, prior: Column | None = None,
 def kept_rows(rows: DataFrame, cursor: str, prior: Column | None = None, first_seq: Column | None = None) -> DataFrame:
     """Rows whose cursor value is strictly after the cursor in force for their batch, with the batch's ``_seq``."""
     cur = batch_cursors(rows, cursor, prior, first_seq).select(BATCH, "_before", SEQ)
-    joined = rows.join(cur, BATCH)
+    # One row for each export file of this load: the rows themselves are not shuffled.
+    joined = rows.join(F.broadcast(cur), BATCH)
     keep = F.col(cursor).isNotNull() & (F.col("_before").isNull() | (F.col(cursor) > F.col("_before")))
     return joined.withColumn("_kept", keep).drop("_before")
 

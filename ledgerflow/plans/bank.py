@@ -196,8 +196,9 @@ def latest_bank_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.where(F.col("statement_file") == newest)
 
 
-def _history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bank = _bank(spark, tables_dir)
+def history_rows(bank_lines: DataFrame) -> DataFrame:
+    """Typed bank rows tagged with their batch and load order, both the export's name."""
+    bank = N.normalize_bank(bank_lines)
     return bank.withColumn(inc.BATCH, F.col("statement_file")).withColumn(inc.ORDER, F.col("statement_file"))
 
 
@@ -214,7 +215,7 @@ def load_bank_history(spark: SparkSession, tables_dir: str, history_root: str |
 
     root = history_root or new_folder(spark, "bank_history")
     table = inc.HistoryTable(spark, root, key="ref", cursor="date")
-    table.load(_history_rows(spark, tables_dir))
+    table.load(history_rows(read_table(spark, tables_dir, "bank_lines")))
     history = table.read().withColumn("row_id", md5_key(F.col("date"), F.col("rownum"))).select(*HISTORY_COLUMNS)
     Q.primary_key_problems(history, "row_id", "bank history").write.mode("overwrite").parquet(f"{root}/checks")
     return history
@@ -222,7 +223,7 @@ def load_bank_history(spark: SparkSession, tables_dir: str, history_root: str |
 
 def append_bank_lines(spark: SparkSession, tables_dir: str, history_root: str | None = None) -> DataFrame:
     """Add the lines after the stored history's last date to it; every input row comes back with ``loaded``."""
-    rows = _history_rows(spark, tables_dir)
+    rows = history_rows(read_table(spark, tables_dir, "bank_lines"))
     table = inc.HistoryTable(spark, history_root or new_folder(spark, "bank_appended"), key=None, cursor="date")
     flagged = table.flagged(rows)
     table.load(rows)

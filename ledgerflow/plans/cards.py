@@ -87,7 +87,7 @@ def latest_card_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_rows(card_charges: DataFrame) -> DataFrame:
     """Card rows tagged with their batch (export file) and load order (export time, then name)."""
     order = card_charges.groupBy("export_file").agg(F.min("exported_at").alias("_first_export"))
-    tagged = card_charges.join(order, "export_file")
+    tagged = card_charges.join(F.broadcast(order), "export_file")  # one row for each export
     key = F.concat(F.date_format("_first_export", "yyyyMMddHHmmss.SSSSSS"), F.lit("|"), F.col("export_file"))
     return tagged.withColumn(inc.BATCH, F.col("export_file")).withColumn(inc.ORDER, key).drop("_first_export")
 

@@ -72,16 +72,20 @@ HISTORY_COLUMNS = ["invoice_number", "status", "channel", "date", "due_date", "r
                    "sender", "ref", "row_id"]
 
 
+def history_rows(rows: DataFrame) -> DataFrame:
+    """E-invoice history rows tagged with their batch and load order, both the month of arrival."""
+    month = F.date_format("received_at", "yyyy-MM")
+    return N.normalize_einvoices(rows).withColumn(inc.BATCH, month).withColumn(inc.ORDER, month)
+
+
 def load_einvoice_history(spark: SparkSession, tables_dir: str, history_root: str | None = None) -> DataFrame:
     """Load e-invoices month by month (of arrival) into a stored history.
 
     Strict cursor on the arrival time, delete-by-reference, insert.
     """
     root = history_root or new_folder(spark, "einvoice_history")
-    rows = N.normalize_einvoices(_einvoices(spark, tables_dir))
-    month = F.date_format("received_at", "yyyy-MM")
     table = inc.HistoryTable(spark, root, key="ref", cursor="received_at")
-    table.load(rows.withColumn(inc.BATCH, month).withColumn(inc.ORDER, month))
+    table.load(history_rows(_einvoices(spark, tables_dir)))
     hist = table.read().withColumn("row_id", md5_key(F.col("sender"), F.col("invoice_number"))).select(*HISTORY_COLUMNS)
     Q.null_counts(hist, [("einvoice_history.date", "date"), ("einvoice_history.due_date", "due_date"),
                          ("einvoice_history.received_at", "received_at")]).write.mode("overwrite").parquet(f"{root}/checks")

@@ -47,20 +47,23 @@ def feed_legs(spark: SparkSession, tables_dir: str, feeds: Mapping[str, Callable
 VOUCHER_KEYS = ["source", "series", "voucher_no"]
 
 
-def build_journal(spark: SparkSession, tables_dir: str, out_root: str | None = None,
-                  feeds: Mapping[str, Callable] | None = None) -> DataFrame:
-    """Consolidate the feeds once, write the journal in its order, publish it as a view.
+def write_journal(spark: SparkSession, tables_dir: str, folder: str, feeds: Mapping[str, Callable] | None = None) -> DataFrame:
+    """Consolidate the feeds once, write the journal in its order as ``legs`` below ``folder``, publish it as a view.
 
     Vouchers whose legs do not sum to zero are written beside it, as ``unbalanced``. Every export and report takes
     the stored table as ``journal``, so the feeds are computed once per run.
     """
-    folder = new_folder(spark, "journal", out_root)
     stored = publish(J.order_journal(J.consolidate(feed_legs(spark, tables_dir, feeds))), f"{folder}/legs")
     materialize(stored, JOURNAL_VIEW)
     publish(J.unbalanced(stored, VOUCHER_KEYS), f"{folder}/unbalanced")
     return stored
 
 
+def build_journal(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The journal of all feeds, stored in a new folder."""
+    return write_journal(spark, tables_dir, new_folder(spark, "journal", out_root))
+
+
 def general_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consolidated journal, in series, voucher, account order."""
     return J.order_journal(build_journal(spark, tables_dir))

@@ -94,7 +94,7 @@ def test_history_reload_and_restart_change_nothing(spark):
     tables = support.tables_dir("sf0.001")
     once = support.spark_rows(bank.load_bank_history(spark, tables, _scratch()))
     root = _scratch()
-    rows = bank._history_rows(spark, tables)
+    rows = bank.history_rows(read_table(spark, tables, "bank_lines"))
     files = sorted(r[0] for r in rows.select("statement_file").distinct().collect())
     table = inc.HistoryTable(spark, root, key="ref", cursor="date")
     table.load(rows.where(F.col("statement_file").isin(files[: len(files) // 2])))
