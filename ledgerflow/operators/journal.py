@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_start
@@ -117,7 +117,6 @@ def journal_head(presented: DataFrame, since: _dt.date, n: int = 5) -> DataFrame
              ["date", "account", "series", "voucher", "source", "debit", "credit", "dimension", "memo"]]
     top = presented.where(F.col("date") >= F.lit(since)).orderBy(*order).limit(n)
     # The ranking window runs over at most n rows.
-    from pyspark.sql import Window
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "date", "account", "series", "voucher", "debit", "credit", "memo", "dimension", "source")
 
@@ -128,6 +127,25 @@ def unbalanced(legs: DataFrame, keys: list[str]) -> DataFrame:
         .where(F.col("total") != 0)
 
 
+def carry_balances(movements: DataFrame, openings: DataFrame) -> DataFrame:
+    """Monthly ``opening`` and ``closing`` balances per account, from monthly movements and the ledger's opening balances.
+
+    ``movements`` has account, month, debit and credit; ``openings`` has account, name and balance, and several rows of one
+    account add up. An account without a movement gets one row without a month. The window runs over an account's months,
+    the one without a date last.
+    """
+    start = openings.groupBy("account").agg(F.sum(F.coalesce("balance", F.lit(0))).alias("start"), F.min("name").alias("name"))
+    none = F.lit(0).cast(TOTAL)
+    rows = movements.select("account", "month", "debit", "credit").join(start, "account", "full").select(
+        "account", "month", "name", F.coalesce("start", none).alias("start"), F.coalesce("debit", none).alias("debit"),
+        F.coalesce("credit", none).alias("credit"))
+    upto = Window.partitionBy("account").orderBy(F.col("month").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.col("start") + F.sum(F.col("debit") - F.col("credit")).over(upto)
+    return rows.withColumn("closing", closing).select(
+        "account", "month", "name", (F.col("closing") - F.col("debit") + F.col("credit")).cast(TOTAL).alias("opening"),
+        F.col("debit").cast(TOTAL).alias("debit"), F.col("credit").cast(TOTAL).alias("credit"), F.col("closing").cast(TOTAL).alias("closing"))
+
+
 def account_balances(presented: DataFrame) -> DataFrame:
     """Monthly debit, credit and net movement per account (a trial balance)."""
     g = presented.groupBy("account", month_start("date").alias("month")).agg(

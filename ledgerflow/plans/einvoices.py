@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,6 +94,23 @@ def load_einvoice_history(spark: SparkSession, tables_dir: str, history_root: st
     return hist
 
 
+def open_payables_by_age(spark: SparkSession, tables_dir: str, as_of: _dt.date = _dt.date(2025, 12, 31)) -> DataFrame:
+    """What is still owed to each supplier on ``as_of``, by how long it is overdue.
+
+    The inbox lists an invoice again whenever its status changes. It is open if no row says that it was paid or rejected,
+    and its dates and gross are those of the row received last.
+    """
+    last = F.max(F.struct("received_at", "gross", "due_date", "invoice_date"))
+    invoices = _einvoices(spark, tables_dir).groupBy("sender", "invoice_number").agg(
+        last.alias("last"), F.max(F.coalesce(F.col("status").isin("paid", "rejected"), F.lit(False))).alias("settled"))
+    days = F.date_diff(F.lit(as_of), "due_date")
+    age = (F.when(days.isNull(), "no due date").when(days <= 0, "not due").when(days <= 30, "1-30").when(days <= 60, "31-60")
+           .when(days <= 90, "61-90").otherwise("over 90"))
+    return (invoices.where(~F.col("settled") & (F.col("last.invoice_date") <= F.lit(as_of))).select("sender", "last.*")
+            .groupBy("sender", age.alias("age")).agg(
+                F.count(F.lit(1)).alias("invoices"), F.sum("gross").cast(TOTAL).alias("gross"), F.min("due_date").alias("oldest_due")))
+
+
 # --- reference SQL (DuckDB; input tables registered as views under their names) ---
 
 EINVOICE_SQL = """
@@ -156,3 +175,20 @@ SELECT k.invoice_number, k.status, k.channel, k.date, k.due_date, k.received_at,
 FROM kept k LEFT JOIN latest t ON t.ref = k.ref
 WHERE k.ref IS NULL OR k.batch = t.last_batch
 """
+
+OPEN_PAYABLES_BY_AGE_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY sender, invoice_number ORDER BY received_at DESC, gross DESC, due_date DESC NULLS LAST,
+                                 invoice_date DESC) AS place,
+           bool_or(status IN ('paid', 'rejected')) OVER (PARTITION BY sender, invoice_number) AS settled
+    FROM einvoices
+),
+owed AS (
+    SELECT *, DATE '2025-12-31' - due_date AS days FROM ranked
+    WHERE place = 1 AND NOT settled AND invoice_date <= DATE '2025-12-31'
+)
+SELECT sender, CASE WHEN days IS NULL THEN 'no due date' WHEN days <= 0 THEN 'not due' WHEN days <= 30 THEN '1-30'
+                    WHEN days <= 60 THEN '31-60' WHEN days <= 90 THEN '61-90' ELSE 'over 90' END AS age,
+       count(*) AS invoices, CAST(sum(gross) AS DECIMAL(28,2)) AS gross, min(due_date) AS oldest_due
+FROM owed GROUP BY ALL
+"""

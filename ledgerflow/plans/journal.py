@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import journal as J
 from ledgerflow.plans import bank, cards, coded, einvoices, invoices, sheets
 from ledgerflow.sinks import materialize, publish, write_csv_by_group
-from ledgerflow.workspace import new_folder
+from ledgerflow.workspace import new_folder, read_table
 
 JOURNAL_VIEW = "general_journal"
 
@@ -167,3 +167,8 @@ def vat_by_month(spark: SparkSession, tables_dir: str, accounts: list[str] | Non
 def account_balances(spark: SparkSession, tables_dir: str, journal: DataFrame | None = None) -> DataFrame:
     """Monthly trial balance per account."""
     return J.account_balances(present_journal(spark, tables_dir, journal))
+
+
+def trial_balance_with_openings(spark: SparkSession, tables_dir: str, journal: DataFrame | None = None) -> DataFrame:
+    """Monthly trial balance that starts from the table ``opening_balances``."""
+    return J.carry_balances(account_balances(spark, tables_dir, journal), read_table(spark, tables_dir, "opening_balances"))

@@ -20,13 +20,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.operators import coded as C
 from ledgerflow.operators import documents as D
 from ledgerflow.operators import incremental as inc
+from ledgerflow.operators import journal as J
+from ledgerflow.operators import posting as P
 from ledgerflow.operators.normalize import price_spread
 from ledgerflow.operators.quality import flag_not_in
+from ledgerflow.plans.invoices import DEFAULT_INVOICE_RULES
+from ledgerflow.sinks import write_invoice_json
+from ledgerflow.sources.files import file_base_name, numbered_lines
+
+TEXT_SCHEMA = StructType([StructField("value", StringType())])
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -85,6 +92,11 @@ def stream_coded_entries(
     max_files: int | None = None,
 ) -> None:
     """Parse, number, check and post coded-entry files as they arrive; legs and rejects per epoch."""
+    post_entry_stream(_source(spark, source_dir, schema, "parquet", max_files), posting_rules, out_dir, checkpoint)
+
+
+def post_entry_stream(entry_lines: DataFrame, posting_rules: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Post a stream of coded-entry lines, each file whole in one micro-batch."""
     rules = posting_rules.cache()
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -92,7 +104,7 @@ def stream_coded_entries(
         C.reject_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/rejects/epoch={epoch}")
         C.post_entries(checked).write.mode("overwrite").parquet(f"{out_dir}/legs/epoch={epoch}")
 
-    _run(_source(spark, source_dir, schema, "parquet", max_files), handle, checkpoint)
+    _run(entry_lines, handle, checkpoint)
 
 
 def stream_documents(
@@ -105,16 +117,54 @@ def stream_documents(
     max_files: int | None = None,
 ) -> None:
     """Extract arriving invoice documents into records and reject reports, per epoch."""
+    extract_document_stream(_source(spark, source_dir, schema, "parquet", max_files), templates, out_dir, checkpoint)
+
+
+def extract_document_stream(documents: DataFrame, templates: list[D.Template], out_dir: str, checkpoint: str) -> None:
+    """Extract a stream of documents (file_name, text); records are stored as a table and as one JSON record each."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         checked = D.with_reject_reason(D.extract(D.classify(batch, templates), templates), templates).cache()
-        D.complete(checked, templates).select(*D.INVOICE_COLUMNS).write.mode("overwrite") \
-            .parquet(f"{out_dir}/records/epoch={epoch}")
+        records = D.complete(checked, templates).select(*D.INVOICE_COLUMNS)
+        records.write.mode("overwrite").parquet(f"{out_dir}/records/epoch={epoch}")
+        write_invoice_json(records, f"{out_dir}/json/epoch={epoch}")
         checked.where(F.col("reason").isNotNull()).select("file_name", "issuer", "reason").write.mode("overwrite") \
             .parquet(f"{out_dir}/rejects/epoch={epoch}")
         checked.unpersist()
 
-    _run(_source(spark, source_dir, schema, "parquet", max_files), handle, checkpoint)
+    _run(documents, handle, checkpoint)
+
+
+def take_in_inbox(spark: SparkSession, documents_dir: str, entries_dir: str, templates: list[D.Template], posting_rules: DataFrame,
+                  out_dir: str, max_files: int | None = None) -> None:
+    """Take in the invoice documents (``*.pdf``, as text) and coded-entry text files that have arrived since the last call.
+
+    Every file is handled once, however often this stops and starts. Results go below ``out_dir``: ``documents`` has
+    records, JSON and rejects, ``entries`` has legs and rejects, and ``checkpoints`` what has been taken in.
+    """
+    whole = {"wholetext": "true"}
+    documents = _source(spark, documents_dir, TEXT_SCHEMA, "text", max_files, whole | {"pathGlobFilter": "*.pdf"})
+    extract_document_stream(documents.select(file_base_name().alias("file_name"), F.col("value").alias("text")), templates,
+                            f"{out_dir}/documents", f"{out_dir}/checkpoints/documents")
+    entries = _source(spark, entries_dir, TEXT_SCHEMA, "text", max_files, whole)
+    post_entry_stream(numbered_lines(entries), posting_rules, f"{out_dir}/entries", f"{out_dir}/checkpoints/entries")
+
+
+def inbox_journal(spark: SparkSession, out_dir: str, invoice_rules: list[tuple] = DEFAULT_INVOICE_RULES) -> DataFrame:
+    """Journal lines of everything an inbox has taken in so far.
+
+    Document vouchers are numbered over all documents, so a late document may renumber others. Coded entries are numbered
+    within their file and stay as they were posted.
+    """
+    records, legs = read_epochs(spark, f"{out_dir}/documents/records"), read_epochs(spark, f"{out_dir}/entries/legs")
+    feeds = []
+    if records is not None:
+        feeds.append(J.tag_feed(P.post_invoices(P.assign_invoice_accounts(records, invoice_rules)), *J.FEED_TAGS["invoices"]))
+    if legs is not None:
+        feeds.append(J.tag_feed(legs, *J.FEED_TAGS["coded"]))
+    if not feeds:
+        raise FileNotFoundError(f"nothing has been taken in below {out_dir}")
+    return J.order_journal(J.consolidate(feeds))
 
 
 PRICE_CURRENCY = "USD"
