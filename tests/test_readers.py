@@ -155,3 +155,29 @@ def test_month_names_in_dates(spark):
     row = spark.range(1).select(F.to_date(F.lit("5 Jan 2024"), lenient_date_format("dd MMM yyyy")).alias("a"),
                                 F.to_date(F.lit("5.1.2024"), lenient_date_format("dd.MM.yyyy")).alias("b")).first()
     assert row.a == row.b == dt.date(2024, 1, 5)
+
+
+def test_workbook_dates_follow_cell_styles(spark, folder):
+    """A made-up sheet: styled day numbers are dates, plain numbers stay numbers, and text keeps blanks, zeros and escapes."""
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    styles = (f'<styleSheet {ns}><numFmts><numFmt numFmtId="170" formatCode="[$-40B]d.m.yy&quot;y&quot;"/><numFmt numFmtId="171" '
+              'formatCode="0.00&quot; days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="22"/>'
+              '<xf numFmtId="170"/><xf numFmtId="171"/></cellXfs></styleSheet>')
+    cells = [("s", "1", "45292"), ("s", "2", "45292.5625"), ("s", "3", "45293"), ("s", "4", "45292"), ("s", "0", "12.50"), ("s", "1", "59")]
+    row = "".join(f'<c r="{c}2" s="{style}"><v>{v}</v></c>' for c, (_, style, v) in zip("ABCDEF", cells))
+    row += '<c r="G2" t="inlineStr"><is><t xml:space="preserve"> 007_x000D_</t></is></c>'
+    header = "".join(f'<c r="{c}1" t="inlineStr"><is><t>{c.lower()}</t></is></c>' for c in "ABCDEFG")
+    data = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(_xlsx({"S": [["x"]]}))) as plain, zipfile.ZipFile(data, "w") as z:
+        for name in plain.namelist():
+            own = f'<worksheet {ns}><sheetData><row r="1">{header}</row><row r="2">{row}</row><row r="4"><c r="A4" s="1"><v>45294</v></c></row></sheetData></worksheet>'
+            z.writestr(name, own if "worksheets/" in name else plain.read(name))
+        z.writestr("xl/styles.xml", styles)
+    _write(f"{folder}/a +%20.xlsx", data.getvalue())
+    columns = {"a": "date", "b": "timestamp_ntz", "c": "date", "d": "int", "e": "decimal(18,2)", "f": "date", "g": "string"}
+    got = sorted(tuple(r) for r in workbook.read_sheet(spark, f"{folder}/*.xlsx", columns, "file", "at").collect())
+    assert got == [("a +%20.xlsx", 1, dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 13, 30), dt.date(2024, 1, 2), 45292, Dec("12.50"),
+                    dt.date(1900, 2, 28), " 007\r"),
+                   ("a +%20.xlsx", 3, dt.date(2024, 1, 3), None, None, None, None, None, None)]
+    with pytest.raises(Exception, match="no column zz"):
+        workbook.read_sheet(spark, f"{folder}/*.xlsx", {"zz": "string"}, "file").collect()
