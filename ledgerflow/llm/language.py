@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.labelled import bounded_sample, fold
+from ledgerflow.llm.text_hash import release_memory
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
@@ -140,6 +141,8 @@ def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             found = [model.classify(t.as_py()) for t in batch.column("text")]
             yield pa.record_batch([batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()),
                                    pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])
+        del model
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(detect, "doc_id bigint, lang_pred string, score double")
 

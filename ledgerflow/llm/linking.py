@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.text_hash import release_memory
 from ledgerflow.workspace import store
 
 CELL_ITEMS = 2_000
@@ -72,6 +73,8 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
         last = tuple(c[-1] for c in columns)
     if held:
         yield pa.Table.from_batches(held)
+    held.clear()
+    release_memory()
 
 
 class Forest:

@@ -1,19 +1,21 @@
 """Vectorised hashing of words and substrings, over blocks of documents.
 
-Texts arrive in Arrow batches. ``blocks`` cuts them into blocks of a few million characters, so the work arrays stay
+Texts arrive in Arrow batches. ``blocks`` cuts them into blocks of half a million characters, so the work arrays stay
 small whatever the batch holds; only a single longer text makes a larger block.
 """
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU library only
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -58,6 +60,13 @@ class Substrings:
         return mix(shifted + (end - start).astype(np.uint64))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers wait for their next task, and other processes need it meanwhile."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges of an Arrow string array that hold about ``BLOCK_BYTES`` each; every row is in one range."""
     sizes = np.cumsum(np.diff(_offsets(texts)))
@@ -67,6 +76,7 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
         stop = max(start + 1, int(np.searchsorted(sizes, before + BLOCK_BYTES, side="right")))
         yield start, stop
         start = stop
+    release_memory()
 
 
 def _offsets(texts: pa.Array) -> np.ndarray:
