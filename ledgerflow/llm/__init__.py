@@ -12,6 +12,9 @@ Each module holds one operator and the job that runs it over a folder of tables:
 * ``decontaminate``  benchmark items in documents, also with other numbers and names
 * ``packing``        token sequences of near-equal length
 * ``disclosure``     personal data and the terms that give it away
+* ``source_mix``     sources mixed to target weights
+* ``hard_negatives`` close vectors of other labels
+* ``token_alignment`` tokens of two tokenizers over the same bytes
 
 ``text_hash``, ``linking`` and ``labelled`` are shared by them.
 Operators read only the columns they name (``doc_id`` and ``text`` unless said otherwise); other columns of the
