@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Callable
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,9 +31,23 @@ def only(spans: str, kinds: tuple[str, ...]) -> Column:
     return F.filter(spans, lambda s: s["kind"].isin(*kinds))
 
 
-def replaced(text: str, spans: str) -> Column:
-    """The text with every span replaced by its kind in angle brackets; of overlapping spans the first one counts."""
-    return F.expr(f"""transform(array(aggregate({spans}, struct('' AS done, 0L AS at),
-        (s, x) -> IF(x.start < s.at, s, struct(s.done || substring({text}, int(s.at) + 1, int(x.start - s.at)) || '<' || x.kind || '>' AS done,
-                                               x.end AS at)))),
-        s -> s.done || substring({text}, int(s.at) + 1))[0]""")
+def overlaps(spans: list[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """A test whether any of ``spans`` shares a character with a range, in logarithmic time."""
+    ordered = sorted((a, b) for _, a, b in spans)
+    starts, furthest = [a for a, _ in ordered], list(accumulate((b for _, b in ordered), max))
+
+    def test(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and furthest[before - 1] > start
+
+    return test
+
+
+def replaced(text: str, spans: list[dict]) -> str:
+    """The text with every span, ordered by start, replaced by its kind in angle brackets; overlapping spans become one."""
+    parts, at = [], 0
+    for s in spans:
+        if s["start"] >= at:
+            parts += [text[at:s["start"]], f"<{s['kind']}>"]
+        at = max(at, s["end"])
+    return "".join([*parts, text[at:]])

@@ -219,18 +219,43 @@ def test_terms_that_reveal_a_person_are_found(table):
     assert {texts[r.doc_id][s.start:s.end] for r in got for s in r.spans if s.kind == "term"} == {"Zorblax"}
 
 
-def test_secrets_beyond_the_patterns(table):
-    # Invented credentials: hex after a keyword trains the network, the last row has one without keyword or pattern.
+def credential_rows():
+    """Invented credentials: hex after a keyword in each of 150 texts, and 200 texts with long names of chapters."""
     r = random.Random(2)
     rows = [(i, f"{prose(i, 20)} password={r.randbytes(9).hex()} {prose(i + 1000, 20)}") for i in range(150)]
-    rows += [(i, f"{prose(i, 20)} {prose(i, 1)}-chapter-{i}-{prose(i, 2).replace(' ', '-')} {prose(i, 9)}") for i in range(200, 400)]
-    docs = table(rows)
-    network = secret_scan.learn_secrets(docs)
-    hidden = "b7db7aa4a5f_cc78305e1c"
-    got = {r.doc_id: r.spans for r in secret_scan.scan_secrets(table([*rows, (900, f"{prose(5, 20)} {hidden} {prose(6, 20)}")]), network).collect()}
-    assert all([s.kind for s in got[i]][:1] == ["assign"] for i in range(150))
-    assert sum(bool(got[i]) for i in range(200, 400)) <= 4
-    assert [s.kind for s in got[900]] == ["learned"]
+    return rows + [(i, f"{prose(i, 20)} {prose(i, 1)}-chapter-{i}-{prose(i, 2).replace(' ', '-')} {prose(i, 9)}") for i in range(200, 400)]
+
+
+def test_secrets_beyond_the_patterns(table):
+    rows = credential_rows()
+    network = secret_scan.learn_secrets(table(rows))
+    hidden = "b7db7aa4a5f_cc78305e1c"  # invented; neither keyword nor pattern gives it away
+    far = "-".join([*prose(3, 60).split(), "b7db7aa4a5f_cc78305e1c97d0"])  # the same at the end of a long name
+    more = [(900, f"{prose(5, 20)} {hidden} {prose(6, 20)}"), (901, f"{prose(5, 20)} {far} {prose(6, 20)}")]
+    got = {r.doc_id: r for r in secret_scan.scan_secrets(table([*rows, *more]), network).collect()}
+    assert all([s.kind for s in got[i].spans][:1] == ["assign"] for i in range(150))
+    assert sum(bool(got[i].spans) for i in range(200, 400)) <= 4
+    assert [[s.kind for s in got[i].spans] for i in (900, 901)] == [["learned"], ["learned"]]
+    assert min(got[i].score for i in range(150)) > np.median([got[i].score for i in range(200, 400)])
+
+
+def test_a_network_is_trained_on_few_findings(table):
+    rows = credential_rows()[145:]  # 5 findings
+    network = secret_scan.learn_secrets(table(rows))
+    assert network is not None and 0 < network.threshold < 1
+    assert secret_scan.learn_secrets(table(rows[5:])) is None  # no finding to learn from
+
+
+def test_fixed_secret_patterns_on_random_texts():
+    """Leftmost matches that do not overlap, then the tests of length; pieces are invented."""
+    plain = {"assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 12),
+             "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18), "hex": (re.compile("[0-9a-f]+"), 0, 16)}
+    r = random.Random(4)
+    pieces = ["password", "Token", "api_key", "APIKEY", "secret", "'", '"', ": ", "=", " = ", "AKIA", "AKIAAKIA", "abcdef012345", "0f", "XYZ9", "é", " ", "\n", "ſecret"]
+    for _ in range(3000):
+        text = "".join(r.choices(pieces, k=r.randint(1, 14)))
+        want = {(kind, *m.span()) for kind, (p, group, least) in plain.items() for m in p.finditer(text) if len(m[group]) >= least}
+        assert set(secret_scan.pattern_spans(text)) == want
 
 
 def test_language_and_quality_on_held_out_documents(spark):
