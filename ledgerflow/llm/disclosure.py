@@ -1,9 +1,9 @@
 """Personal data in texts, and the terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Each distinct value is a protected
-entity. How strongly a nearby term reveals it is estimated from the corpus: the pointwise mutual information of term
-and entity, as a share of the entity's own information. A term that reveals more than the threshold becomes a span as
-well, to be removed or generalised with it.
+entity. How strongly a term reveals it is estimated from the corpus: the pointwise mutual information of term and entity
+over whole documents, as a share of the entity's own information. A term that reveals more than the threshold, such as
+the name that goes with an address, is taken out wherever it stands in a document that holds the entity.
 """
 
 from __future__ import annotations
@@ -13,24 +13,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.linking import IdFilter
-from ledgerflow.llm.spans import SPANS_TYPE, as_text, count_of, only
-from ledgerflow.llm.text_hash import blocks, word_hashes
+from ledgerflow.llm.linking import IdFilter, left_join_few
+from ledgerflow.llm.spans import SPANS_TYPE, as_text, count_of, in_order, only, overlaps, replaced
+from ledgerflow.llm.text_hash import mix, word_hashes
 from ledgerflow.workspace import store
 
 PATTERNS = ("email", "ip", "card", "phone")
 TERM = "term"
-NEAR_WORDS = 6
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # A number that fails where its digits begin fails at each later digit too, hence the look-behind.
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_TERM = re.compile(r"[^\W_]+")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -66,96 +65,124 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], PATTERNS.index(s[0])))
 
 
-def _near(text: str, start: int, end: int) -> list[tuple[int, int]]:
-    """Up to ``NEAR_WORDS`` words on either side of a span, without the word the span is in."""
-    after = []
-    for m in _WORD.finditer(text, end):
-        if m.start() > end:
-            after.append(m.span())
-        if len(after) == NEAR_WORDS:
-            break
-    reach = 64
-    while True:  # read back only as far as needed
-        from_ = max(0, start - reach)
-        before = [(m.start() + from_, m.end() + from_) for m in _WORD.finditer(text[from_:start])]
-        if from_ == 0 or len(before) > NEAR_WORDS + 1:
-            break
-        reach *= 4
-    before = [w for w in before if w[1] < start][-NEAR_WORDS:]
-    return before + after
-
-
 def _hashes(words: list[str]) -> np.ndarray:
     return word_hashes(pa.array(words, pa.string()))[0].view(np.int64)
 
 
-_FOUND_TYPE = f"row_id bigint, doc_id bigint, spans {SPANS_TYPE}, near array<struct<entity:bigint,term:bigint,context:bigint,start:bigint,end:bigint>>"
+def _terms(text: str) -> np.ndarray:
+    """Hashes of the distinct terms of a text: runs of letters and digits, in any case."""
+    return np.unique(_hashes(list({w.lower() for w in _TERM.findall(text)})))
+
+
+def _origin(text: str) -> int:
+    """The smallest hash of three neighbouring terms: mostly equal for copies of a text, also changed ones."""
+    words = _hashes([w.lower() for w in _TERM.findall(text)] or [""]).view(np.uint64)
+    if len(words) < 3:
+        return int(np.bitwise_xor.reduce(words).view(np.int64))
+    return int(mix(words[:-2] * np.uint64(3) + words[1:-1] * np.uint64(5) + words[2:] * np.uint64(7)).min().view(np.int64))
+
+
+_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-    close = pa.struct([(n, pa.int64()) for n in ("entity", "term", "context", "start", "end")])
+    """Adds ``spans``, the distinct ``entities`` they name, and for texts with any the text's ``origin``."""
     for batch in batches:
-        all_spans, all_near = [], []
+        found, entities, origins = [], [], []
         for text in batch.column("text").to_pylist():
             spans = personal_spans(text)
-            near = []
-            for kind, a, b in spans:
-                words = [w for w in _near(text, a, b) if not any(x < w[1] and w[0] < y for _, x, y in spans)]
-                if words:
-                    value = _digits(text[a:b]) if kind in ("card", "phone") else text[a:b]
-                    entity = int(_hashes([f"{kind}:{value}"])[0])
-                    terms = _hashes([text[x:y] for x, y in words])
-                    context = int(np.bitwise_xor.reduce(terms))
-                    near += [dict(entity=entity, term=int(t), context=context, start=x, end=y) for t, (x, y) in zip(terms, words)]
-            all_spans.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-            all_near.append(near)
-        yield pa.record_batch([batch.column("row_id"), batch.column("doc_id"), pa.array(all_spans, pa.list_(span)),
-                               pa.array(all_near, pa.list_(close))], ["row_id", "doc_id", "spans", "near"])
-
-
-def term_documents(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``term`` and ``documents``, the number of rows of ``docs`` that hold it, for the given terms."""
+            values = {f"{k}:{_digits(text[a:b]) if k in ('card', 'phone') else ''.join(text[a:b].split())}" for k, a, b in spans}
+            found.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
+            entities.append(_hashes(sorted(values)).tolist() if values else [])
+            origins.append(_origin(text) if spans else None)
+        yield pa.record_batch([*batch.columns, pa.array(found, _SPANS), pa.array(entities, pa.list_(pa.int64())), pa.array(origins, pa.int64())],
+                              [*batch.schema.names, "spans", "entities", "origin"])
+
+
+def independent(n: str) -> Column:
+    """How many texts of different origin stand behind counts by origin; one large group of copies counts as about one."""
+    return F.pow(F.sum(n), F.lit(2)) / F.sum(F.col(n).cast("double") * F.col(n))
+
+
+def term_documents(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``term`` and ``documents``, the number of rows of ``texts`` that hold it, for the given terms."""
     wanted = IdFilter(terms, "term")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in blocks(batch.column("text")):
-                words, begin = word_hashes(batch.column("text").slice(a, b - a))
-                words = words.view(np.int64)
-                held = np.flatnonzero(wanted.hold(words))
-                row = np.searchsorted(begin, held, side="right")
-                once = np.unique(np.stack([words[held], row]), axis=1)[0]
-                term, n = np.unique(once, return_counts=True)
-                yield pa.record_batch([pa.array(term), pa.array(n.astype(np.int64))], ["term", "n"])
-
-    return (docs.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("documents"))
+            for text in batch.column("text").to_pylist():
+                held = _terms(text)
+                held = held[wanted.hold(held)]
+                if len(held):
+                    yield pa.record_batch([pa.array(held)], ["term"])
+
+    return (texts.select("text").mapInArrow(count, "term bigint").groupBy("term").agg(F.count("*").alias("documents"))
             .join(terms, "term", "left_semi"))
 
 
-def find_personal_data(docs: DataFrame, reveals: float = 0.8, min_contexts: int = 3) -> DataFrame:
-    """One row for each document: ``doc_id`` and ``spans`` by start, of the four patterns and of revealing terms.
+def telling_terms(found: DataFrame, reveals: float, min_texts: int) -> DataFrame:
+    """Distinct ``(entity, term)``: the terms that reveal an entity.
 
-    A term must stand near the same entity in ``min_contexts`` different surroundings, so copies of one passage prove
-    nothing, and reveal at least the share ``reveals`` of the entity's information. A null or empty text has no spans.
+    ``found`` has ``text``, ``entities`` and ``origin``. Only entities and pairs in at least ``min_texts`` texts of different
+    origin count, so copies of one text prove nothing. A pair must also meet more often than chance allows among all pairs.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    found = store(texts.mapInArrow(_find, _FOUND_TYPE), "personal-data")
-    near = found.select("row_id", F.explode("near").alias("n")).select("row_id", "n.*")
-    together = store(near.groupBy("entity", "term").agg(
-        F.countDistinct("context").alias("contexts"), F.countDistinct("row_id").alias("both")).where(F.col("contexts") >= min_contexts), "disclosure")
-    entities = near.groupBy("entity").agg(F.countDistinct("row_id").alias("holders"))
-    counts = term_documents(docs, together.select("term").distinct())
+    per_origin = found.select(F.explode("entities").alias("entity"), "origin").groupBy("entity", "origin").agg(F.count("*").alias("n"))
+    entities = store(per_origin.groupBy("entity").agg(F.sum("n").alias("holders"), independent("n").alias("texts"))
+                     .where(F.col("texts") >= min_texts).select("entity", "holders"), "repeated-entities")
+    wanted = IdFilter(entities, "entity")
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, held, origin in zip(*(batch.column(c).to_pylist() for c in ("text", "entities", "origin"))):
+                held = np.array(held, np.int64)
+                held = held[wanted.hold(held)]
+                terms = _terms(replaced(text, [{"kind": "", "start": a, "end": b} for _, a, b in personal_spans(text)])) if len(held) else ()
+                for entity in held if len(terms) else ():
+                    yield pa.record_batch([pa.array(np.full(len(terms), entity)), pa.array(terms), pa.array(np.full(len(terms), origin))],
+                                          ["entity", "term", "origin"])
+
+    pairs = (found.where(F.size("entities") > 0).select("text", "entities", "origin").mapInArrow(meet, "entity bigint, term bigint, origin bigint")
+             .groupBy("entity", "term", "origin").agg(F.count("*").alias("n")))
+    together = store(pairs.groupBy("entity", "term").agg(F.sum("n").alias("both"), independent("n").alias("texts"))
+                     .where(F.col("texts") >= min_texts).join(entities, "entity"), "disclosure")
+    if together.isEmpty():
+        return together.select("entity", "term")
     rows = F.lit(float(max(2, found.count())))
-    telling = (together.join(entities, "entity").join(counts, "term")
-               .where(F.log(rows * F.col("both") / F.col("holders") / F.col("documents")) >= reveals * F.log(rows / F.col("holders")))
-               .where(F.col("holders") < rows).select("entity", "term"))
-    terms = near.join(telling, ["entity", "term"]).groupBy("row_id").agg(F.collect_set(
-        F.struct(F.lit(TERM).alias("kind"), "start", "end")).alias("terms"))
-    merged = F.concat("spans", F.coalesce("terms", F.array().cast(SPANS_TYPE)))
-    by_start = F.transform(F.array_sort(F.transform(merged, lambda s: F.struct(
-        s["start"].alias("at"), F.array_position(F.lit([*PATTERNS, TERM]), s["kind"]).alias("rank"), s.alias("span")))), lambda s: s["span"])
-    return found.join(terms, "row_id", "left").select("doc_id", by_start.alias("spans"))
+    shared = F.log(rows * F.col("both") / F.col("holders") / F.col("documents"))
+    return store(together.join(term_documents(found, together.select("term").distinct()), "term").where(F.col("holders") < rows)
+                 .where((shared >= reveals * F.log(rows / F.col("holders"))) & (F.col("both") * shared >= 2 * F.log(rows)))
+                 .select("entity", "term"), "telling-terms")
+
+
+def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        all_spans, texts = [], []
+        for text, spans, terms in zip(*(batch.column(c).to_pylist() for c in ("text", "spans", "terms"))):
+            if terms:
+                fixed = [(s["kind"], s["start"], s["end"]) for s in spans]
+                taken, words = overlaps(fixed), [m.span() for m in _TERM.finditer(text)]
+                telling = np.isin(_hashes([text[a:b].lower() for a, b in words]), terms)
+                spans = in_order(fixed + [(TERM, a, b) for (a, b), t in zip(words, telling) if t and not taken(a, b)], (*PATTERNS, TERM))
+            all_spans.append(spans)
+            texts.append(replaced(text, spans) if spans else text)
+        yield pa.record_batch([batch.column("doc_id"), pa.array(all_spans, _SPANS), pa.array(texts, pa.string())], ["doc_id", "spans", "text"])
+
+
+def find_personal_data(docs: DataFrame, reveals: float = 0.8, min_texts: int = 3) -> DataFrame:
+    """One row for each document: ``doc_id``, ``spans`` by start, and ``text`` without them.
+
+    Spans are those of the four patterns and of terms that reveal at least the share ``reveals`` of the information of an
+    entity the document holds. In ``text`` each is generalised to its kind, as ``<email>`` or ``<term>``. A null or empty
+    text has no spans and comes back empty.
+    """
+    texts = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    found = store(texts.mapInArrow(_find, f"row_id bigint, doc_id bigint, text string, spans {SPANS_TYPE}, entities array<bigint>, origin bigint"),
+                  "personal-data")
+    telling = telling_terms(found, reveals, min_texts)
+    terms = store(found.select("row_id", F.explode("entities").alias("entity")).join(telling, "entity")
+                  .groupBy("row_id").agg(F.collect_set("term").alias("terms")), "terms-to-remove")
+    return left_join_few(found.select("row_id", "doc_id", "text", "spans"), terms, "row_id").select("doc_id", "text", "spans", "terms").mapInArrow(
+        _clean, f"doc_id bigint, spans {SPANS_TYPE}, text string")
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

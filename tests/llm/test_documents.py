@@ -210,13 +210,36 @@ def test_personal_data_patterns(table):
         ("email", "a.b@mail.example.com"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
 
 
-def test_terms_that_reveal_a_person_are_found(table):
-    # Invented: one nickname always stands beside the same address.
-    rows = [(i, f"{prose(i, 30)} Zorblax writes from zb@mail.example.com {prose(i + 100, 30)}") for i in range(6)]
-    rows += [(i, prose(i, 60) + " writes from") for i in range(10, 60)]
-    got = disclosure.find_personal_data(table(rows)).where("doc_id < 6").collect()
+def test_terms_that_reveal_a_person_are_removed(table):
+    # Invented: one nickname always occurs in the texts that hold one address, also far from it and in other spelling.
+    rows = [(i, f"{prose(i, 60)} Zorblax, writes from zb@mail.example.com {prose(i + 100, 60)} said ZORBLAX.") for i in range(6)]
+    rows += [(i, prose(i, 120) + " writes from said") for i in range(10, 60)]
+    # Also invented: copies of one text with an address prove nothing about its other words.
+    rows += [(i, f"{prose(70, 60)} uniqueword{i} other@mail.example.com") for i in range(70, 90)]
+    got = {r.doc_id: r for r in disclosure.find_personal_data(table(rows)).collect()}
     texts = dict(rows)
-    assert {texts[r.doc_id][s.start:s.end] for r in got for s in r.spans if s.kind == "term"} == {"Zorblax"}
+    assert {texts[i][s.start:s.end] for i, r in got.items() for s in r.spans if s.kind == "term"} == {"Zorblax", "ZORBLAX"}
+    assert got[0].text == f"{prose(0, 60)} <term>, writes from <email> {prose(100, 60)} said <term>."
+    assert got[70].text == f"{prose(70, 60)} uniqueword70 <email>" and got[10].text == texts[10]
+
+
+def test_fixed_personal_patterns_on_random_texts():
+    """Leftmost matches that do not overlap, then the tests of digits; pieces are invented."""
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def passes(kind, text):
+        digits = re.sub("[^0-9]", "", text)
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return {"email": True, "ip": all(int(p) <= 255 for p in text.split(".")) if kind == "ip" else None, "phone": 10 <= len(digits) <= 15,
+                "card": 14 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0}[kind]
+
+    r = random.Random(5)
+    pieces = ["a.b", "@", "x-y", ".com", ".", "4111 1111 1111 1111", "10.0.0.1", "255", "256", "+1", " (555) ", "010-9999", "-", " ", "7", "٣", "é"]
+    for _ in range(4000):
+        text = "".join(r.choices(pieces, k=r.randint(1, 12)))
+        want = {(k, *m.span()) for k, p in plain.items() for m in re.finditer(p, text) if passes(k, m[0])}
+        assert set(disclosure.personal_spans(text)) == want, text
 
 
 def credential_rows():
