@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.linking import IdFilter, left_join_few
 from ledgerflow.llm.spans import SPANS_TYPE, as_text, count_of, in_order, only, overlaps, replaced
-from ledgerflow.llm.text_hash import mix, word_hashes
+from ledgerflow.llm.text_hash import blocks, mix, word_hashes
 from ledgerflow.workspace import store
 
 PATTERNS = ("email", "ip", "card", "phone")
@@ -29,7 +29,9 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TERM = re.compile(r"[^\W_]+")
+#: A term is a run of ASCII letters, digits and any characters beyond ASCII.
+_TERM = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
+_BREAKS = np.array([not _TERM.match(chr(b)) for b in range(256)])
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -66,17 +68,13 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _hashes(words: list[str]) -> np.ndarray:
-    return word_hashes(pa.array(words, pa.string()))[0].view(np.int64)
-
-
-def _terms(text: str) -> np.ndarray:
-    """Hashes of the distinct terms of a text: runs of letters and digits, in any case."""
-    return np.unique(_hashes(list({w.lower() for w in _TERM.findall(text)})))
+    """Hashes of all terms in some texts, in order; capitals of ASCII count as small letters."""
+    return word_hashes(pa.array(words, pa.string()), separators=_BREAKS)[0].view(np.int64)
 
 
 def _origin(text: str) -> int:
     """The smallest hash of three neighbouring terms: mostly equal for copies of a text, also changed ones."""
-    words = _hashes([w.lower() for w in _TERM.findall(text)] or [""]).view(np.uint64)
+    words = _hashes([text]).view(np.uint64)
     if len(words) < 3:
         return int(np.bitwise_xor.reduce(words).view(np.int64))
     return int(mix(words[:-2] * np.uint64(3) + words[1:-1] * np.uint64(5) + words[2:] * np.uint64(7)).min().view(np.int64))
@@ -91,9 +89,9 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, entities, origins = [], [], []
         for text in batch.column("text").to_pylist():
             spans = personal_spans(text)
-            values = {f"{k}:{_digits(text[a:b]) if k in ('card', 'phone') else ''.join(text[a:b].split())}" for k, a, b in spans}
+            values = {f"{k}:{_digits(text[a:b]) if k in ('card', 'phone') else text[a:b]}" for k, a, b in spans}
             found.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-            entities.append(_hashes(sorted(values)).tolist() if values else [])
+            entities.append(word_hashes(pa.array(sorted(values), pa.string()))[0].view(np.int64).tolist())
             origins.append(_origin(text) if spans else None)
         yield pa.record_batch([*batch.columns, pa.array(found, _SPANS), pa.array(entities, pa.list_(pa.int64())), pa.array(origins, pa.int64())],
                               [*batch.schema.names, "spans", "entities", "origin"])
@@ -110,20 +108,22 @@ def term_documents(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                held = _terms(text)
-                held = held[wanted.hold(held)]
-                if len(held):
-                    yield pa.record_batch([pa.array(held)], ["term"])
-
-    return (texts.select("text").mapInArrow(count, "term bigint").groupBy("term").agg(F.count("*").alias("documents"))
+            for a, b in blocks(batch.column("text")):
+                words, begin = word_hashes(batch.column("text").slice(a, b - a), separators=_BREAKS)
+                words = words.view(np.int64)
+                held = np.flatnonzero(wanted.hold(words))
+                once = np.unique(np.stack([words[held], np.searchsorted(begin, held, side="right")]), axis=1)[0]
+                term, n = np.unique(once, return_counts=True)
+                yield pa.record_batch([pa.array(term), pa.array(n.astype(np.int64))], ["term", "n"])
+
+    return (texts.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("documents"))
             .join(terms, "term", "left_semi"))
 
 
 def telling_terms(found: DataFrame, reveals: float, min_texts: int) -> DataFrame:
     """Distinct ``(entity, term)``: the terms that reveal an entity.
 
-    ``found`` has ``text``, ``entities`` and ``origin``. Only entities and pairs in at least ``min_texts`` texts of different
+    ``found`` has ``text``, ``spans``, ``entities`` and ``origin``. Only entities and pairs in at least ``min_texts`` texts of different
     origin count, so copies of one text prove nothing. A pair must also meet more often than chance allows among all pairs.
     """
     per_origin = found.select(F.explode("entities").alias("entity"), "origin").groupBy("entity", "origin").agg(F.count("*").alias("n"))
@@ -133,15 +133,15 @@ def telling_terms(found: DataFrame, reveals: float, min_texts: int) -> DataFrame
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, held, origin in zip(*(batch.column(c).to_pylist() for c in ("text", "entities", "origin"))):
+            for text, spans, held, origin in zip(*(c.to_pylist() for c in batch.columns)):
                 held = np.array(held, np.int64)
                 held = held[wanted.hold(held)]
-                terms = _terms(replaced(text, [{"kind": "", "start": a, "end": b} for _, a, b in personal_spans(text)])) if len(held) else ()
+                terms = np.unique(_hashes([replaced(text, [{"kind": "", "start": s["start"], "end": s["end"]} for s in spans])])) if len(held) else ()
                 for entity in held if len(terms) else ():
                     yield pa.record_batch([pa.array(np.full(len(terms), entity)), pa.array(terms), pa.array(np.full(len(terms), origin))],
                                           ["entity", "term", "origin"])
 
-    pairs = (found.where(F.size("entities") > 0).select("text", "entities", "origin").mapInArrow(meet, "entity bigint, term bigint, origin bigint")
+    pairs = (found.where(F.size("entities") > 0).select("text", "spans", "entities", "origin").mapInArrow(meet, "entity bigint, term bigint, origin bigint")
              .groupBy("entity", "term", "origin").agg(F.count("*").alias("n")))
     together = store(pairs.groupBy("entity", "term").agg(F.sum("n").alias("both"), independent("n").alias("texts"))
                      .where(F.col("texts") >= min_texts).join(entities, "entity"), "disclosure")
@@ -161,7 +161,7 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if terms:
                 fixed = [(s["kind"], s["start"], s["end"]) for s in spans]
                 taken, words = overlaps(fixed), [m.span() for m in _TERM.finditer(text)]
-                telling = np.isin(_hashes([text[a:b].lower() for a, b in words]), terms)
+                telling = np.isin(_hashes([text]), terms)
                 spans = in_order(fixed + [(TERM, a, b) for (a, b), t in zip(words, telling) if t and not taken(a, b)], (*PATTERNS, TERM))
             all_spans.append(spans)
             texts.append(replaced(text, spans) if spans else text)

@@ -115,13 +115,14 @@ def lowered(codes: np.ndarray) -> np.ndarray:
     return _LOWER[codes]
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = True, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a block, and for each text where its words begin (one more entry than texts).
 
-    Words are runs of anything but spaces and the control characters 0x09 to 0x0D. A null text has no words.
+    Words are runs of anything but separators: spaces and the control characters 0x09 to 0x0D, unless given. A null text
+    has no words.
     """
     codes, bounds = encoded(texts)
-    start, end = word_spans(codes, bounds)
+    start, end = word_spans(codes, bounds, separators)
     return Substrings(lowered(codes) if lower else codes).hash(start, end), np.searchsorted(start, bounds)
 
 
