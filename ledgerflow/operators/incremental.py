@@ -81,6 +81,23 @@ def replay(rows: DataFrame, cursor: str, key: str | None) -> DataFrame:
     return kept if key is None else resolve(kept, key)
 
 
+def load_outcomes(rows: DataFrame, cursor: str, key: str, amount: str) -> DataFrame:
+    """What loading all batches in order does with each row: ``_batch``, ``outcome``, ``rows`` and ``amount``.
+
+    ``late``: never loaded, since its cursor value is missing or not after its batch's cursor. ``replaced``: deleted by a
+    later batch with the same key. ``kept``: in the final history. Rows are counted by batch and key first, so that the
+    window over a frequent key holds one row for each batch.
+    """
+    loaded = kept_rows(rows, cursor).select(BATCH, SEQ, key, "_kept", amount)
+    unnamed = rows.where(F.col(BATCH).isNull()).select(BATCH, F.lit(None).cast("long").alias(SEQ), key, F.lit(False).alias("_kept"), amount)
+    counts = loaded.unionByName(unnamed).groupBy(BATCH, SEQ, key, F.coalesce("_kept", F.lit(False)).alias("_kept")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(amount).alias("amount"))
+    last = F.max(F.when(F.col("_kept"), F.col(SEQ))).over(Window.partitionBy(key))
+    outcome = (F.when(~F.col("_kept"), "late").when(F.col(key).isNotNull() & (F.col(SEQ) < F.col("_last")), "replaced").otherwise("kept"))
+    return counts.withColumn("_last", last).groupBy(BATCH, outcome.alias("outcome")).agg(
+        F.sum("rows").alias("rows"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+
+
 def high_water_mark(target: DataFrame, column: str) -> Column:
     """The greatest value of ``column`` already loaded, as a scalar subquery (NULL when the target is empty)."""
     return target.select(F.max(column)).scalar()

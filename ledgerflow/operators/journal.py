@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_start
@@ -146,6 +146,34 @@ def carry_balances(movements: DataFrame, openings: DataFrame) -> DataFrame:
         F.col("debit").cast(TOTAL).alias("debit"), F.col("credit").cast(TOTAL).alias("credit"), F.col("closing").cast(TOTAL).alias("closing"))
 
 
+def close_years(journal: DataFrame, openings: DataFrame, retained: str) -> DataFrame:
+    """The balances that open the year after each year with dated journal lines: ``year``, ``account``, ``name``, ``balance``.
+
+    Each year's amounts are added to the balances carried over. Then result accounts, those that start with a digit from 3 to
+    9, go to zero and their total to the account ``retained``, which always has a row. An amount stays in the balances of
+    all later years, so every account's yearly sum goes to each of these, without a chain of years to compute in turn.
+    """
+    amount = F.coalesce("amount", F.lit(0))
+    yearly = journal.where("date IS NOT NULL").groupBy((F.year("date") + 1).alias("since"), "account").agg(F.sum(amount).alias("amount"))
+    first = openings.select(F.lit(0).alias("since"), "account", "name", F.col("balance").alias("amount"))
+    always = openings.sparkSession.createDataFrame([(0, retained)], "since int, account string")
+    sums = yearly.unionByName(first, allowMissingColumns=True).unionByName(always, allowMissingColumns=True)
+    years = journal.where("date IS NOT NULL").select(F.collect_set(F.year("date") + 1)).scalar()
+    none = F.lit(0).cast(TOTAL)
+    value = F.coalesce(F.col("amount").cast(TOTAL), none)
+
+    def entry(account: Column, name: Column, balance: Column) -> Column:
+        return F.struct(account.alias("account"), name.alias("name"), balance.alias("balance"))
+
+    moved = F.coalesce(F.col("account").rlike("^[3-9]") & (F.col("account") != retained), F.lit(False))
+    entries = F.when(moved, F.array(entry(F.col("account"), F.col("name"), none), entry(F.lit(retained), F.lit(None).cast("string"), value))) \
+        .otherwise(F.array(entry(F.col("account"), F.col("name"), value)))
+    carried = sums.withColumn("years", years).select(
+        F.explode(F.filter("years", lambda year: year >= F.col("since"))).alias("year"), entries.alias("entries"))
+    return carried.select("year", F.inline("entries")).groupBy("year", "account").agg(
+        F.min("name").alias("name"), F.sum("balance").cast(TOTAL).alias("balance"))
+
+
 def account_balances(presented: DataFrame) -> DataFrame:
     """Monthly debit, credit and net movement per account (a trial balance)."""
     g = presented.groupBy("account", month_start("date").alias("month")).agg(

@@ -133,6 +133,23 @@ def bank_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def overposted_bank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules, details and overrides that post one bank line several times, and how far that moves the bank account too much.
+
+    Lines are grouped by the rules that posted them (NULL for overrides) and their number of vouchers.
+    """
+    alloc = P.bank_allocations(_lines(spark, tables_dir), _rules(spark, tables_dir), read_table(spark, tables_dir, "match_details"),
+                               _overrides(spark, tables_dir))
+    ids = F.array_sort(F.collect_set("rule_id"))
+    lines = alloc.groupBy(*M.LINE_KEY).agg(
+        F.when(F.size(ids) > 0, F.array_join(ids.cast("array<string>"), ",")).alias("rules"), F.count(F.lit(1)).alias("vouchers"),
+        F.max("amount").alias("amount"), F.sum("amount").alias("posted")).where("vouchers > 1")
+    total = {c: F.coalesce(F.sum(c), F.lit(0)) for c in ("amount", "posted")}
+    return lines.groupBy("rules", "vouchers").agg(
+        F.count(F.lit(1)).alias("lines"), total["amount"].cast(TOTAL).alias("amount"), total["posted"].cast(TOTAL).alias("posted"),
+        (total["posted"] - total["amount"]).cast(TOTAL).alias("excess"))
+
+
 def stale_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overrides that claim a line but no longer agree with it."""
     return M.stale_overrides(_lines(spark, tables_dir), _overrides(spark, tables_dir))
@@ -358,6 +375,18 @@ SELECT d.date, d.lines, coalesce(p.vouchers, 0) AS vouchers, coalesce(u.unposted
 FROM daily d LEFT JOIN posted p USING (date) LEFT JOIN unposted u USING (date)
 """
 
+OVERPOSTED_BANK_LINES_SQL = BANK_LINES_SQL + """,
+per_line AS (
+    SELECT statement_file, rownum, string_agg(DISTINCT CAST(rule_id AS VARCHAR), ',' ORDER BY rule_id) AS rules, count(*) AS vouchers,
+           coalesce(max(amount), 0) AS amount, coalesce(sum(amount), 0) AS posted
+    FROM (SELECT * REPLACE (lpad(CAST(rule_id AS VARCHAR), 12, '0') AS rule_id) FROM allocations)
+    GROUP BY statement_file, rownum HAVING count(*) > 1
+)
+SELECT regexp_replace(rules, '(^|,)0+', '\\1', 'g') AS rules, vouchers, count(*) AS lines, CAST(sum(amount) AS DECIMAL(28,2)) AS amount,
+       CAST(sum(posted) AS DECIMAL(28,2)) AS posted, CAST(sum(posted - amount) AS DECIMAL(28,2)) AS excess
+FROM per_line GROUP BY ALL
+"""
+
 DUPLICATE_BANK_LINES_SQL = """
 SELECT archive_id, count(*) AS copies, count(DISTINCT statement_file) AS files,
        min(statement_file) AS first_file, max(statement_file) AS last_file

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.money import TOTAL
 from ledgerflow.operators import incremental as inc
 from ledgerflow.operators import normalize as N
 from ledgerflow.operators import posting as P
@@ -75,6 +76,24 @@ def card_reconciliation(spark: SparkSession, tables_dir: str, holder: str = DEFA
         F.count(F.lit(1)).alias("charges"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
 
 
+def card_double_bookings(spark: SparkSession, tables_dir: str, holder: str = DEFAULT_HOLDER,
+                         keywords: list[str] | None = None) -> DataFrame:
+    """Dates and amounts at which the journal holds more card purchases than were made.
+
+    A purchase is booked twice when two keywords post it, or when a cash receipt has it under a memo that the card
+    posting does not know as a card purchase. A charge and a receipt of one date and amount are the same purchase.
+    """
+    remaining = exclude_booked_card_charges(spark, tables_dir, holder)
+    vouchers = P.tag_keywords(remaining, keywords or DEFAULT_KEYWORDS).where(F.col("keyword").isNotNull()).select(
+        F.col("charge_date").alias("date"), "amount", F.struct("ref", "description").alias("charge"))
+    receipts = N.normalize_cash(read_table(spark, tables_dir, "cash_receipts")).where(F.upper("memo").startswith("AMEX")).select("date", "amount")
+    booked = vouchers.unionByName(receipts, allowMissingColumns=True).groupBy("date", "amount").agg(
+        F.countDistinct("charge").alias("charges"), F.count("charge").alias("card_vouchers"),
+        F.count_if(F.col("charge").isNull()).alias("receipts"))
+    surplus = F.col("card_vouchers") + F.col("receipts") - F.greatest("charges", "receipts")
+    return booked.withColumn("surplus", surplus).where("surplus > 0").withColumn("overstated", (F.col("amount") * F.col("surplus")).cast(TOTAL))
+
+
 def latest_card_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows of the most recently exported file (ties to the greatest name); empty is an error."""
     raw = read_table(spark, tables_dir, "card_charges")
@@ -167,6 +186,20 @@ SELECT date_trunc('month', c.charge_date)::DATE AS month,
 FROM charges c GROUP BY ALL
 """
 
+CARD_DOUBLE_BOOKINGS_SQL = CARD_CHARGES_SQL + """,
+by_card AS (
+    SELECT charge_date AS date, amount, count(DISTINCT (ref, description)) AS charges, count(*) AS card_vouchers FROM posted GROUP BY ALL
+),
+by_cash AS (SELECT date, amount, count(*) AS receipts FROM cash WHERE starts_with(upper(memo), 'AMEX') GROUP BY ALL),
+both_books AS (
+    SELECT date, amount, coalesce(charges, 0) AS charges, coalesce(card_vouchers, 0) AS card_vouchers, coalesce(receipts, 0) AS receipts
+    FROM by_card FULL JOIN by_cash USING (date, amount)
+)
+SELECT *, card_vouchers + receipts - greatest(charges, receipts) AS surplus,
+       CAST(amount * (card_vouchers + receipts - greatest(charges, receipts)) AS DECIMAL(28,2)) AS overstated
+FROM both_books WHERE card_vouchers + receipts > greatest(charges, receipts)
+"""
+
 LATEST_CARD_EXPORT_SQL = """
 SELECT * FROM card_charges
 WHERE export_file = (SELECT arg_max(export_file, (exported_at, export_file)) FROM card_charges)

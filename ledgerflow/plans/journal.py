@@ -172,3 +172,22 @@ def account_balances(spark: SparkSession, tables_dir: str, journal: DataFrame |
 def trial_balance_with_openings(spark: SparkSession, tables_dir: str, journal: DataFrame | None = None) -> DataFrame:
     """Monthly trial balance that starts from the table ``opening_balances``."""
     return J.carry_balances(account_balances(spark, tables_dir, journal), read_table(spark, tables_dir, "opening_balances"))
+
+
+RETAINED_EARNINGS = "2251"
+
+
+def open_next_year(spark: SparkSession, tables_dir: str, out_root: str | None = None, retained: str = RETAINED_EARNINGS,
+                   journal: DataFrame | None = None) -> DataFrame:
+    """Close each fiscal year and carry its balances over as the next year's opening balances.
+
+    The balances are stored as ``balances``, and beside them as CSV, one file for each year in ``openings/year=<year>``,
+    which ``sources.csv_tables.read_opening_balances`` reads.
+    """
+    folder = new_folder(spark, "next_year", out_root)
+    journal = build_journal(spark, tables_dir, out_root) if journal is None else journal
+    balances = publish(J.close_years(journal, read_table(spark, tables_dir, "opening_balances"), retained), f"{folder}/balances")
+    # An account is one row of a year's file: the chart of accounts, not the journal, sets its size.
+    balances.repartition("year").sortWithinPartitions("year", "account").write.partitionBy("year").option("header", "true").option(
+        "escape", '"').csv(f"{folder}/openings")
+    return balances

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import year_bounds
+from ledgerflow.functions.money import TOTAL
 from ledgerflow.operators import coded as C
+from ledgerflow.operators import incremental as inc
 from ledgerflow.operators import matching as M
 from ledgerflow.operators import normalize as N
-from ledgerflow.plans import cards, einvoices, invoices
+from ledgerflow.plans import bank, cards, einvoices, invoices
 from ledgerflow.workspace import read_table, store
 
 
@@ -51,6 +53,20 @@ def entry_outcomes(entry_lines: DataFrame, posting_rules: DataFrame) -> DataFram
     return accepted.unionByName(skipped.select("file_name", F.lit("skipped").alias("outcome")))
 
 
+def history_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported bank, card and e-invoice rows by export and what loading the histories does with them.
+
+    ``late`` rows are never loaded, ``replaced`` ones are deleted by a later export with the same reference, and ``kept``
+    ones are in the final history. A feed's counts add up to all its rows, repeats included.
+    """
+    feeds = {"bank_lines": (bank.history_rows, "date"), "card_charges": (cards.history_rows, "charge_date"),
+             "einvoices": (einvoices.history_rows, "received_at")}
+    losses = [inc.load_outcomes(rows(read_table(spark, tables_dir, feed)), cursor, "ref", "amount").select(
+        F.lit(feed).alias("feed"), F.col(inc.BATCH).alias("batch"), "outcome", "rows", F.col("amount").cast(TOTAL).alias("amount"))
+        for feed, (rows, cursor) in feeds.items()]
+    return losses[0].unionByName(losses[1]).unionByName(losses[2])
+
+
 def source_row_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source rows of every feed by file and outcome; a feed's counts add up to its distinct rows."""
     def table(name: str) -> DataFrame:
@@ -133,3 +149,30 @@ counted AS (
 SELECT template, account, dimension, CAST(overrides AS BIGINT) AS overrides, agreeing, coalesce(lines, 0) AS lines, coalesce(queued, 0) AS queued
 FROM best LEFT JOIN counted USING (template) WHERE place = 1
 """
+
+HISTORY_LOSSES_SQL = """
+WITH source AS (
+    SELECT 'bank_lines' AS feed, statement_file AS batch, statement_file AS load_order, CAST(booking_date AS TIMESTAMP) AS moment,
+           replace(ref, chr(10), ' ') AS ref, amount FROM bank_lines
+    UNION ALL
+    SELECT 'card_charges', export_file, strftime(min(exported_at) OVER (PARTITION BY export_file), '%Y%m%d%H%M%S.%f') || '|' || export_file,
+           CAST(charge_date AS TIMESTAMP), ref, amount FROM card_charges
+    UNION ALL
+    SELECT 'einvoices', strftime(received_at, '%Y-%m'), strftime(received_at, '%Y-%m'), received_at, ref, gross FROM einvoices
+),
+per AS (SELECT feed, load_order, max(moment) AS newest FROM source GROUP BY ALL),
+cursors AS (
+    SELECT feed, load_order,
+           max(newest) OVER (PARTITION BY feed ORDER BY load_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS cursor
+    FROM per
+),
+loaded AS (
+    SELECT s.*, coalesce(s.moment IS NOT NULL AND (c.cursor IS NULL OR s.moment > c.cursor), false) AS is_loaded
+    FROM source s LEFT JOIN cursors c ON c.feed = s.feed AND c.load_order = s.load_order
+),
+latest AS (SELECT feed, ref, max(load_order) AS last_order FROM loaded WHERE is_loaded AND ref IS NOT NULL GROUP BY ALL)
+SELECT l.feed, l.batch, CASE WHEN NOT is_loaded THEN 'late' WHEN l.load_order < t.last_order THEN 'replaced' ELSE 'kept' END AS outcome,
+       count(*) AS rows, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS amount
+FROM loaded l LEFT JOIN latest t ON t.feed = l.feed AND t.ref = l.ref
+GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ import pytest
 import support
 from ledgerflow.operators import journal as J
 from ledgerflow.plans import bank, cards, coded, einvoices, invoices, journal, journal_changes, outcomes, sheets, tax
+from ledgerflow.sources.csv_tables import read_opening_balances
 from ledgerflow.workspace import read_table
 
 D = dt.date
@@ -121,3 +122,43 @@ def test_open_payables_take_the_latest_row(spark):
                                         "invoice_date date, due_date date, gross decimal(18,2)")
     got = {(r.age, r.invoices, str(r.gross), r.oldest_due) for r in einvoices.open_payables_by_age(spark, {"einvoices": table}).collect()}
     assert got == {("1-30", 1, "12.00", D(2025, 12, 1)), ("no due date", 1, "5.00", None), ("not due", 1, "-3.00", D(2025, 12, 31))}
+
+
+def test_years_are_closed_into_retained_earnings(spark, tmp_path):
+    lines = spark.createDataFrame(
+        [(D(2023, 5, 1), "1910", Dec(10)), (D(2023, 5, 1), "3000", Dec(-10)), (D(2025, 1, 1), "1910", Dec(-4)), (D(2025, 1, 2), "7700", Dec(4)),
+         (D(2025, 1, 2), None, None), (None, "1910", Dec(99))], "date date, account string, amount decimal(18,2)")
+    openings = spark.createDataFrame(
+        [("1910", "Bank", Dec(100)), ("1910", "Account", Dec(1)), ("4000", "Costs", Dec(5)), ("02", 'Said "old"', None), ("2000", None, Dec(-106))],
+        "account string, name string, balance decimal(18,2)")
+    balances = journal.open_next_year(spark, {"opening_balances": openings}, str(tmp_path), journal=lines)
+    got = {(r.year, r.account): (r.name, str(r.balance)) for r in balances.collect()}
+    first = {"1910": ("Account", "111.00"), "3000": (None, "0.00"), "4000": ("Costs", "0.00"), "02": ('Said "old"', "0.00"),
+             "2000": (None, "-106.00"), "2251": (None, "-5.00")}
+    second = first | {"1910": ("Account", "107.00"), "7700": (None, "0.00"), None: (None, "0.00"), "2251": (None, "-1.00")}
+    assert got == {(2024, a): v for a, v in first.items()} | {(2026, a): v for a, v in second.items()}
+    (file,) = tmp_path.glob("ledgerflow/next_year-*/openings/year=2024/*.csv")
+    assert {r.account: (r.name, str(r.balance)) for r in read_opening_balances(spark, str(file)).collect()} == first
+
+
+def test_purchases_booked_twice(spark):
+    day = D(2024, 3, 1)
+    charges = [("r1", day, "VPNGATE*VPN CLOUD", Dec(5)), ("r1", day, "VPNGATE*VPN CLOUD", Dec(5)), ("r2", day, "MAILKITE", Dec(7)),
+               ("r3", day, "MAILKITE", Dec(8)), ("r4", day, "MAILKITE", Dec(9))]
+    receipts = [(day, Dec(7), "Amex - mail"), (day, Dec(8), "amex: mail"), (day, Dec(9), "mail"), (day, Dec(3), "AMEX lunch")]
+    tables = {
+        "card_charges": spark.createDataFrame([(*c, cards.DEFAULT_HOLDER) for c in charges],
+                                              "ref string, charge_date date, description string, amount decimal(18,2), cardholder string"),
+        "cash_receipts": spark.createDataFrame([("f", n, d, gross, Dec(0), gross, "4000", memo) for n, (d, gross, memo) in enumerate(receipts)],
+                                               "file_name string, row_no long, receipt_date date, gross decimal(18,2), vat decimal(18,2), "
+                                               "net decimal(18,2), account string, memo string")}
+    got = {tuple(map(str, r)) for r in cards.card_double_bookings(spark, tables).collect()}
+    assert got == {("2024-03-01", "5.00", "1", "2", "0", "1", "5.00"), ("2024-03-01", "7.00", "1", "1", "1", "1", "7.00")}
+
+
+def test_losses_account_for_every_exported_row(spark, tables):
+    rows = outcomes.history_losses(spark, tables).collect()
+    histories = {"bank_lines": bank.load_bank_history, "card_charges": cards.load_card_history, "einvoices": einvoices.load_einvoice_history}
+    for feed, load in histories.items():
+        assert sum(r.rows for r in rows if r.feed == feed) == read_table(spark, tables, feed).count()
+        assert sum(r.rows for r in rows if r.feed == feed and r.outcome == "kept") == load(spark, tables).count()
