@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.linking import Forest, IdFilter, cells, components, left_join_few, star_groups, verified_links
+from ledgerflow.llm.linking import Forest, IdFilter, components, left_join_few, star_groups, verified_links
 from ledgerflow.llm.ngram_join import CUTS, Bands, similar
 from ledgerflow.llm.text_hash import Substrings, blocks, mix, word_hashes
 from ledgerflow.workspace import store
@@ -314,7 +314,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
         return node[held], pa.array([distinct[i] for i in held], pa.string())
 
     content = _over_lines(docs, min_chars, "node bigint, line string", texts).groupBy("node").agg(F.first("line").alias("line"))
-    classes = components(verified_links(cells(members).join(content, "node"), _compare(edits)), "line")
+    classes = components(verified_links(members, content, _compare(edits), "line"), "line")
     classed = nodes.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
     originals = classed.groupBy("class").agg(F.min("first").alias("original"), F.sum("n").alias("n")).where("n > 1")
     repeated = classed.select("node", "class").join(originals, "class").select("node", "original")

@@ -2,8 +2,8 @@
 
 A join runs in three steps. The caller emits keys such that similar items share at least one. ``star_groups`` maps
 every item to the smallest item of each of its keys, so two items that share a key meet in one group however often
-they share keys. ``verified_links`` compares the members of a group inside cells of bounded size and keeps a spanning
-forest of the links it finds, never all pairs. ``components`` labels what the links connect.
+they share keys. ``verified_links`` compares the members of a group inside cells of bounded size, first with the group's
+smallest item, and keeps a spanning forest of the links it finds, never all pairs. ``components`` labels what the links connect.
 """
 
 from __future__ import annotations
@@ -34,19 +34,41 @@ def star_groups(keys: DataFrame) -> DataFrame:
             .where("hub != top").select("hub", "node").distinct())
 
 
-def cells(members: DataFrame) -> DataFrame:
-    """``(hub, node, weight)`` rows dealt into cells ``(hub, low, high)``, with the node's own ``part``.
+def _parts(of: Column | None = None) -> Column:
+    """How many cells' worth of members a group has, counting only those where ``of`` holds."""
+    count, weight = (F.count("*"), F.sum("weight")) if of is None else (F.count_if(of), F.coalesce(F.sum(F.when(of, F.col("weight"))), F.lit(0)))
+    return F.ceil(F.greatest(count / CELL_ITEMS, weight / CELL_WEIGHT)).cast("int")
 
-    A group of up to ``CELL_ITEMS`` nodes and ``CELL_WEIGHT`` total weight is one cell. A larger one is cut into
-    parts by hash, and each pair of parts is a cell, so every pair of members meets in exactly one cell, or within
-    its own part.
+
+def _dealt(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), parts).cast("int")
+
+
+def own_cells(members: DataFrame) -> DataFrame:
+    """``(hub, node, weight)`` rows dealt into cells of up to about ``CELL_ITEMS`` nodes and ``CELL_WEIGHT`` total weight.
+
+    In a group of several cells (``split``), each also gets the group's smallest node, without a weight where it is a guest.
     """
-    sizes = members.groupBy("hub").agg(
-        F.ceil(F.greatest(F.count("*") / CELL_ITEMS, F.sum("weight") / CELL_WEIGHT)).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    return (members.join(sizes, "hub").withColumn("part", part)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .select("hub", "node", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+    sizes = members.groupBy("hub").agg(_parts().alias("parts"), F.min("node").alias("first"))
+    own = members.join(sizes, "hub").select("hub", "node", "weight", _dealt(F.col("parts")).alias("part"), (F.col("parts") > 1).alias("split"))
+    guests = sizes.where("parts > 1").select("hub", F.col("first").alias("node"), "parts").select(
+        "hub", "node", F.lit(None).cast(members.schema["weight"].dataType).alias("weight"),
+        F.explode(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: part != _dealt(F.col("parts")))).alias("part"),
+        F.lit(True).alias("split"))
+    return own.unionByName(guests).select("*", F.col("part").alias("low"), F.col("part").alias("high"))
+
+
+def shared_cells(members: DataFrame) -> DataFrame:
+    """``(hub, node, weight, apart)`` rows dealt into cells in which each node that is ``apart`` meets every member of its group.
+
+    Groups without such nodes give no rows. Members that are not ``apart`` do not meet each other.
+    """
+    apart = F.col("apart")
+    sizes = members.groupBy("hub").agg(_parts(apart).alias("left"), _parts(~apart).alias("settled")).where("left > 0")
+    part = F.when(apart, _dealt(F.col("left"))).otherwise(F.col("left") + _dealt(F.greatest("settled", F.lit(1))))
+    last = F.col("left") - 1 + F.when(apart, F.col("settled")).otherwise(0)
+    return members.join(sizes, "hub").select("hub", "node", "weight", part.alias("part"), F.explode(F.sequence(F.lit(0), last)).alias("other")).select(
+        "hub", "node", "weight", "part", F.lit(False).alias("split"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
 
 def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -101,15 +123,15 @@ class Forest:
             self.root = above
 
 
-def verified_links(dealt: DataFrame, compare: Callable[[pa.Table, np.ndarray, Forest], None]) -> DataFrame:
-    """Links ``(low_node, high_node)`` found by ``compare`` within each cell, as stars around the smallest node.
+def _compared(dealt: DataFrame, compare: Callable[[pa.Table, np.ndarray, Forest], None]) -> DataFrame:
+    """``(low_node, high_node)`` links within each cell, as stars around the smallest node.
 
-    ``compare(rows, two_sided, forest)`` joins similar rows in the forest. Rows are sorted by node. Where
-    ``two_sided`` has more than one value, only rows with different values need comparing.
+    Cells of split groups return all their own members, with ``hub``, ``weight`` and whether they are ``apart`` from the smallest.
     """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs(batches, ["hub", "low", "high"]):
-            if rows.num_rows < 2:
+            split = rows["split"][0].as_py()
+            if rows.num_rows < 2 and not split:
                 continue
             rows = rows.combine_chunks().sort_by("node")
             part = rows.column("part").to_numpy()
@@ -121,12 +143,32 @@ def verified_links(dealt: DataFrame, compare: Callable[[pa.Table, np.ndarray, Fo
                 forest.join(i, i + 1)
             compare(rows, part, forest)
             roots = nodes[forest.roots()]
-            found = roots != nodes
-            yield pa.record_batch([pa.array(roots[found]), pa.array(nodes[found])], ["low_node", "high_node"])
+            found = rows["weight"].is_valid().to_numpy() if split else roots != nodes
+            apart = pa.array(roots[found] != nodes[0]) if split else pa.nulls(int(found.sum()), pa.bool_())
+            yield pa.record_batch([pa.array(roots[found]), pa.array(nodes[found]), rows["hub"].combine_chunks().filter(pa.array(found)),
+                                   rows["weight"].combine_chunks().filter(pa.array(found)).cast(pa.int64()), apart],
+                                  ["low_node", "high_node", "hub", "weight", "apart"])
 
     keys = ["hub", "low", "high"]
     return (dealt.repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(link, "low_node bigint, high_node bigint"))
+            .mapInArrow(link, "low_node bigint, high_node bigint, hub bigint, weight bigint, apart boolean"))
+
+
+def verified_links(members: DataFrame, content: DataFrame, compare: Callable[[pa.Table, np.ndarray, Forest], None], job: str) -> DataFrame:
+    """Links ``(low_node, high_node)`` that connect what ``compare`` finds similar within each group of ``(hub, node, weight)``.
+
+    ``compare(rows, two_sided, forest)`` joins similar rows in the forest. Rows have the columns of ``content`` and are sorted
+    by node. Where ``two_sided`` has more than one value, only rows with different values need comparing.
+
+    A large group is compared in cells, each with the group's smallest node. What reaches that node is connected already, so
+    only the members left apart meet the whole group: a group of near copies costs work in proportion to its size.
+    """
+    first = store(_compared(own_cells(members).join(content, "node"), compare), f"{job}-cells")
+    links = first.where("low_node != high_node").select("low_node", "high_node")
+    if first.where("apart").isEmpty():
+        return links
+    rest = first.where("apart IS NOT NULL").select("hub", F.col("high_node").alias("node"), "weight", "apart").distinct()
+    return links.unionByName(_compared(shared_cells(rest).join(content, "node"), compare).select("low_node", "high_node"))
 
 
 def components(links: DataFrame, job: str) -> DataFrame:

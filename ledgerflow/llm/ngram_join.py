@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.linking import Forest, IdFilter, cells, components, star_groups, verified_links
+from ledgerflow.llm.linking import Forest, IdFilter, components, star_groups, verified_links
 from ledgerflow.llm.text_hash import blocks, mix, shingle_sets
 from ledgerflow.workspace import store
 
@@ -155,7 +155,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     members = store(groups.join(first, "node").select("hub", F.col("first_id").alias("node"), "weight"), "shingle-groups")
     wanted = IdFilter(members, "node")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text").where(wanted.may_hold("node"))
-    links = verified_links(cells(members).join(texts, "node"), _compare(size, percent))
+    links = verified_links(members, texts, _compare(size, percent), "shingle")
     reached = components(links, "shingle").select(F.col("node").alias("first_id"), "component")
     return (sets.join(first.select("node", "first_id"), "node", "left").join(reached, "first_id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))

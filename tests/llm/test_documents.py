@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from conftest import ODD, prose
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import (decontaminate, disclosure, language, line_crf, line_dedup, line_rules, linking, ngram_join, packing,
                             secret_scan, sharding)
@@ -53,6 +54,35 @@ def test_large_groups_are_cut_into_cells(table, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_groups_of_near_copies_are_compared_in_proportion_to_their_size(spark, monkeypatch):
+    monkeypatch.setattr(linking, "CELL_ITEMS", 10)
+    compared = spark.sparkContext.accumulator(0)
+
+    def compare(rows, part, forest):
+        """Links equal numbers, and 7 with 8."""
+        compared.add(rows.num_rows)
+        values = rows["value"].to_pylist()
+        for i, a in enumerate(values):
+            for j in range(i):
+                if part.min() == part.max() or part[i] != part[j]:
+                    if a == values[j] or {a, values[j]} == {7, 8}:
+                        forest.join(i, j)
+
+    def links(values):
+        content = spark.createDataFrame(list(enumerate(values)), "node bigint, value int")
+        members = content.select(F.lit(5).cast("bigint").alias("hub"), "node", F.lit(1).cast("bigint").alias("weight"))
+        before = compared.value
+        found = linking.components(linking.verified_links(members, content, compare, "test"), "test").collect()
+        return {r.node: r.component for r in found}, compared.value - before
+
+    near, work = links([1] * 500)
+    assert near == dict.fromkeys(range(1, 500), 0) and work < 600
+    mixed, work = links([1] * 480 + [7, 8] * 3 + [9, 10, 9])
+    assert mixed == dict.fromkeys(range(1, 480), 0) | dict.fromkeys(range(481, 486), 480) | {488: 486} and work < 1500
+    all_apart, _ = links([0, *(i // 2 + 20 for i in range(100))])
+    assert all_apart == {i: i - 1 for i in range(2, 101, 2)}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100)], "low_node bigint, high_node bigint")
     got = {r.node: r.component for r in linking.components(links, "test").collect()}
