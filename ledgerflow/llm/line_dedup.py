@@ -61,8 +61,10 @@ def within(a: str, b: str, edits: int) -> bool:
     a, b = a[start:], b[start:]
     tail = common_start(a[::-1], b[::-1])
     a, b = a[:len(a) - tail], b[:len(b) - tail]
+    if len(b) <= edits:  # no more than replacing all that is left
+        return True
     if not a:
-        return len(b) <= edits
+        return False
     width = 2 * edits + 1
     band = (1 << width) - 1
     at: dict[str, int] = {}
@@ -184,12 +186,20 @@ def _over_lines(docs: DataFrame, min_chars: int, schema: str, make) -> DataFrame
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
 
 
+def replaced_in_place(a: str, b: str, edits: int) -> bool:
+    """Whether replacing words where they stand makes the lines equal within ``edits``: enough for ``within``, and soon told."""
+    own, other = a.split(" "), b.split(" ")
+    return len(own) == len(other) and sum(max(len(x), len(y)) for x, y in zip(own, other) if x != y) <= edits
+
+
 def alike(a: str, b: str, own: set[bytes], other: set[bytes], edits: int) -> bool:
     """Whether two lines with these word sets are one: within ``edits``, or long, with most words shared and in order."""
     if min(len(own), len(other)) >= LONG_WORDS:
         common = len(own & other)
         if similar(common, len(own) + len(other) - common, SHARED_PERCENT):
             edits = max(edits, max(len(a), len(b)) // CHARS_PER_EDIT)
+            if replaced_in_place(a, b, edits):
+                return True
     return within(a, b, edits)
 
 

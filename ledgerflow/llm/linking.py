@@ -133,7 +133,6 @@ def _compared(dealt: DataFrame, compare: Callable[[pa.Table, np.ndarray, Forest]
             split = rows["split"][0].as_py()
             if rows.num_rows < 2 and not split:
                 continue
-            rows = rows.combine_chunks().sort_by("node")
             part = rows.column("part").to_numpy()
             if rows["low"][0] != rows["high"][0] and (part == part[0]).all():
                 continue
@@ -143,14 +142,15 @@ def _compared(dealt: DataFrame, compare: Callable[[pa.Table, np.ndarray, Forest]
                 forest.join(i, i + 1)
             compare(rows, part, forest)
             roots = nodes[forest.roots()]
-            found = rows["weight"].is_valid().to_numpy() if split else roots != nodes
-            apart = pa.array(roots[found] != nodes[0]) if split else pa.nulls(int(found.sum()), pa.bool_())
-            yield pa.record_batch([pa.array(roots[found]), pa.array(nodes[found]), rows["hub"].combine_chunks().filter(pa.array(found)),
-                                   rows["weight"].combine_chunks().filter(pa.array(found)).cast(pa.int64()), apart],
-                                  ["low_node", "high_node", "hub", "weight", "apart"])
+            found = np.flatnonzero(rows["weight"].is_valid() if split else roots != nodes)
+            if len(found):
+                own = rows.select(["hub", "weight"]).take(found).combine_chunks()
+                apart = pa.array(roots[found] != nodes[0]) if split else pa.nulls(len(found), pa.bool_())
+                yield pa.record_batch([pa.array(roots[found]), pa.array(nodes[found]), own["hub"].chunk(0), own["weight"].chunk(0).cast(pa.int64()), apart],
+                                      ["low_node", "high_node", "hub", "weight", "apart"])
 
     keys = ["hub", "low", "high"]
-    return (dealt.repartition(*keys).sortWithinPartitions(*keys)
+    return (dealt.repartition(*keys).sortWithinPartitions(*keys, "node")
             .mapInArrow(link, "low_node bigint, high_node bigint, hub bigint, weight bigint, apart boolean"))
 
 
