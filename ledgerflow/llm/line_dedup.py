@@ -5,7 +5,7 @@ edits leave alone, and the longer line holds it near the same place. So each lin
 may match, by the substrings that such a part can be. Lines that meet are compared with a banded bit-parallel distance.
 
 In a longer line, a few changed words are a small part of it. Lines of ``LONG_WORDS`` or more distinct words also match if
-they share nine tenths of these, in about the same order. They meet by parity sketches of their words, as documents do in
+they have 85% of these in common, in about the same order. They meet by parity sketches of their words, as documents do in
 ``ngram_join``: the number of keys follows the words that may differ, where segments would take its cube in edits.
 
 A short line says too little to tell a repeat from a coincidence. It is judged with the lines around it: it repeats an
@@ -29,8 +29,8 @@ from ledgerflow.workspace import store
 
 MIN_CHARS = 40
 EDITS = 2
-LONG_WORDS = 19  # from here on, one replaced word leaves nine tenths
-SHARED_PERCENT = 90
+LONG_WORDS = 13  # from here on, one replaced word leaves the shared part
+SHARED_PERCENT = 85  # of all distinct words of two lines
 CHARS_PER_EDIT = 10  # of lines that share their words
 
 
@@ -298,7 +298,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     """``doc_id`` and ``repeats`` of each document with repeated lines: ``line`` (from 0), ``of_doc`` and ``of_line``.
 
     Lines of ``min_chars`` or more characters are one class if steps of at most ``edits`` edits connect them, or for long
-    lines steps that keep nine tenths of the words. A class's first line, by document id and position, is its original; all others repeat it. A shorter line repeats an equal one
+    lines steps that keep 85% of the words. A class's first line, by document id and position, is its original; all others repeat it. A shorter line repeats an equal one
     if the lines beside it repeat those beside the other. Blank lines, null texts and rows without an id are left alone.
     Rows that share an id count as one document.
     """
