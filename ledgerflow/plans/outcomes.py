@@ -114,7 +114,7 @@ def propose_match_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     least = F.struct((-F.col("agreeing")).alias("n"), F.col("account").isNull().alias("no_account"), "account",
                      F.col("dimension").isNull().alias("no_dimension"), "dimension")
     proposals = pairs.groupBy("template").agg(F.sum("agreeing").alias("overrides"), F.min(least).alias("pair"))
-    lines = N.bank_lines_once(N.normalize_bank(read_table(spark, tables_dir, "bank_lines"))).where("ref IS NOT NULL")
+    lines = N.bank_lines_once(N.normalize_bank(read_table(spark, tables_dir, "bank_lines", spread=False))).where("ref IS NOT NULL")
     counted = bank_outcomes(lines, read_table(spark, tables_dir, "match_rules"), read_table(spark, tables_dir, "bank_overrides")).groupBy(
         reference_template(F.col("ref")).alias("template")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("outcome") == "unmatched").alias("queued"))
