@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import month_start
 from ledgerflow.functions.money import credit_part, debit_part, TOTAL
 from ledgerflow.functions.text import squash_whitespace
+from ledgerflow.workspace import small_tasks
 
 JOURNAL_COLUMNS = ["series", "voucher_no", "leg_no", "date", "account", "dimension", "amount", "memo", "source"]
 BUSINESS_COLUMNS = ["series", "voucher_no", "date", "account", "dimension", "amount", "memo", "source"]
@@ -49,15 +50,16 @@ def tag_feed(legs: DataFrame, source: str, series: str | None) -> DataFrame:
 
 def consolidate(feeds: Iterable[DataFrame], distinct: bool = True) -> DataFrame:
     """Union the tagged feeds. With ``distinct``, legs equal in the eight business
-    columns (NULLs equal) become one row with the smallest ``leg_no``; the
-    grouping aggregates map-side before it shuffles."""
+    columns (NULLs equal) become one row with the smallest ``leg_no``. Rows are dealt
+    by ranges of the columns the journal is ordered by, so ``order_journal`` needs no shuffle of its own."""
     feeds = list(feeds)
     union = feeds[0]
     for f in feeds[1:]:
         union = union.unionByName(f)
     if not distinct:
         return union.select(*JOURNAL_COLUMNS)
-    merged = union.groupBy(*BUSINESS_COLUMNS).agg(F.min("leg_no").alias("leg_no"))
+    ranges = [F.col(c).asc_nulls_last() for c in ("series", "voucher_no", "account")]
+    merged = union.repartitionByRange(small_tasks(union), *ranges).groupBy(*BUSINESS_COLUMNS).agg(F.min("leg_no").alias("leg_no"))
     return merged.select(*JOURNAL_COLUMNS)
 
 
