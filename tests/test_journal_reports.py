@@ -10,6 +10,9 @@ from decimal import Decimal as Dec
 
 import pytest
 
+from ledgerflow import workspace
+from ledgerflow.operators import journal as J
+from ledgerflow.operators import normalize as N
 from ledgerflow.plans import journal as plans
 from ledgerflow.sinks import join_files, write_sorted_json
 
@@ -90,3 +93,28 @@ def test_sorted_json_is_one_file(spark, folder):
         assert f.read() == "".join(f'{{"n":{i}}}\n' for i in range(3000))
     with pytest.raises(Exception, match="exist"):
         join_files(spark, [], path)
+
+
+def test_parts_are_gone_once_they_are_joined(spark, folder):
+    spark.range(10).selectExpr("cast(id as string)").write.text(f"{folder}/parts")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    names = sorted(n for n in os.listdir(f"{folder}/parts") if n.startswith("part-"))
+    join_files(spark, [path(f"{folder}/parts/{n}") for n in names], f"{folder}/all.txt")
+    with open(f"{folder}/all.txt") as file:
+        assert sorted(file.read().split()) == [str(i) for i in range(10)]
+    assert not [n for n in os.listdir(f"{folder}/parts") if n.startswith("part-")]
+
+
+def test_consolidating_and_ordering_share_one_shuffle(spark, stored, capsys):
+    J.order_journal(J.consolidate([stored, stored])).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange rangepartitioning"), plan.count("Exchange hashpartitioning")) == (1, 0), plan
+
+
+def test_tasks_grow_in_number_with_the_bank_lines(spark, folder, monkeypatch):
+    spark.range(1000).selectExpr("'a.xml' as statement_file", "id as rownum", "current_date() as booking_date", "current_date() as value_date",
+                                 "id as amount", "uuid() as ref", "'booked' as status").write.parquet(f"{folder}/lines")
+    monkeypatch.setattr(workspace, "TASK_BYTES", 1000)
+    lines = N.bank_lines_once(N.normalize_bank(spark.read.parquet(f"{folder}/lines")))
+    assert lines.rdd.getNumPartitions() > 20
+    assert lines.count() == 1000
