@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.linking import Forest, IdFilter, components, left_join_few, star_groups, verified_links
+from ledgerflow.llm.linking import Forest, IdFilter, components, left_join_few, likely_groups, star_groups, verified_links
 from ledgerflow.llm.ngram_join import CUTS, Bands, similar
 from ledgerflow.llm.text_hash import Substrings, blocks, mix, word_hashes
 from ledgerflow.workspace import store
@@ -118,6 +118,37 @@ def word_sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return words[new], np.searchsorted(row[new], np.arange(len(lines) + 1))
 
 
+def met_by_words(n: np.ndarray, edits: int) -> np.ndarray:
+    """Whether lines with ``n`` distinct words share a key of ``word_keys`` with every line within ``edits``.
+
+    An edit changes at most three words of the two sets (one becomes two, or two become one), and the number of distinct
+    words by two. So it is enough if the smallest such line may differ in that many words.
+    """
+    bands = Bands(SHARED_PERCENT)
+    least = np.maximum(n - 2 * edits, 1)
+    enough = {m: m >= LONG_WORDS and bands.difference(bands.of(int(m))) >= 3 * edits for m in np.unique(least)}
+    return np.array([enough[m] for m in least], bool)
+
+
+def word_sketches(words: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """64 bits for each line; each word of its set flips one, so two lines differ in no more bits than words."""
+    bits = np.r_[np.uint64(1) << (words & np.uint64(63)), np.uint64(0)]
+    return np.where(np.diff(begin) > 0, np.bitwise_xor.reduceat(bits, begin[:-1]), np.uint64(0)).view(np.int64)
+
+
+def _may_be_alike(edits: int):
+    """A quick test for ``alike`` by length, number of distinct words and sketch: true for all lines that are."""
+    def near(of: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        differ = np.bitwise_count((of["sketch"][i] ^ of["sketch"][j]).view(np.uint64)).astype(np.int64)
+        longer, words = np.maximum(of["length"][i], of["length"][j]), of["words"][i] + of["words"][j]
+        apart = np.abs(of["length"][i] - of["length"][j])
+        return (((apart <= edits) & (differ <= 3 * edits))
+                | ((apart <= np.maximum(edits, longer // CHARS_PER_EDIT)) & (differ * (100 + SHARED_PERCENT) <= words * (100 - SHARED_PERCENT))
+                   & (np.minimum(of["words"][i], of["words"][j]) >= LONG_WORDS)))
+
+    return near
+
+
 def word_keys(words: np.ndarray, begin: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the lines' word sets and the line of each: ``ngram_join.segment_keys`` for all lines at once."""
     bands, size = Bands(percent), np.diff(begin)
@@ -144,7 +175,8 @@ def word_keys(words: np.ndarray, begin: np.ndarray, percent: int) -> tuple[np.nd
         own, segment = place[start] >> 32, (place[start] & 0xFFFFFFFF).astype(np.uint64)
         found = mix(np.bitwise_xor.reduceat(bits, start) + mix(segment + salt[own]))
         full = np.bincount(own, minlength=len(line))
-        first = np.arange(len(own)) - (np.cumsum(full) - full)[own] < need[own]
+        fullest = np.lexsort((-np.diff(np.r_[start, len(bits)]), own))
+        first = fullest[np.arange(len(own)) - (np.cumsum(full) - full)[own] < need[own]]
         keys.append(found[first])
         lines.append(line[own[first]])
         lacking = full < need
@@ -305,16 +337,23 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     def keys(lines, _, __):
         distinct = list(dict.fromkeys(lines))
         nodes, codes, start, length = _nodes(distinct)
-        found = segment_keys(codes, start, length, edits)
-        by_words, line = word_keys(*word_sets(distinct), SHARED_PERCENT)
-        return np.concatenate([*found, by_words]).view(np.int64), np.concatenate([np.tile(nodes, len(found)), nodes[line]])
-
-    places = store(_over_lines(docs, min_chars, "node bigint, doc_id bigint, line bigint, weight bigint",
-                               lambda lines, ids, place: ((n := _nodes(lines))[0], ids, place, n[3])), "lines")
+        words, begin = word_sets(distinct)
+        rest = ~met_by_words(np.diff(begin), edits)
+        found = segment_keys(codes, start[rest], length[rest], edits)
+        by_words, line = word_keys(words, begin, SHARED_PERCENT)
+        return np.concatenate([*found, by_words]).view(np.int64), np.concatenate([np.tile(nodes[rest], len(found)), nodes[line]])
+
+    def describe(lines, ids, place):
+        nodes, _, _, length = _nodes(lines)
+        words, begin = word_sets(lines)
+        return nodes, ids, place, length, np.diff(begin), word_sketches(words, begin)
+
+    places = store(_over_lines(docs, min_chars, "node bigint, doc_id bigint, line bigint, length bigint, words bigint, sketch bigint", describe), "lines")
     groups = star_groups(_over_lines(docs, min_chars, "key bigint, node bigint", keys))
-    weights = places.groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.first("weight").alias("weight"))
-    nodes = store(weights, "distinct-lines")
-    members = store(groups.join(nodes.select("node", "weight"), "node").select("hub", "node", "weight"), "line-groups")
+    nodes = store(places.groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"),
+                                             *(F.first(c).alias(c) for c in ("length", "words", "sketch"))), "distinct-lines")
+    likely = likely_groups(store(groups, "lines-by-key"), nodes.select("node", "length", "words", "sketch"), _may_be_alike(edits), "line")
+    members = store(likely.join(nodes.select("node", F.col("length").alias("weight")), "node").select("hub", "node", "weight"), "line-groups")
     wanted = IdFilter(members, "node")
 
     def texts(lines, _, __):

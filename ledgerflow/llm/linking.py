@@ -4,11 +4,15 @@ A join runs in three steps. The caller emits keys such that similar items share
 every item to the smallest item of each of its keys, so two items that share a key meet in one group however often
 they share keys. ``verified_links`` compares the members of a group inside cells of bounded size, first with the group's
 smallest item, and keeps a spanning forest of the links it finds, never all pairs. ``components`` labels what the links connect.
+
+Where many items share a key by chance, ``likely_groups`` first tells them apart by small features, so that only items which
+may be similar have their content fetched and compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -115,6 +119,16 @@ class Forest:
         a, b = sorted((self.find(i), self.find(j)))
         self.root[b] = a
 
+    def join_all(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Join each of ``a`` with its counterpart in ``b``."""
+        while len(a):
+            roots = self.roots()
+            a, b = np.minimum(roots[a], roots[b]), np.maximum(roots[a], roots[b])
+            apart = a != b
+            a, b = a[apart], b[apart]
+            self.root = roots.copy()
+            np.minimum.at(self.root, b, a)
+
     def roots(self) -> np.ndarray:
         while True:
             above = self.root[self.root]
@@ -163,12 +177,74 @@ def verified_links(members: DataFrame, content: DataFrame, compare: Callable[[pa
     A large group is compared in cells, each with the group's smallest node. What reaches that node is connected already, so
     only the members left apart meet the whole group: a group of near copies costs work in proportion to its size.
     """
-    first = store(_compared(own_cells(members).join(content, "node"), compare), f"{job}-cells")
+    return _first_by_smallest(members, lambda cells: _compared(cells.join(content, "node"), compare), job)
+
+
+def _first_by_smallest(members: DataFrame, linked: Callable[[DataFrame], DataFrame], job: str) -> DataFrame:
+    first = store(linked(own_cells(members)), f"{job}-cells")
     links = first.where("low_node != high_node").select("low_node", "high_node")
     if first.where("apart").isEmpty():
         return links
     rest = first.where("apart IS NOT NULL").select("hub", F.col("high_node").alias("node"), "weight", "apart").distinct()
-    return links.unionByName(_compared(shared_cells(rest).join(content, "node"), compare).select("low_node", "high_node"))
+    return links.unionByName(linked(shared_cells(rest)).select("low_node", "high_node"))
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``keys`` as tables of whole cells, with the number of rows that follow each row in its cell."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain((b for b in batches if b.num_rows), [None]):
+        held += [batch] if batch else []
+        if not held:
+            return
+        rows = pa.Table.from_batches(held)
+        new = np.ones(rows.num_rows + 1, bool)
+        new[1:-1] = np.any([np.diff(rows[k].to_numpy()) != 0 for k in keys], axis=0)
+        start = np.flatnonzero(new)
+        if batch:  # the last cell may go on in the next batch
+            start = start[:-1]
+        held = rows.slice(start[-1]).to_batches()
+        if start[-1]:
+            yield rows.slice(0, start[-1]), np.repeat(start[1:], np.diff(start)) - np.arange(start[-1]) - 1
+
+
+def _screened(cells: DataFrame, near: Callable[[dict[str, np.ndarray], np.ndarray, np.ndarray], np.ndarray], features: list[str]) -> DataFrame:
+    """What ``_compared`` returns, for a test of many pairs at once that needs no more than ``features``."""
+    keys = ["hub", "low", "high"]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, following in whole_cells(batches, keys):
+            of = {c: rows[c].to_numpy() for c in [*features, "node", "part", "low", "high", "split"]}
+            forest, left, step = Forest(len(following)), np.flatnonzero(following), 1
+            while len(left):
+                other = left + step
+                met = near(of, left, other) & ((of["low"][left] == of["high"][left]) | (of["part"][left] != of["part"][other]))
+                if met.any():
+                    forest.join_all(left[met], other[met])
+                step += 1
+                left = left[following[left] >= step]
+            roots = forest.roots()
+            last = np.arange(len(following)) + following
+            first = np.searchsorted(last, last)  # row of each cell
+            found = np.flatnonzero(np.where(of["split"], rows["weight"].is_valid().to_numpy(), roots != np.arange(len(roots))))
+            own = rows.select(["hub", "weight"]).take(found).combine_chunks()
+            yield pa.record_batch([pa.array(of["node"][roots[found]]), pa.array(of["node"][found]), *(own[c].cast(pa.int64()).combine_chunks() for c in ("hub", "weight")),
+                                   pa.array(roots[found] != first[found], mask=~of["split"][found])], ["low_node", "high_node", "hub", "weight", "apart"])
+
+    return (cells.repartition(*keys).sortWithinPartitions(*keys, "node")
+            .mapInArrow(link, "low_node bigint, high_node bigint, hub bigint, weight bigint, apart boolean"))
+
+
+def likely_groups(groups: DataFrame, features: DataFrame, near: Callable[[dict[str, np.ndarray], np.ndarray, np.ndarray], np.ndarray],
+                  job: str) -> DataFrame:
+    """``(hub, node)`` groups split by ``near``, which must hold for all similar pairs: these still meet in some group.
+
+    ``near(columns, i, j)`` tells for many pairs of rows at once, by the columns of ``features``, whether they may be similar.
+    Each new group is named after its smallest node; nodes that are near no other are left out.
+    """
+    names = [c for c in features.columns if c != "node"]
+    members = groups.withColumn("weight", F.lit(1).cast("bigint"))
+    links = store(_first_by_smallest(members, lambda cells: _screened(cells.join(features, "node"), near, names), f"{job}-likely"), f"{job}-likely")
+    return links.select(F.col("low_node").alias("hub"), F.explode(F.array("low_node", "high_node")).alias("node")).distinct()
 
 
 def components(links: DataFrame, job: str) -> DataFrame:

@@ -6,8 +6,9 @@ the number of bits in which two sketches differ never exceeds the symmetric diff
 of one size band differ in at most ``d`` bits; cut into more than ``d`` segments, their sketches agree in one. Documents
 meet by the content of their segments, are filtered by the distance of short sketches, and then compared exactly.
 
-Segments without a set bit would match by chance, so a document emits its first ``d + 1`` others. Where it has fewer,
-it emits all and goes on with another cut; two documents can miss each other in one cut only if both lack segments
+Segments with few set bits match by chance, so a document emits the ``d + 1`` that hold most shingles, the first of equals.
+Segments that two documents share stand in the same order in both, so the first of these is among them. Segments without a
+set bit are left out. Where a document has fewer others, it emits all and goes on with another cut; two documents can miss each other in one cut only if both lack segments
 there, and then both are in the next. After the last cut such documents also meet by their empty segments.
 """
 
@@ -66,7 +67,8 @@ def segment_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
             start = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
             salt = np.uint64((band * CUTS + cut) << 40)
             found = mix(np.bitwise_xor.reduceat(bits, start) + mix(segment[start] + salt))
-            keys.append(found[:enough])
+            fullest = np.argsort(-np.diff(np.r_[start, len(bits)]), kind="stable")
+            keys.append(found[fullest[:enough]])
             if len(found) >= enough:
                 break
         else:

@@ -135,6 +135,42 @@ def test_word_keys_of_lines_equal_those_of_single_sets():
         assert sorted(keys[line == i]) == sorted(want)
 
 
+def test_unrelated_lines_seldom_share_a_key():
+    r = random.Random(11)
+    words = [prose(k, 1) for k in range(400)]
+    lines = [" ".join(r.choices(words, [1 / (k + 1) for k in range(400)], k=r.randint(25, 60))) for _ in range(600)]
+    keys, line = line_dedup.word_keys(*line_dedup.word_sets(lines), line_dedup.SHARED_PERCENT)
+    held = np.unique(keys, return_counts=True)[1]
+    assert len(np.unique(line)) > 500
+    assert (held * (held - 1) // 2).sum() < 900
+
+
+def test_quick_test_holds_for_all_lines_that_are_alike(spark):
+    r = random.Random(12)
+    lines = []
+    for k in range(300):
+        line = prose(k, r.randint(8, 60))
+        lines += [line, changed(line, r.randint(1, 5), k)]
+        for _ in range(2):
+            at = r.randrange(len(line))
+            line = line[:at] + r.choice(["", " ", "é", "b "]) + line[at + r.randint(0, 1):]
+        lines.append(line)
+    words, begin = line_dedup.word_sets(lines)
+    of = {"length": np.array([len(x) for x in lines]), "words": np.diff(begin), "sketch": line_dedup.word_sketches(words, begin)}
+    i = np.arange(0, len(lines), 3)
+    pairs = [(a, b) for a, b in [*zip(i, i + 1), *zip(i, i + 2)]
+             if line_dedup.alike(lines[a], lines[b], *map(line_dedup.distinct_words, (lines[a], lines[b])), 2)]
+    near = line_dedup._may_be_alike(2)
+    assert len(pairs) > 300 and near(of, *np.array(pairs).T).all()
+    assert near(of, i[:-1], i[1:]).mean() < 0.02
+    groups = spark.createDataFrame([(0, int(k)) for k in range(len(lines))], "hub bigint, node bigint")
+    features = spark.createDataFrame([(k, *(int(c[k]) for c in of.values())) for k in range(len(lines))], "node bigint, length bigint, words bigint, sketch bigint")
+    together = {}
+    for row in linking.likely_groups(groups, features, near, "test").collect():
+        together.setdefault(row.node, set()).add(row.hub)
+    assert all(together[a] & together[b] for a, b in pairs)
+
+
 def test_long_lines_repeat_with_some_words_replaced(table):
     rows = [(k, prose(k, 25 * k)) for k in range(1, 8)]
     rows += [(10 + k, changed(text, k, k)) for k, text in rows] + [(20 + k, changed(text, 8 * k, k)) for k, text in rows]
