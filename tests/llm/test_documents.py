@@ -328,6 +328,17 @@ def test_secrets_beyond_the_patterns(table):
     assert min(got[i].score for i in range(150)) > np.median([got[i].score for i in range(200, 400)])
 
 
+def test_all_candidates_train_and_calibrate_the_network(table):
+    rows = credential_rows()
+    started = secret_scan.learn_secrets(table(rows), max_examples=100)
+    found = secret_scan.labelled_candidates(table(rows))
+    assert found.where("label = 0").count() == sum(
+        not secret_scan.overlaps(secret_scan.pattern_spans(t))(a, b) for _, t in rows for _, _, a, b in secret_scan.windows(t))
+    got = {r.doc_id: r for r in secret_scan.scan_secrets(table(rows), started).collect()}
+    assert sum(bool(got[i].spans) for i in range(200, 400)) <= 4
+    assert min(got[i].score for i in range(150)) > np.median([got[i].score for i in range(200, 400)])
+
+
 def test_a_network_is_trained_on_few_findings(table):
     rows = credential_rows()[145:]  # 5 findings
     network = secret_scan.learn_secrets(table(rows))
