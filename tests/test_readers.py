@@ -50,6 +50,29 @@ def test_statement_xml_binds_by_header_and_numbers_rows(spark, folder):
     ]
 
 
+def test_statement_rows_are_given_out_while_the_file_is_parsed(monkeypatch):
+    monkeypatch.setattr(spreadsheet_xml, "CHUNK", 50)
+    # A made-up statement whose end is missing: all rows before it are complete.
+    rows = [["Määrä EUR", "Tila"], *([str(i), None] for i in range(20))]
+    xml = "<Workbook><Worksheet><Table>" + "".join("<Row>" + "".join(_cell(v).replace("ss:", "") for v in r) + "</Row>" for r in rows)
+    found = spreadsheet_xml.sheet_rows(xml)
+    assert [next(found) for _ in rows[:-2]] == rows[:-2]
+
+
+def test_finding_many_files_takes_no_job(spark, folder):
+    for i in range(40):
+        _write(f"{folder}/{i}.pdf", f"text {i}")
+    spark.sparkContext.setJobGroup("many-files", "listing")
+    try:
+        documents = files.read_documents(spark, folder, ".pdf")
+        assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("many-files")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert documents.count() == 40
+    with pytest.raises(FileNotFoundError):
+        files.read_documents(spark, folder, ".none")
+
+
 def test_documents_reader_keeps_only_suffix_files_at_top(spark, folder):
     _write(f"{folder}/a.pdf", "Invoice A\nTotal 1,00")
     _write(f"{folder}/b c.pdf", "Ö text")
