@@ -55,8 +55,12 @@ def batch_cursors(rows: DataFrame, cursor: str, prior: Column | None = None,
 
 
 def kept_rows(rows: DataFrame, cursor: str, prior: Column | None = None, first_seq: Column | None = None) -> DataFrame:
-    """Rows whose cursor value is strictly after the cursor in force for their batch, with the batch's ``_seq``."""
-    cur = batch_cursors(rows, cursor, prior, first_seq).select(BATCH, "_before", SEQ)
+    """``rows`` with ``_kept``, whether their cursor value is strictly after the cursor in force for their batch, and its ``_seq``."""
+    return _flagged(rows, cursor, batch_cursors(rows, cursor, prior, first_seq))
+
+
+def _flagged(rows: DataFrame, cursor: str, cursors: DataFrame) -> DataFrame:
+    cur = cursors.select(BATCH, "_before", SEQ)
     # One row for each export file of this load: the rows themselves are not shuffled.
     joined = rows.join(F.broadcast(cur), BATCH)
     keep = F.col(cursor).isNotNull() & (F.col("_before").isNull() | (F.col(cursor) > F.col("_before")))
@@ -167,17 +171,20 @@ class HistoryTable:
         """Load ``rows`` (with ``_batch`` and ``_order``); returns the number of batches that kept rows."""
         prior, first_seq = self._position()
         load_id = uuid.uuid4().hex
-        stamp_rows(kept_rows(rows, self.cursor, prior, first_seq).where("_kept").drop("_kept"), now) \
+        # One row per export, kept for the load: the exports are not read once more for the manifest.
+        cursors = batch_cursors(rows, self.cursor, prior, first_seq).cache()
+        stamp_rows(_flagged(rows, self.cursor, cursors).where("_kept").drop("_kept"), now) \
             .write.parquet(f"{self.segments_path}/{load_id}")
         written = self.spark.read.parquet(f"{self.segments_path}/{load_id}")
         counts = written.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows"))
-        commit = batch_cursors(rows, self.cursor, prior, first_seq).join(counts, BATCH).select(
+        commit = cursors.join(counts, BATCH).select(
             BATCH, ORDER, SEQ, F.col("_batch_max").alias("batch_max"), F.col("_before").alias("cursor_before"),
             F.col("rows").cast("long"), F.lit(load_id).alias(LOAD),
             (F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()).alias("loaded_at"),
         )
         # One row per export of this load: metadata, so it is collected and written as one small file.
         entries = commit.collect()
+        cursors.unpersist()
         if entries:
             self.spark.createDataFrame(entries, commit.schema).coalesce(1).write.mode("append").parquet(self.manifest_path)
         return len(entries)
