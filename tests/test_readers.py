@@ -10,6 +10,7 @@ import zipfile
 from decimal import Decimal as Dec
 from xml.sax.saxutils import escape
 
+import pandas as pd
 import pytest
 
 from ledgerflow.sources import csv_tables, files, invoice_json, spreadsheet_xml, workbook
@@ -59,6 +60,15 @@ def test_statement_rows_are_given_out_while_the_file_is_parsed(monkeypatch):
     assert [next(found) for _ in rows[:-2]] == rows[:-2]
 
 
+def test_a_workbook_is_given_out_before_the_next_is_opened():
+    # The second of these made-up files is no workbook, which only shows when it is opened.
+    books = pd.DataFrame({"file": ["a.xlsx", "b.xlsx"], "content": [_xlsx({"S": [["x", None, "y"], ["z"]]}), b"not a workbook"]})
+    frames = workbook.sheet_frames([books])
+    assert next(frames).values.tolist() == [["a.xlsx", "S", 1, ["x", None, "y"]], ["a.xlsx", "S", 2, ["z"]]]
+    with pytest.raises(zipfile.BadZipFile):
+        next(frames)
+
+
 def test_finding_many_files_takes_no_job(spark, folder):
     for i in range(40):
         _write(f"{folder}/{i}.pdf", f"text {i}")
