@@ -1,7 +1,7 @@
 """Aligning the tokens of two tokenizers over the same bytes.
 
-Both token lists of a text end at the same byte now and then. A dictionary from end to index for each list, and the
-intersection of their keys, gives these places; sorted, they cut both lists into groups. Inside a group, tokens whose
+Both token lists of a text end at the same byte now and then. An index from end to token for each list, and the
+intersection of their keys, gives these places; in order, they cut both lists into groups. Inside a group, tokens whose
 bytes overlap are linked.
 
 A token of either vocabulary never spans the end of a word and the blank after it, so texts are cut there, and each
@@ -16,7 +16,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import accumulate
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.linking import left_join_few
-from ledgerflow.llm.text_hash import blocks
+from ledgerflow.llm.text_hash import blocks, encoded
 from ledgerflow.workspace import store
 
 CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -34,20 +34,39 @@ CACHED_CHARS = 6_000_000
 SHARED_PAIRS = 1 << 20
 
 
-def common_slices(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
-    """How many tokens of either list end at each byte where both have an end, in order."""
-    index_a = {end: i for i, end in enumerate(ends_a, 1)}
-    index_b = {end: i for i, end in enumerate(ends_b, 1)}
-    return [(index_a[end], index_b[end]) for end in sorted(index_a.keys() & index_b.keys())]
-
-
-def overlaps(ends_a: list[int], ends_b: list[int], a: int, b: int, stop_a: int, stop_b: int) -> Iterator[tuple[int, int]]:
-    """Index pairs of tokens whose bytes overlap, between two places where both lists have an end."""
-    while a < stop_a and b < stop_b:
-        yield a, b
-        first, second = ends_a[a], ends_b[b]
-        a += first <= second
-        b += second <= first
+def index_by_end(ends: np.ndarray, size: int) -> np.ndarray:
+    """For each place in ``size`` bytes how many tokens have ended there, or 0 where none ends."""
+    index = np.zeros(size + 1, np.int64)
+    index[ends] = np.arange(1, len(ends) + 1)
+    return index
+
+
+def decimals(numbers: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers as ASCII digits, each followed by its mark, and where each ends (one more entry, the start)."""
+    digits = np.ones(len(numbers), np.int64)
+    for power in range(1, len(str(numbers.max(initial=0)))):
+        digits += numbers >= 10 ** power
+    ends = np.concatenate([[0], np.cumsum(digits + 1)])
+    text = np.empty(ends[-1], np.uint8)
+    text[ends[1:] - 1] = marks
+    at, place = np.arange(len(numbers)), ends[1:] - 2
+    while len(at):
+        numbers, last = np.divmod(numbers, 10)
+        text[place] = last + ord("0")
+        more = place > ends[at]
+        at, place, numbers = at[more], place[more] - 1, numbers[more]
+    return text, ends
+
+
+def spelled(ids: np.ndarray, sizes: np.ndarray, vocabulary: list[bytes], codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether the tokens of each text, ``sizes`` of them, join to its bytes: ``lengths`` of ``codes``."""
+    tokens = [vocabulary[i] for i in ids.tolist()]
+    ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))])
+    own = np.diff(ends[np.concatenate([[0], np.cumsum(sizes)])])
+    same = own == lengths
+    joined = np.frombuffer(b"".join(tokens), np.uint8)[np.repeat(same, own)]
+    same[np.repeat(np.arange(len(lengths)), np.where(same, lengths, 0))[joined != codes[np.repeat(same, lengths)]]] = False
+    return same
 
 
 class Aligner:
@@ -70,6 +89,7 @@ class Aligner:
         self.second_ids = self._second.get_piece_size()
         self._bytes_b = [bytes([int(piece(i)[3:-1], 16)]) if self._second.is_byte(i) else piece(i).replace("▁", " ").encode()
                          for i in range(self.second_ids)]
+        self._length_a, self._length_b = (np.array([*map(len, x)], np.int64) for x in (self._bytes_a, self._bytes_b))
         self.pair_type = "int" if len(self._bytes_a) * self.second_ids < 1 << 31 else "bigint"
         self._clear()
 
@@ -80,26 +100,44 @@ class Aligner:
         self._sizes = array("q")  # tokens of either kind and groups; -1 where the bytes differ
         self._chars = 0
 
-    def _align(self, chunk: str, a: list[int], b: list[int]) -> None:
-        joined_a, joined_b = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
-        groups, links = [], array("i" if self.pair_type == "int" else "q")
-        if b"".join(joined_a) == b"".join(joined_b) == chunk.encode():
-            ends_a, ends_b = [*accumulate(map(len, joined_a))], [*accumulate(map(len, joined_b))]
-            from_a = from_b = 0
-            for to_a, to_b in common_slices(ends_a, ends_b):
-                groups.append(f"{','.join(map(str, a[from_a:to_a]))}|{','.join(map(str, b[from_b:to_b]))}")
-                if to_a - from_a == to_b - from_b == 1:
-                    links.append(a[from_a] * self.second_ids + b[from_b])
-                else:
-                    links.extend([a[i] * self.second_ids + b[j] for i, j in overlaps(ends_a, ends_b, from_a, from_b, to_a, to_b)])
-                from_a, from_b = to_a, to_b
-            self._sizes.extend((len(a), len(b), len(groups)))
-        else:
-            self._sizes.extend((-1, -1, -1))
-        self._place[chunk] = len(self._groups)
-        self._groups.append(";".join(groups).encode())
-        self._links.append(links.tobytes())
-        self._chars += len(chunk)
+    def _align(self, chunks: list[str], a: list[list[int]], b: list[list[int]]) -> None:
+        """Keep the groups and links of new chunks, from their tokens of either kind; all chunks are aligned at once."""
+        codes, bounds = encoded(pa.array(chunks, pa.string()))
+        lengths = np.diff(bounds)
+        size_a, size_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b))
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in ((a, size_a), (b, size_b)))
+        whole = spelled(ids_a, size_a, self._bytes_a, codes, lengths) & spelled(ids_b, size_b, self._bytes_b, codes, lengths)
+        ids_a, ids_b = ids_a[np.repeat(whole, size_a)], ids_b[np.repeat(whole, size_b)]
+        stops = np.cumsum(lengths[whole])
+        ends_a, ends_b = np.cumsum(self._length_a[ids_a]), np.cumsum(self._length_b[ids_b])
+        index_a, index_b = (index_by_end(ends, lengths[whole].sum()) for ends in (ends_a, ends_b))
+
+        common = np.flatnonzero((index_a > 0) & (index_b > 0))
+        to_a, to_b = index_a[common], index_b[common]
+        size = np.diff(to_a, prepend=0), np.diff(to_b, prepend=0)
+        place_a = np.arange(len(ids_a)) + np.repeat(to_b - size[1], size[0])  # a group's first tokens, then its second ones
+        place_b = np.arange(len(ids_b)) + np.repeat(to_a, size[1])
+        ids, marks = np.empty(len(ids_a) + len(ids_b), np.int64), np.full(len(ids_a) + len(ids_b), ord(","), np.uint8)
+        ids[place_a], ids[place_b] = ids_a, ids_b
+        marks[place_a[to_a - 1]], marks[place_b[to_b - 1]] = ord("|"), ord(";")
+        text, written = decimals(ids, marks)
+        text, cuts = text.tobytes(), [0, *written[index_a[stops] + index_b[stops]].tolist()]
+
+        met = np.flatnonzero(index_a + index_b)  # between two of these places one token of either kind covers all bytes
+        links = ids_a[np.searchsorted(ends_a, met)] * self.second_ids + ids_b[np.searchsorted(ends_b, met)]
+        links = links.astype(np.int32 if self.pair_type == "int" else np.int64)
+        width, links = links.itemsize, links.tobytes()
+        ends = [0, *(np.searchsorted(met, stops, side="right") * width).tolist()]
+
+        known, broken = len(self._groups), int(len(chunks) - whole.sum())
+        order = chain(compress(chunks, whole), compress(chunks, ~whole))
+        self._place.update(zip(order, range(known, known + len(chunks))))
+        self._groups += [text[i:j - 1] for i, j in pairwise(cuts)] + [b""] * broken
+        self._links += [links[i:j] for i, j in pairwise(ends)] + [b""] * broken
+        groups = np.diff(np.searchsorted(common, stops, side="right"), prepend=0)
+        self._sizes.frombytes(np.stack([size_a[whole], size_b[whole], groups], axis=1).tobytes())
+        self._sizes.extend([-1] * (3 * broken))
+        self._chars += sum(map(len, chunks))
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode and align new chunks.
@@ -110,8 +148,7 @@ class Aligner:
         own_blank = [len(c) > 1 and c[0] == " " for c in chunks]
         first = self._first.encode_batch_fast(chunks, add_special_tokens=False)
         second = self._second.encode([c[1:] if own else f"\n{c}" for c, own in zip(chunks, own_blank)], num_threads=1)
-        for chunk, own, a, b in zip(chunks, own_blank, first, second):
-            self._align(chunk, a.ids, b if own else b[2:])
+        self._align(chunks, [x.ids for x in first], [x if own else x[2:] for x, own in zip(second, own_blank)])
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], list[np.ndarray]]:
         """For each text its tokens of either kind and groups, the digest of its groups, and its links as coded id pairs."""
@@ -121,14 +158,19 @@ class Aligner:
         if new := list(set().union(*chunks).difference(self._place)):
             self._learn(new)
         table = np.frombuffer(self._sizes, np.int64).reshape(-1, 3).copy()
-        sizes, digests, links = np.zeros((len(texts), 3), np.int64), [""] * len(texts), [np.zeros(0, np.int64)] * len(texts)
-        for i, own in enumerate(chunks):
-            at = [*map(self._place.__getitem__, own)]
-            found = table[at]
-            if at and found.min() >= 0:
-                sizes[i] = found.sum(axis=0)
-                digests[i] = sha256(b";".join([self._groups[k] for k in at])).hexdigest()
-                links[i] = np.frombuffer(b"".join([self._links[k] for k in at]), np.int32 if self.pair_type == "int" else np.int64)
+        count = np.fromiter(map(len, chunks), np.int64, len(texts))
+        places = [*map(self._place.__getitem__, chain.from_iterable(chunks))]
+        bounds = np.concatenate([[0], np.cumsum(count)])
+        found = table[places]
+        broken = np.concatenate([[0], np.cumsum(found[:, 0] < 0)])
+        sums = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(found, axis=0)])
+        whole = (count > 0) & (np.diff(broken[bounds]) == 0)
+        sizes = np.where(whole[:, None], np.diff(sums[bounds], axis=0), 0)
+        digests, links = [""] * len(texts), [np.zeros(0, np.int64)] * len(texts)
+        for i in np.flatnonzero(whole).tolist():
+            at = places[bounds[i]:bounds[i + 1]]
+            digests[i] = sha256(b";".join([self._groups[k] for k in at])).hexdigest()
+            links[i] = np.frombuffer(b"".join([self._links[k] for k in at]), np.int32 if self.pair_type == "int" else np.int64)
         return sizes, digests, links
 
 

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from conftest import ODD, prose
 
@@ -90,3 +91,21 @@ def test_repeated_rows_and_empty_tables(spark, table):
     assert len(got) == len(ODD) and len({tuple(r) for r in got if r.doc_id == 4}) == 1
     documents, pairs = T.align_tokens(table([]), *FILES)
     assert documents.collect() == [] and pairs.collect() == []
+
+
+def test_chunks_are_aligned_together():
+    """One pass over all new chunks gives each what it gets alone, beside chunks that a tokenizer does not give back too."""
+    files = open(FILES[0], encoding="utf-8").read(), open(FILES[1], "rb").read()
+    chunks = [" Hello", "\n\nwörld", " ﬁ", " 日本語", "▁", " don't", " 12345,", "🙂"]
+    together, alone, sizes = T.Aligner(*files), T.Aligner(*files), []
+    together._learn(chunks)
+    for chunk in chunks:
+        alone._clear()
+        alone._learn([chunk])
+        at = together._place[chunk]
+        assert (together._groups[at], together._links[at]) == (alone._groups[0], alone._links[0]), chunk
+        assert together._sizes[3 * at:3 * at + 3] == alone._sizes, chunk
+        sizes.append(alone._sizes[0])
+    assert -1 in sizes and max(sizes) > 1
+    text, ends = T.decimals(np.array([0, 9, 10, 49999]), np.frombuffer(b",|,;", np.uint8))
+    assert (text.tobytes(), ends.tolist()) == (b"0,9|10,49999;", [0, 2, 4, 7, 13])
